@@ -32,7 +32,7 @@ def day_first_date(date_text: Column) -> Column:
         F.lpad(parts.getItem(0), 2, "0"),
     )
     return F.when(
-        date_text.rlike(f"^{_DATE}$"), F.try_to_date(iso, F.lit("yyyy-MM-dd"))
+        date_text.rlike(f"^{_DATE}$"), F.try_to_date(iso, "yyyy-MM-dd")
     )
 
 

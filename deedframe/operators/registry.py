@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedframe.operators.records import derive
+from deedframe.operators.records import barrier, derive
 
 
 def registrations_by_office_month(deeds: DataFrame) -> DataFrame:
@@ -243,3 +243,26 @@ def approx_value_quantiles(deeds: DataFrame, accuracy: int = 10000) -> DataFrame
             F.col("q")[2].alias("p75"),
         )
     )
+
+
+def approx_top_localities(deeds: DataFrame, top: int = 10) -> DataFrame:
+    """The most frequent localities per office, from the locality field.
+
+    Localities are upper-cased with whitespace collapsed and counted per
+    office over distinct records. The counts are exact: the aggregate
+    combines map-side, so a large office adds only partial rows, and the
+    rank filter on ``row_number`` is planned as a per-partition group limit
+    before the shuffle, so only local leaders move. Returns, per office, the
+    ``top`` localities by records (ties by name).
+    """
+    from deedframe.operators.extract import extract_property_fields
+    from deedframe.sources.tables import unique_records
+
+    records = unique_records(deeds.select("record_id", "office_code", "property_description"))
+    fields = extract_property_fields(records, "property_description", names={"VILL/COL": "_loc"}, areas=False)
+    locality = F.upper(F.regexp_replace(F.col("_loc"), "\\s+", " "))
+    named = barrier(fields.select("office_code", locality.alias("locality"))).where(F.col("locality") != "")
+    counts = named.groupBy("office_code", "locality").agg(F.count(F.lit(1)).alias("records"))
+    order = Window.partitionBy("office_code").orderBy(F.desc("records"), F.asc("locality"))
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select("office_code", F.col("rank").cast("int"), "locality", "records")

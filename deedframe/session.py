@@ -39,3 +39,29 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared folder for one run."""
     return f"{shared_dir(spark)}/deedframe/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster's file system."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``; none if it is absent."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run created itself (never a given path)."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)

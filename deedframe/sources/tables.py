@@ -5,6 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The eleven columns of a loaded registry row, in table order.
+DEED_COLUMNS = [
+    "record_id",
+    "source_file",
+    "source_row",
+    "office_code",
+    "doc_no",
+    "property_description",
+    "deed_dates",
+    "nature_value",
+    "parties",
+    "document_type",
+    "extracted_at",
+]
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``."""
@@ -25,6 +40,35 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(slots)
 
 
+def read_deeds(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw registry rows (``deed_rows``), spread over the task slots."""
+    return spread(read_table(spark, folder, "deed_rows"))
+
+
+def read_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per workbook load (``extract_batches``)."""
+    return read_table(spark, folder, "extract_batches")
+
+
+def read_offices(spark: SparkSession, folder: str) -> DataFrame:
+    """The office register (``offices``)."""
+    return read_table(spark, folder, "offices")
+
+
+def read_audits(spark: SparkSession, folder: str) -> DataFrame:
+    """Audited property classes (``audited_classes``)."""
+    return read_table(spark, folder, "audited_classes")
+
+
+def unique_records(deeds: DataFrame) -> DataFrame:
+    """One row per ``record_id``.
+
+    A workbook loaded twice repeats its rows exactly, so any copy will do;
+    the shuffle hashes only the id.
+    """
+    return deeds.dropDuplicates(["record_id"])
+
+
 def write_table(df: DataFrame, path: str, format: str = "parquet", partition_by: list[str] | None = None) -> str:
     """Save a table, replacing earlier output at ``path``.
 
