@@ -124,3 +124,22 @@ def learned_property_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def classifier_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Five-fold cross-validated agreement of the learned classifier."""
     return cross_validate(read_deeds(spark, folder), read_audits(spark, folder))
+
+
+# Reference SQL (DuckDB, tables as views) restating each job's result.
+
+LATEST_AUDIT_LABELS_SQL = """
+SELECT record_id,
+       arg_max(property_class, (audited_on, audit_id)) FILTER (WHERE property_class IS NOT NULL) AS property_class,
+       arg_max(audit_id, (audited_on, audit_id)) FILTER (WHERE property_class IS NOT NULL) AS audit_id,
+       max(audited_on) FILTER (WHERE property_class IS NOT NULL) AS audited_on,
+       count(*) AS audits
+FROM audited_classes GROUP BY record_id
+HAVING count(property_class) > 0
+"""
+
+AUDIT_CONFLICTS_SQL = """
+SELECT record_id, list_sort(list(DISTINCT property_class)) AS classes, count(*) AS audits
+FROM audited_classes WHERE property_class IS NOT NULL
+GROUP BY record_id HAVING count(DISTINCT property_class) >= 2
+"""

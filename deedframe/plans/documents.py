@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from deedframe.operators import documents as Dc
+from deedframe.plans import sql_fragments as S
 from deedframe.session import list_dirs, new_output_dir, path_exists
 from deedframe.sources.tables import read_deeds
 
@@ -95,6 +96,46 @@ def repeated_property_descriptions(spark: SparkSession, folder: str) -> DataFram
     return Dc.repeated_property_descriptions(read_deeds(spark, folder))
 
 
-def documents_key_order(df: DataFrame) -> DataFrame:
-    """The table ordered by its document key, for display."""
-    return df.orderBy(F.col("office_code"), F.col("doc_key"))
+# Reference SQL (DuckDB, tables as views) restating each job's result.
+_KEYED = f"""{S.RECORDS}, keyed AS (
+  SELECT *, {S.doc_key('doc_no')} AS doc_key FROM records
+  WHERE doc_no IS NOT NULL AND {S.doc_key('doc_no')} <> '')"""
+
+CURRENT_DOCUMENTS_SQL = f"""
+WITH {_KEYED}, ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY office_code, doc_key) AS versions,
+         row_number() OVER (PARTITION BY office_code, doc_key ORDER BY extracted_at DESC, record_id DESC) AS rn
+  FROM keyed)
+SELECT office_code, doc_key, record_id, extracted_at, property_description, deed_dates, nature_value, parties,
+       versions
+FROM ranked WHERE rn = 1
+"""
+
+DUPLICATE_DOCUMENTS_SQL = f"""
+WITH {_KEYED}
+SELECT office_code, doc_key, count(*) AS versions, min(extracted_at) AS first_extracted_at,
+       max(extracted_at) AS last_extracted_at,
+       count(DISTINCT (property_description, deed_dates, nature_value, parties)) > 1 AS texts_differ
+FROM keyed GROUP BY office_code, doc_key HAVING count(*) >= 2
+"""
+
+VALUE_CHANGES_SQL = f"""
+WITH {_KEYED}, v AS (
+  SELECT office_code, doc_key, {S.value_text('nature_value', 'Mkt')} AS m,
+         {S.value_text('nature_value', 'Cons')} AS c FROM keyed)
+SELECT office_code, doc_key, count(*) AS versions, count(DISTINCT m) AS market_values,
+       count(DISTINCT c) AS consideration_values
+FROM v GROUP BY office_code, doc_key
+HAVING count(*) >= 2 AND (count(DISTINCT m) > 1 OR count(DISTINCT c) > 1)
+"""
+
+REPEATED_DESCRIPTIONS_SQL = f"""
+WITH {S.RECORDS}, d AS (
+  SELECT record_id, office_code, lower({S.normalize_one_line('property_description')}) AS description_key,
+         CASE WHEN doc_no IS NOT NULL AND {S.doc_key('doc_no')} <> ''
+              THEN office_code || chr(1) || {S.doc_key('doc_no')} END AS doc
+  FROM records)
+SELECT description_key, count(DISTINCT doc) AS documents, count(*) AS records, count(DISTINCT office_code) AS offices
+FROM d WHERE description_key IS NOT NULL AND description_key <> ''
+GROUP BY description_key HAVING count(DISTINCT doc) >= 2
+"""

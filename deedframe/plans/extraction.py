@@ -20,6 +20,7 @@ from deedframe.operators import extract as X
 from deedframe.operators import reports as R
 from deedframe.operators.pipeline import DEED_ROW_COLUMNS, enrich
 from deedframe.operators.records import barrier
+from deedframe.plans import sql_fragments as S
 from deedframe.session import new_output_dir
 from deedframe.sources.tables import read_deeds, unique_records, write_table
 
@@ -230,3 +231,80 @@ def deed_type_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def unknown_deed_names(spark: SparkSession, folder: str) -> DataFrame:
     """Deed names outside the sales and lease vocabularies, with counts."""
     return R.unknown_deed_names(_documents(spark, folder))
+
+
+# Reference SQL (DuckDB, tables as views) restating each job's result.
+
+NORMALIZED_DESCRIPTIONS_SQL = f"""
+WITH {S.RECORDS}
+SELECT record_id, {S.normalize_one_line('property_description')} AS description_norm FROM records
+"""
+
+NORMALIZED_PARTY_TEXTS_SQL = f"""
+WITH {S.RECORDS}
+SELECT record_id,
+       regexp_replace(regexp_replace(parties, '{S.WS_NO_LF}+', ' ', 'g'), '(?m)^ | $', '', 'g') AS parties_norm
+FROM records
+"""
+
+EXTENT_SQUARE_FEET_SQL = f"""
+WITH {S.RECORDS}
+SELECT record_id,
+       {S.two_decimals(f"TRY_CAST(regexp_extract(property_description, '(?i)([0-9.]+){S.WS}*SQ\\.?Yd', 1) AS DOUBLE) * 9")} AS extent_sqft
+FROM records
+"""
+
+BUILT_SQUARE_FEET_SQL = f"""
+WITH {S.RECORDS}
+SELECT record_id,
+       {S.two_decimals(f"TRY_CAST(regexp_extract(property_description, '(?i)([0-9.]+){S.WS}*SQ\\.?{S.WS}*FT', 1) AS DOUBLE)")} AS built_sqft
+FROM records
+"""
+
+DATE_TEXTS_SQL = f"""
+WITH {S.RECORDS}
+SELECT record_id, {S.date_text('deed_dates', 'R')} AS registration_date,
+       {S.date_text('deed_dates', 'E')} AS execution_date, {S.date_text('deed_dates', 'P')} AS presentation_date
+FROM records
+"""
+
+DEED_CODES_AND_NAMES_SQL = f"""
+WITH {S.RECORDS}
+SELECT record_id, {S.doc_code('nature_value')} AS doc_code, {S.doc_name('nature_value')} AS doc_name FROM records
+"""
+
+DEED_VALUES_SQL = f"""
+WITH {S.RECORDS}
+SELECT record_id, {S.value_text('nature_value', 'Mkt')} AS market_value,
+       {S.value_text('nature_value', 'Cons')} AS consideration_value
+FROM records
+"""
+
+TRANSACTION_TYPES_SQL = f"""
+WITH {S.RECORDS}
+SELECT record_id, {S.transaction_type(S.doc_name('nature_value'))} AS transaction_type FROM records
+"""
+
+TRANSACTION_COUNTS_SQL = f"""
+WITH {S.RECORDS}, typed AS (
+  SELECT record_id, {S.transaction_type(S.doc_name('nature_value'))} AS t FROM records)
+SELECT count(*) FILTER (WHERE t = 'Sales') AS sales, count(*) FILTER (WHERE t = 'Lease') AS lease,
+       count(*) FILTER (WHERE t = 'Others') AS others, count(*) AS total
+FROM typed
+"""
+
+DEED_TYPE_COUNTS_SQL = f"""
+WITH {S.RECORDS}, named AS (
+  SELECT record_id, {S.doc_code('nature_value')} AS doc_code, {S.doc_name('nature_value')} AS doc_name FROM records)
+SELECT doc_code, doc_name, count(*) AS records, {S.transaction_type('doc_name')} AS transaction_type
+FROM named GROUP BY doc_code, doc_name
+"""
+
+UNKNOWN_DEED_NAME_COUNTS_SQL = f"""
+WITH {S.RECORDS}, named AS (SELECT record_id, {S.doc_name('nature_value')} AS doc_name FROM records)
+SELECT doc_name, count(*) AS records,
+       lower(doc_name) IN (SELECT lower(unnest([{S.SALES_LIST}, {S.LEASE_LIST}]))) AS matches_ignoring_case
+FROM named
+WHERE doc_name <> '' AND {S.transaction_type('doc_name')} = 'Others'
+GROUP BY doc_name
+"""

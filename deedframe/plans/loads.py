@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from deedframe.functions.document import registration_date
 from deedframe.operators import loads as L
+from deedframe.plans import sql_fragments as S
 from deedframe.session import new_output_dir
 from deedframe.sources.tables import (
     read_batches,
@@ -118,3 +119,68 @@ def write_registrations_by_office_year(spark: SparkSession, folder: str, output:
     """Distinct records written partitioned by office and year; the manifest."""
     path = output or new_output_dir(spark, "by_office_year")
     return write_by_office_year(read_deeds(spark, folder), path)
+
+
+# Reference SQL (DuckDB, tables as views) restating each job's result.
+
+DOUBLE_LOADS_SQL = """
+SELECT source_file, count(DISTINCT load_id) AS loads, min(loaded_at) AS first_loaded_at,
+       max(loaded_at) AS last_loaded_at
+FROM extract_batches GROUP BY source_file HAVING count(DISTINCT load_id) >= 2
+"""
+
+BATCH_RECONCILIATION_SQL = """
+WITH found AS (SELECT source_file, count(DISTINCT record_id) AS n FROM deed_rows GROUP BY source_file)
+SELECT b.load_id, b.source_file, b.declared_rows, coalesce(f.n, 0) AS found_rows,
+       CASE WHEN b.declared_rows IS NULL THEN 'unknown' WHEN coalesce(f.n, 0) = b.declared_rows THEN 'ok'
+            WHEN coalesce(f.n, 0) < b.declared_rows THEN 'short' ELSE 'over' END AS status
+FROM extract_batches b LEFT JOIN found f ON f.source_file = b.source_file
+"""
+
+RECORD_LINEAGE_SQL = """
+WITH recs AS (SELECT DISTINCT record_id, source_file FROM deed_rows),
+firsts AS (
+  SELECT source_file, arg_min(load_id, (loaded_at, load_id)) AS first_load_id,
+         min(loaded_at) AS first_loaded_at, count(*) AS loads
+  FROM extract_batches GROUP BY source_file)
+SELECT r.record_id, r.source_file, f.first_load_id, f.first_loaded_at, coalesce(f.loads, 0) AS loads
+FROM recs r LEFT JOIN firsts f ON f.source_file = r.source_file
+"""
+
+UNKNOWN_OFFICE_ROWS_SQL = """
+SELECT office_code, count(DISTINCT record_id) AS rows, count(DISTINCT source_file) AS files
+FROM deed_rows WHERE office_code NOT IN (SELECT office_code FROM offices)
+GROUP BY office_code
+"""
+
+FILE_QUALITY_SQL = f"""
+WITH {S.RECORDS}
+SELECT source_file, count(*) AS records,
+       count(*) FILTER (WHERE {S.is_blank('property_description')}) AS null_description,
+       count(*) FILTER (WHERE {S.is_blank('deed_dates')}) AS null_dates,
+       count(*) FILTER (WHERE {S.is_blank('nature_value')}) AS null_nature,
+       count(*) FILTER (WHERE {S.is_blank('parties')}) AS null_parties,
+       count(*) FILTER (WHERE doc_no IS NULL) AS null_doc_no,
+       bool_or(document_type IS NOT NULL) AS has_document_type
+FROM records GROUP BY source_file
+"""
+
+LATE_REGISTRATIONS_SQL = f"""
+WITH {S.RECORDS}, {S.DERIVED},
+periods AS (SELECT source_file, min(period_from) AS period_from, max(period_to) AS period_to
+            FROM extract_batches GROUP BY source_file)
+SELECT d.record_id, d.source_file, d.reg_date AS registration_date, p.period_from,
+       CAST(CASE WHEN d.reg_date < p.period_from THEN p.period_from - d.reg_date
+                 ELSE d.reg_date - p.period_to END AS INTEGER) AS days_outside
+FROM derived d JOIN periods p ON p.source_file = d.source_file
+WHERE d.reg_date IS NOT NULL AND (d.reg_date < p.period_from OR d.reg_date > p.period_to)
+"""
+
+VALID_ROWS_SQL = f"""
+SELECT DISTINCT * FROM deed_rows WHERE NOT {S.is_blank('property_description')}
+"""
+
+ROWS_BY_OFFICE_YEAR_SQL = f"""
+WITH {S.RECORDS}, {S.DERIVED}
+SELECT office_code, CAST(year(reg_date) AS INTEGER) AS year, count(*) AS rows FROM derived GROUP BY ALL
+"""
