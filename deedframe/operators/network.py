@@ -1,16 +1,20 @@
 """Connected components of a two-sided graph, as iterated DataFrame joins.
 
 The graph is a table of edges between items (such as deeds) and members
-(such as parties). Every member starts with its own key as its label; each
-round gives every item the smallest label of its members and then every
-member the smallest label of its items. Labels only decrease, and the
-rounds stop when none changes, at which point each member carries the
-smallest member key of its connected group.
-
-Each round is two aggregates that combine map-side, so a member on a large
-share of all items costs one partial row per task. The labels of each round
-are written to the session's checkpoint folder, which cuts the lineage and
-lets a lost executor recompute from the last written round.
+(such as parties). Every member starts with its own key as its label. Each
+round gives every item the smallest label of its members, then every member
+the smallest label of its items, and then lets each member jump to the label
+of its label (pointer jumping), which halves long label chains instead of
+moving labels one hop per round. Labels only decrease and always name a
+member of the same group, so when a round changes nothing each member holds
+the smallest member key of its connected group.
+
+Each round is a few aggregates that combine map-side and joins on keys that
+are unique on one side, so a member on a large share of all items costs one
+partial row per task and a hot label is split by adaptive skew handling. The
+labels of each round are written to the session's checkpoint folder, which
+cuts the lineage and lets a lost executor recompute from the last written
+round; the change test then reads the written labels.
 """
 
 from __future__ import annotations
@@ -30,20 +34,18 @@ def connected_components(edges: DataFrame, item: str, member: str) -> DataFrame:
     """
     ensure_checkpoint_dir(edges.sparkSession)
     links = edges.select(F.col(item).alias("_i"), F.col(member).alias("_m")).distinct().checkpoint()
-    labels = links.select(F.col("_m"), F.col("_m").alias("_c")).distinct()
-    for round_no in range(1, MAX_ROUNDS + 1):
+    labels = links.select("_m").distinct().select("_m", F.col("_m").alias("_c")).checkpoint()
+    for _ in range(MAX_ROUNDS):
         item_labels = links.join(labels, "_m").groupBy("_i").agg(F.min("_c").alias("_ic"))
-        new_labels = (
-            links.join(item_labels, "_i")
-            .groupBy("_m")
-            .agg(F.min("_ic").alias("_c"))
+        spread = links.join(item_labels, "_i").groupBy("_m").agg(F.min("_ic").alias("_p"))
+        parent = spread.select(F.col("_m").alias("_pm"), F.col("_p").alias("_pc"))
+        jumped = spread.join(parent, spread["_p"] == parent["_pm"], "left").select(
+            "_m", F.least("_p", F.coalesce("_pc", "_p")).alias("_n")
         )
-        new_labels = new_labels.checkpoint()
-        changed = new_labels.alias("n").join(labels.alias("o"), "_m").where(F.col("n._c") < F.col("o._c"))
-        if changed.isEmpty():
-            labels = new_labels
-            break
-        labels = new_labels
-    else:
-        raise RuntimeError(f"components did not settle within {MAX_ROUNDS} rounds")
-    return labels.select(F.col("_m").alias(member), F.col("_c").alias("component"))
+        step = jumped.join(labels, "_m").select(
+            "_m", F.least("_n", "_c").alias("_c"), (F.col("_n") < F.col("_c")).alias("_changed")
+        ).checkpoint()
+        labels = step.select("_m", "_c")
+        if step.where("_changed").isEmpty():
+            return labels.select(F.col("_m").alias(member), F.col("_c").alias("component"))
+    raise RuntimeError(f"components did not settle within {MAX_ROUNDS} rounds")

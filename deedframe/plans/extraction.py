@@ -3,9 +3,9 @@
 Each job reads ``deed_rows`` from a folder, derives its columns with the
 operators of :mod:`deedframe.operators.extract` (built-in expressions only,
 fused with the scan), and then keeps one row per ``record_id``. The
-deduplication runs on the narrow derived projection, so the shuffle moves a
-few short columns rather than the raw text, and a workbook loaded twice is
-counted once.
+deduplication is a ``distinct`` of the narrow derived projection (copies of a
+record derive equal values), so the shuffle moves a few short columns rather
+than the raw text, and a workbook loaded twice is counted once.
 """
 
 from __future__ import annotations
@@ -50,42 +50,42 @@ def normalize_description(spark: SparkSession, folder: str) -> DataFrame:
     """One-line description: locality label unified, whitespace collapsed."""
     deeds = _records(spark, folder, "property_description")
     out = deeds.select("record_id", normalize_one_line(F.col("property_description")).alias("description_norm"))
-    return out.dropDuplicates(["record_id"])
+    return out.distinct()
 
 
 def normalize_party_text(spark: SparkSession, folder: str) -> DataFrame:
     """Party text with each line's whitespace cleaned and line feeds kept."""
     deeds = _records(spark, folder, "parties")
     out = deeds.select("record_id", normalize_lines(F.col("parties")).alias("parties_norm"))
-    return out.dropDuplicates(["record_id"])
+    return out.distinct()
 
 
 def extract_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     """The boundary clause and the description text before it, per record."""
     deeds = _records(spark, folder, "property_description")
     out = X.extract_boundaries(deeds, "property_description", out="boundaries", main_out="description_main")
-    return out.select("record_id", "boundaries", "description_main").dropDuplicates(["record_id"])
+    return out.select("record_id", "boundaries", "description_main").distinct()
 
 
 def extract_property_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The ten labelled fields, the boundary clause and both areas per record."""
     deeds = _records(spark, folder, "property_description")
     out = X.extract_property_fields(deeds, "property_description", names=FIELD_NAMES)
-    return out.select("record_id", *FIELD_NAMES.values()).dropDuplicates(["record_id"])
+    return out.select("record_id", *FIELD_NAMES.values()).distinct()
 
 
 def convert_extent(spark: SparkSession, folder: str) -> DataFrame:
     """Square-yard land area in the description as square feet, two decimals."""
     deeds = _records(spark, folder, "property_description")
     out = X.convert_extent(deeds, "property_description", out="extent_sqft")
-    return out.select("record_id", "extent_sqft").dropDuplicates(["record_id"])
+    return out.select("record_id", "extent_sqft").distinct()
 
 
 def convert_built(spark: SparkSession, folder: str) -> DataFrame:
     """Square-feet built-up area in the description, two decimals."""
     deeds = _records(spark, folder, "property_description")
     out = X.convert_built(deeds, "property_description", out="built_sqft")
-    return out.select("record_id", "built_sqft").dropDuplicates(["record_id"])
+    return out.select("record_id", "built_sqft").distinct()
 
 
 def extract_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,21 +93,21 @@ def extract_dates(spark: SparkSession, folder: str) -> DataFrame:
     deeds = _records(spark, folder, "deed_dates")
     names = ["registration_date", "execution_date", "presentation_date"]
     out = X.extract_dates(deeds, "deed_dates", names=names)
-    return out.select("record_id", *names).dropDuplicates(["record_id"])
+    return out.select("record_id", *names).distinct()
 
 
 def extract_document_type(spark: SparkSession, folder: str) -> DataFrame:
     """Four-digit deed code and deed name per record."""
     deeds = _records(spark, folder, "nature_value")
     out = X.extract_document_type(deeds, "nature_value", names=["doc_code", "doc_name"])
-    return out.select("record_id", "doc_code", "doc_name").dropDuplicates(["record_id"])
+    return out.select("record_id", "doc_code", "doc_name").distinct()
 
 
 def extract_values(spark: SparkSession, folder: str) -> DataFrame:
     """Market and consideration values as digit strings per record."""
     deeds = _records(spark, folder, "nature_value")
     out = X.extract_values(deeds, "nature_value", names=["market_value", "consideration_value"])
-    return out.select("record_id", "market_value", "consideration_value").dropDuplicates(["record_id"])
+    return out.select("record_id", "market_value", "consideration_value").distinct()
 
 
 def explode_parties(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,13 +124,13 @@ def extract_parties(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct, ordered seller and buyer names per record, one per line."""
     deeds = _records(spark, folder, "parties")
     out = X.extract_parties(deeds, "parties", names=["sellers", "buyers"])
-    return out.select("record_id", "sellers", "buyers").dropDuplicates(["record_id"])
+    return out.select("record_id", "sellers", "buyers").distinct()
 
 
 def _transaction_types(spark: SparkSession, folder: str) -> DataFrame:
     deeds = _records(spark, folder, "nature_value")
     typed = deeds.select("record_id", transaction_class(Doc.document_name(F.col("nature_value"))).alias("transaction_type"))
-    return typed.dropDuplicates(["record_id"])
+    return typed.distinct()
 
 
 def classify_transaction(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +141,7 @@ def classify_transaction(spark: SparkSession, folder: str) -> DataFrame:
 def _property_types(spark: SparkSession, folder: str) -> DataFrame:
     deeds = _records(spark, folder, "property_description")
     out = X.classify_property(deeds, "property_description", boundaries="_no_clause_column", out="property_type")
-    return out.select("record_id", "property_type").dropDuplicates(["record_id"])
+    return out.select("record_id", "property_type").distinct()
 
 
 def classify_property(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,7 +220,7 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
         Doc.document_code(F.col("nature_value")).alias("doc_code"),
         Doc.document_name(F.col("nature_value")).alias("doc_name"),
     )
-    return named.withColumn("transaction_type", transaction_class(F.col("doc_name"))).dropDuplicates(["record_id"])
+    return named.withColumn("transaction_type", transaction_class(F.col("doc_name"))).distinct()
 
 
 def deed_type_catalog(spark: SparkSession, folder: str) -> DataFrame:

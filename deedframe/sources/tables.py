@@ -63,10 +63,12 @@ def read_audits(spark: SparkSession, folder: str) -> DataFrame:
 def unique_records(deeds: DataFrame) -> DataFrame:
     """One row per ``record_id``.
 
-    A workbook loaded twice repeats its rows exactly, so any copy will do;
-    the shuffle hashes only the id.
+    A workbook loaded twice repeats its rows exactly (same ``record_id``,
+    all columns equal), so a whole-row ``distinct`` is the deduplication.
+    It plans as a hash aggregate with map-side combining, whereas keeping
+    the first row per id would sort every row by id.
     """
-    return deeds.dropDuplicates(["record_id"])
+    return deeds.distinct()
 
 
 def write_table(df: DataFrame, path: str, format: str = "parquet", partition_by: list[str] | None = None) -> str:
