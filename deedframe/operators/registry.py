@@ -139,12 +139,59 @@ def invalid_registration_dates(deeds: DataFrame) -> DataFrame:
     )
 
 
+def lower_median_by_group(df: DataFrame, keys: list[str], value: str, accuracy: int = 10_000) -> DataFrame:
+    """Exact lower median (the ceil(n/2)-th smallest ``value``) per group.
+
+    Columns: ``keys``, ``records`` (n) and ``median``. A group is never
+    sorted whole in one task, so a group holding a large share of all rows
+    stays cheap:
+
+    1. One aggregate, combined map-side, gives each group's size and a
+       quantile sketch bracket ``[lo, hi]`` around the median rank
+       (``percentile_approx`` with rank error at most n / ``accuracy``).
+    2. A second aggregate counts the values below ``lo``; only the values
+       inside the bracket, about 4n / ``accuracy`` of them, are ranked, and
+       the median is the (k - below)-th of them.
+    3. A group whose bracket missed the median (possible only for tiny
+       groups) is ranked whole; such groups are small by construction.
+    """
+    eps = 1.0 / accuracy
+    q = F.percentile_approx(value, [max(0.0, 0.5 - 2 * eps), min(1.0, 0.5 + 2 * eps)], accuracy)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("records"), q.alias("_b")).select(
+        *keys,
+        "records",
+        F.ceil(F.col("records") / 2).alias("_k"),
+        F.col("_b")[0].alias("_lo"),
+        F.col("_b")[1].alias("_hi"),
+    )
+    v = F.col(value)
+    counted = df.join(sizes, keys).groupBy(*keys, "records", "_k", "_lo", "_hi").agg(
+        F.count_if(v < F.col("_lo")).alias("_below"),
+        F.count_if((v >= F.col("_lo")) & (v <= F.col("_hi"))).alias("_inside"),
+    )
+    fits = (F.col("_below") < F.col("_k")) & (F.col("_k") <= F.col("_below") + F.col("_inside"))
+    brackets = counted.withColumn("_fits", fits)
+    inside = (
+        df.join(brackets.where("_fits"), keys)
+        .where((v >= F.col("_lo")) & (v <= F.col("_hi")))
+        .withColumn("_pos", F.row_number().over(Window.partitionBy(*keys).orderBy(value)) + F.col("_below"))
+        .where(F.col("_pos") == F.col("_k"))
+    )
+    missed = (
+        df.join(brackets.where(~F.col("_fits")), keys)
+        .withColumn("_pos", F.row_number().over(Window.partitionBy(*keys).orderBy(value)))
+        .where(F.col("_pos") == F.col("_k"))
+    )
+    cols = [*keys, "records", F.col(value).alias("median")]
+    return inside.select(*cols).unionByName(missed.select(*cols))
+
+
 def price_per_sqft_by_office(deeds: DataFrame) -> DataFrame:
     """Lower median of consideration per built square foot, per office-year.
 
-    The median is the ceil(n/2)-th smallest price, found with a row number
-    over the group's sorted prices; the sort spills to disk, so a very large
-    group costs time but never memory.
+    Records need a registration date, a consideration above 0 and a built
+    area above 0. The median is exact, found by
+    :func:`lower_median_by_group` without sorting any group whole.
     """
     rec = derive(
         deeds, ["record_id", "office_code"], ["registration_year", "consideration", "built_area"]
@@ -158,13 +205,8 @@ def price_per_sqft_by_office(deeds: DataFrame) -> DataFrame:
         F.col("registration_year").cast("int").alias("year"),
         (F.col("consideration") / F.col("built_area")).alias("price"),
     )
-    group = Window.partitionBy("office_code", "year")
-    ranked = priced.withColumn("n", F.count(F.lit(1)).over(group)).withColumn(
-        "pos", F.row_number().over(group.orderBy("price"))
-    )
-    return ranked.where(F.col("pos") == F.ceil(F.col("n") / 2)).select(
-        "office_code", "year", F.col("n").alias("records"), F.col("price").alias("median_price")
-    )
+    medians = lower_median_by_group(priced, ["office_code", "year"], "price")
+    return medians.select("office_code", "year", "records", F.col("median").alias("median_price"))
 
 
 def office_activity(deeds: DataFrame, offices: DataFrame) -> DataFrame:

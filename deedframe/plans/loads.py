@@ -95,13 +95,14 @@ def write_by_office_year(deeds: DataFrame, path: str) -> DataFrame:
     Earlier output is replaced. Returns the manifest
     ``office_code, year, rows`` read back from the written table.
 
-    Rows are clustered by the partition columns before the write, so each
-    task writes few files; the clustering is a hash shuffle and, with
-    adaptive execution, a large office is split over several tasks.
+    Rows are clustered by the partition columns before the write (a
+    ``rebalance`` hint), so each task writes few files; adaptive execution
+    splits the partition of a large office-year over several tasks instead
+    of leaving it to one writer.
     """
     records = unique_records(deeds)
     keyed = records.withColumn("year", F.year(registration_date(F.col("deed_dates"))))
-    clustered = keyed.repartition("office_code", "year")
+    clustered = keyed.hint("rebalance", "office_code", "year")
     (
         clustered.write.mode("overwrite")
         .partitionBy("office_code", "year")

@@ -130,15 +130,21 @@ def party_network_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def property_key(description) -> F.Column:
-    """Identity of a described property: its one-line text, lower-cased,
-    before the boundary clause's later sides can differ in spacing."""
-    return F.lower(normalize_one_line(description))
+    """Identity of a described property: its one-line text, lower-cased.
+
+    Only a text with at least one digit (a survey, plot, house or flat
+    number, or an area) can identify a property; placeholders such as
+    ``NA`` or ``-`` give NULL, so they never form one huge group.
+    """
+    key = F.lower(normalize_one_line(description))
+    return F.when(key.rlike("[0-9]"), key)
 
 
 def property_resale_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Successive registrations of one property where each buyer later sells.
 
-    A property is an office plus its lower-cased one-line description. Its
+    A property is an office plus its lower-cased one-line description
+    (see :func:`property_key`). Its
     registrations are ordered by registration date (ties by record id); a
     registration continues the chain when one of the previous
     registration's buyers is among its sellers. One row per registration in

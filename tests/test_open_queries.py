@@ -134,3 +134,22 @@ def test_learned_classifier_cross_validated_agreement(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     result = {r["fold"]: r["agreement"] for r in audits.classifier_agreement(spark, folder).collect()}
     assert result["all"] >= 0.8, result
+
+
+def test_lower_median_by_group_matches_sorting(spark):
+    import random
+
+    from deedframe.operators.registry import lower_median_by_group
+
+    rng = random.Random(7)
+    rows = [("big", float(rng.randint(0, 500))) for _ in range(5000)]
+    rows += [("ties", 3.0)] * 7 + [("ties", 1.0)] * 2
+    rows += [("one", 9.5), ("two", 2.0), ("two", 1.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for accuracy in (10, 100, 10_000):
+        got = {r["g"]: (r["records"], r["median"]) for r in lower_median_by_group(df, ["g"], "v", accuracy).collect()}
+        want = {}
+        for g in {r[0] for r in rows}:
+            vals = sorted(v for k, v in rows if k == g)
+            want[g] = (len(vals), vals[(len(vals) + 1) // 2 - 1])
+        assert got == want, accuracy
