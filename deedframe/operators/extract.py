@@ -33,7 +33,7 @@ def check_free(df: DataFrame, names) -> None:
         raise ValueError(f"input columns clash with derived columns: {clashes}")
 
 
-# Reference names of the eleven description outputs and the two areas.
+# Registry header names of the eleven description outputs and the two areas.
 PROPERTY_FIELDS = list(FIELD_LABELS) + [BOUNDARY_LABEL]
 AREA_FIELDS = ["EXTENT in SqFt", "BUILT in SqFt"]
 
