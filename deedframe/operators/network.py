@@ -4,17 +4,20 @@ The graph is a table of edges between items (such as deeds) and members
 (such as parties). Every member starts with its own key as its label. Each
 round gives every item the smallest label of its members, then every member
 the smallest label of its items, and then lets each member jump to the label
-of its label (pointer jumping), which halves long label chains instead of
-moving labels one hop per round. Labels only decrease and always name a
+of its new label (pointer jumping), which shortens long label chains instead
+of moving labels one hop per round. Labels only decrease and always name a
 member of the same group, so when a round changes nothing each member holds
 the smallest member key of its connected group.
 
-Each round is a few aggregates that combine map-side and joins on keys that
-are unique on one side, so a member on a large share of all items costs one
-partial row per task and a hot label is split by adaptive skew handling. The
-labels of each round are written to the session's checkpoint folder, which
-cuts the lineage and lets a lost executor recompute from the last written
-round; the change test then reads the written labels.
+The edge table is by far the largest input, so it is shuffled only once.
+It is written to the checkpoint folder, then kept as two cached copies, one
+hash-partitioned by member and one by item; every round joins them with
+label tables partitioned the same way, so the sort-merge joins need no
+exchange on the edge side and only the label tables (one row per member or
+item) move between rounds. Aggregates combine map-side, so a member on a
+large share of all items costs one partial row per task. Each round's labels
+are checkpointed, cutting the lineage; a lost executor recomputes its cached
+edge blocks from the written edges and its labels from the last round.
 """
 
 from __future__ import annotations
@@ -27,24 +30,43 @@ from deedframe.session import ensure_checkpoint_dir
 MAX_ROUNDS = 200
 
 
-def connected_components(edges: DataFrame, item: str, member: str) -> DataFrame:
+def connected_components(edges: DataFrame, item: str, member: str, partitions: int | None = None) -> DataFrame:
     """``member, component`` for every member of ``edges``.
 
     ``component`` is the smallest member key reachable through shared items.
+    ``partitions`` sets the hash partitioning of the edge and label tables
+    (default: ``spark.sql.shuffle.partitions``).
     """
-    ensure_checkpoint_dir(edges.sparkSession)
+    spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = edges.select(F.col(item).alias("_i"), F.col(member).alias("_m")).distinct().checkpoint()
-    labels = links.select("_m").distinct().select("_m", F.col("_m").alias("_c")).checkpoint()
+    by_member = links.repartition(n, "_m").cache()
+    by_item = links.repartition(n, "_i").cache()
+    labels = by_member.select("_m").distinct().select("_m", F.col("_m").alias("_c")).checkpoint()
+    try:
+        return _settle(by_member, by_item, labels, member, n)
+    finally:
+        by_member.unpersist()
+        by_item.unpersist()
+
+
+def _settle(by_member: DataFrame, by_item: DataFrame, labels: DataFrame, member: str, n: int) -> DataFrame:
     for _ in range(MAX_ROUNDS):
-        item_labels = links.join(labels, "_m").groupBy("_i").agg(F.min("_c").alias("_ic"))
-        spread = links.join(item_labels, "_i").groupBy("_m").agg(F.min("_ic").alias("_p"))
+        item_labels = (
+            by_member.join(labels, "_m").groupBy("_i").agg(F.min("_c").alias("_ic")).repartition(n, "_i")
+        )
+        spread = by_item.join(item_labels, "_i").groupBy("_m").agg(F.min("_ic").alias("_p")).repartition(n, "_m")
         parent = spread.select(F.col("_m").alias("_pm"), F.col("_p").alias("_pc"))
         jumped = spread.join(parent, spread["_p"] == parent["_pm"], "left").select(
             "_m", F.least("_p", F.coalesce("_pc", "_p")).alias("_n")
         )
-        step = jumped.join(labels, "_m").select(
-            "_m", F.least("_n", "_c").alias("_c"), (F.col("_n") < F.col("_c")).alias("_changed")
-        ).checkpoint()
+        step = (
+            jumped.repartition(n, "_m")
+            .join(labels, "_m")
+            .select("_m", F.least("_n", "_c").alias("_c"), (F.col("_n") < F.col("_c")).alias("_changed"))
+            .checkpoint()
+        )
         labels = step.select("_m", "_c")
         if step.where("_changed").isEmpty():
             return labels.select(F.col("_m").alias(member), F.col("_c").alias("component"))
