@@ -153,3 +153,24 @@ def test_lower_median_by_group_matches_sorting(spark):
             vals = sorted(v for k, v in rows if k == g)
             want[g] = (len(vals), vals[(len(vals) + 1) // 2 - 1])
         assert got == want, accuracy
+
+
+def test_top_parties_by_deeds_matches_brute_force(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    rows = parties.tagged_parties(parties.read_deeds(spark, folder)).select(
+        "office_code", F.year("registration_date").alias("year"), "side", "party_key", "record_id", "name"
+    ).collect()
+    deeds, names = {}, {}
+    for r in rows:
+        key = (r["office_code"], r["year"], r["side"], r["party_key"])
+        deeds.setdefault(key, set()).add(r["record_id"])
+        names[key] = min(names.get(key, r["name"]), r["name"])
+    groups = {}
+    for key, ids in deeds.items():
+        groups.setdefault(key[:3], []).append((-len(ids), key[3]))
+    want = set()
+    for g, members in groups.items():
+        for rank, (neg, pk) in enumerate(sorted(members)[:5], 1):
+            want.add((*g, rank, pk, names[(*g, pk)], -neg))
+    got = {tuple(r) for r in parties.top_parties_by_deeds(spark, folder).collect()}
+    assert got == want
