@@ -242,18 +242,71 @@ def workbook_rows_schema(columns: list[str]) -> StructType:
     )
 
 
-def read_workbooks(spark: SparkSession, folder: str, columns: list[str], required: str | None = None) -> DataFrame:
+def _workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, content`` of every ``*.xlsx`` under ``folder``.
+
+    Spark packs files into scan tasks by size, so a large folder is already
+    spread over the cluster; only a folder that scans as fewer tasks than
+    there are slots is redistributed (round-robin, before any parsing).
+    """
+    from deedframe.sources.tables import spread
+
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.xlsx")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("path", "content")
+    )
+    return spread(files)
+
+
+def workbook_headers(spark: SparkSession, folder: str) -> list[str]:
+    """The distinct header names of the first sheets under ``folder``.
+
+    Each task parses only the header row of its files; the names (one short
+    list per file, bounded by the number of distinct columns) are
+    deduplicated by Spark, and only that distinct list reaches the driver.
+    Names are ordered by their earliest column position, then by name.
+    """
+    schema = StructType([StructField("header", StringType()), StructField("position", IntegerType())])
+
+    def heads(batches):
+        for batch in batches:
+            rows = []
+            for content in batch["content"]:
+                for _, cells in read_first_sheet(content):
+                    rows.extend((text, idx) for idx, text in cells.items() if text)
+                    break
+            if rows:
+                yield pd.DataFrame(rows, columns=["header", "position"])
+
+    found = (
+        _workbook_files(spark, folder)
+        .mapInPandas(heads, schema)
+        .groupBy("header")
+        .agg(F.min("position").alias("position"))
+        .orderBy("position", "header")
+        .collect()
+    )
+    return [r["header"] for r in found]
+
+
+def read_workbooks(
+    spark: SparkSession, folder: str, columns: list[str] | None = None, required: str | None = None
+) -> DataFrame:
     """All ``*.xlsx`` files under ``folder`` as one table of string cells.
 
     Only the first sheet is read; row 1 is the header, and columns are
     matched by header name, so files may order them differently. Output:
-    ``source_file`` (file name), ``source_row`` (sheet row) and ``columns``;
-    a blank cell or a column the file lacks gives NULL, and rows whose cells
+    ``source_file`` (file name), ``source_row`` (sheet row) and ``columns``
+    (by default every header name found, see :func:`workbook_headers`); a
+    blank cell or a column the file lacks gives NULL, and rows whose cells
     are all blank are skipped. A file whose header lacks ``required`` fails
     the job with an error naming it.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(folder)
-    files = files.select("path", "content").repartition(max(1, spark.sparkContext.defaultParallelism))
+    if columns is None:
+        columns = workbook_headers(spark, folder)
     schema = workbook_rows_schema(columns)
 
     def parse(batches):
@@ -279,7 +332,7 @@ def read_workbooks(spark: SparkSession, folder: str, columns: list[str], require
                 if out:
                     yield pd.DataFrame(out, columns=schema.fieldNames())
 
-    return files.mapInPandas(parse, schema)
+    return _workbook_files(spark, folder).mapInPandas(parse, schema)
 
 
 MANIFEST_SCHEMA = StructType(

@@ -114,3 +114,17 @@ def test_missing_required_column_fails(spark):
     w.close()
     with pytest.raises(Exception, match="property_description"):
         read_registry_workbooks(spark, folder).collect()
+
+
+def test_headers_are_discovered_across_files(spark):
+    folder = tempfile.mkdtemp(prefix="wb-")
+    first = W.WorkbookWriter(os.path.join(folder, "a.xlsx"), ["property_description", "parties"])
+    first.add(["PLOT: 1", "1.(EX)A"])
+    first.close()
+    second = W.WorkbookWriter(os.path.join(folder, "b.xlsx"), ["Document Type", "property_description"])
+    second.add(["Sale Deed", "PLOT: 2"])
+    second.close()
+    assert W.workbook_headers(spark, folder) == ["Document Type", "property_description", "parties"]
+    rows = {r["source_file"]: r.asDict() for r in W.read_workbooks(spark, folder).collect()}
+    assert rows["a.xlsx"]["parties"] == "1.(EX)A" and rows["a.xlsx"]["Document Type"] is None
+    assert rows["b.xlsx"]["Document Type"] == "Sale Deed" and rows["b.xlsx"]["property_description"] == "PLOT: 2"
