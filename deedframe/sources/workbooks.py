@@ -302,12 +302,14 @@ def read_workbooks(
     ``source_file`` (file name), ``source_row`` (sheet row) and ``columns``
     (by default every header name found, see :func:`workbook_headers`); a
     blank cell or a column the file lacks gives NULL, and rows whose cells
-    are all blank are skipped. A file whose header lacks ``required`` fails
-    the job with an error naming it.
+    are all blank are skipped. A header named ``source_file`` or
+    ``source_row`` is read as ``sheet_source_file`` or ``sheet_source_row``,
+    so it cannot shadow the provenance columns. A file whose header lacks
+    ``required`` fails the job with an error naming it.
     """
     if columns is None:
         columns = workbook_headers(spark, folder)
-    schema = workbook_rows_schema(columns)
+    schema = workbook_rows_schema([f"sheet_{c}" if c in ("source_file", "source_row") else c for c in columns])
 
     def parse(batches):
         for batch in batches:
@@ -335,6 +337,11 @@ def read_workbooks(
     return _workbook_files(spark, folder).mapInPandas(parse, schema)
 
 
+def _col(name: str):
+    """A column by its exact name; dots, spaces and ``&`` are not paths."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 MANIFEST_SCHEMA = StructType(
     [StructField("shard", StringType()), StructField("path", StringType()), StructField("rows", LongType())]
 )
@@ -354,14 +361,16 @@ def export_workbooks(df: DataFrame, folder: str, by: str, key: str, columns: lis
     is one contiguous run that a task streams into its file.
     """
     spark = df.sparkSession
-    sizes = df.groupBy(F.col(by).cast("string").alias("shard")).agg(F.count(F.lit(1)).alias("rows"))
+    sizes = df.groupBy(_col(by).cast("string").alias("shard")).agg(F.count(F.lit(1)).alias("rows"))
     too_big = sizes.where(F.col("rows") > SHEET_DATA_ROW_LIMIT).select("shard").limit(1).collect()
     if too_big:
         raise ValueError(f"shard {too_big[0]['shard']!r} exceeds {SHEET_DATA_ROW_LIMIT} rows of one sheet")
     base = folder.rstrip("/")
     if base.startswith("file:"):
         base = base[5:]
-    rows = df.select(F.col(by).cast("string").alias("_shard"), F.col(key).alias("_key"), *[F.col(c).cast("string") for c in columns])
+    rows = df.select(
+        _col(by).cast("string").alias("_shard"), _col(key).alias("_key"), *[_col(c).cast("string").alias(f"_c{i}") for i, c in enumerate(columns)]
+    )
     ordered = rows.repartition("_shard").sortWithinPartitions("_shard", "_key")
 
     def write(batches):

@@ -128,3 +128,21 @@ def test_headers_are_discovered_across_files(spark):
     rows = {r["source_file"]: r.asDict() for r in W.read_workbooks(spark, folder).collect()}
     assert rows["a.xlsx"]["parties"] == "1.(EX)A" and rows["a.xlsx"]["Document Type"] is None
     assert rows["b.xlsx"]["Document Type"] == "Sale Deed" and rows["b.xlsx"]["property_description"] == "PLOT: 2"
+
+
+def test_workbook_enrich_export_round_trip(spark):
+    from deedframe.operators.pipeline import enrich
+
+    src, out = tempfile.mkdtemp(prefix="in-"), tempfile.mkdtemp(prefix="out-")
+    headers = ["Description of property", "Nature & Mkt.Value Con. Value", "Name of Parties Executant(EX) & Claimants(CL)"]
+    w = W.WorkbookWriter(os.path.join(src, "sro_a.xlsx"), headers)
+    # A made-up registration row.
+    w.add(["VILL/COL: X PLOT: 5 EXTENT: 10SQ.Yds", "0101 Sale Deed Mkt.Value:5", "1.(EX)A 2.(CL)B"])
+    w.close()
+    raw = W.read_workbooks(spark, src, required="Description of property")
+    enriched = enrich(raw.withColumnRenamed("source_row", "record_row"))
+    manifest = W.export_workbooks(enriched, out, by="source_file", key="record_row", columns=enriched.columns).collect()
+    assert [(m["shard"], m["rows"]) for m in manifest] == [("sro_a.xlsx", 1)]
+    back = W.read_workbooks(spark, out).first()
+    assert (back["PLOT"], back["Transaction Type"], back["Seller"], back["EXTENT in SqFt"]) == ("5", "Sales", "A", "90.00")
+    assert back["sheet_source_file"] == "sro_a.xlsx"
