@@ -185,12 +185,14 @@ def audit_party_roles(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_registrations(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The whole enrichment, written as a Parquet table and read back.
 
-    Each distinct record gets the 24 derived columns with the registry's
-    headers. The table goes to ``output``, or to a fresh folder under the
-    session's shared folder, replacing earlier output.
+    Every raw row gets the 24 derived columns with the registry's headers;
+    rows are neither added nor removed, so on a table that scans as many
+    tasks the job is one scan-to-write stage with no shuffle. Copies from a repeated load get equal derived values;
+    enrich the output of :func:`deedframe.plans.loads.ingest_deed_rows` for
+    one row per record. The table goes to ``output``, or to a fresh folder
+    under the session's shared folder, replacing earlier output.
     """
-    records = unique_records(read_deeds(spark, folder))
-    enriched = enrich(records, columns=DEED_ROW_COLUMNS)
+    enriched = enrich(read_deeds(spark, folder), columns=DEED_ROW_COLUMNS)
     path = output or new_output_dir(spark, "enriched")
     write_table(enriched, path)
     return spark.read.parquet(path)
