@@ -46,40 +46,6 @@ def current_versions(deeds: DataFrame, texts: list[str] = TEXT_COLUMNS) -> DataF
     )
 
 
-def version_keys(deeds: DataFrame) -> DataFrame:
-    """Distinct ``(office_code, doc_key, record_id)`` of the keyed rows."""
-    return with_doc_key(deeds.select("record_id", "office_code", "doc_no")).select(
-        "office_code", "doc_key", "record_id"
-    ).distinct()
-
-
-def merge_current(current: DataFrame, seen: DataFrame, updates: DataFrame, texts: list[str] = TEXT_COLUMNS):
-    """Merge new rows into a current-documents table.
-
-    ``current`` holds one row per document (as made by
-    :func:`current_versions`), ``seen`` the document versions already merged
-    (``office_code, doc_key, record_id``) and ``updates`` raw deed rows.
-    Returns ``(current, seen)`` after the merge. The newest extract wins
-    whatever the order of arrival, and merging the same rows again leaves
-    both tables unchanged, because versions are counted from the set of seen
-    record ids rather than added up.
-    """
-    new_seen = seen.unionByName(version_keys(updates)).distinct()
-    counts = new_seen.groupBy("office_code", "doc_key").agg(F.count(F.lit(1)).alias("versions"))
-    candidates = current.drop("versions").unionByName(
-        current_versions(updates, texts).drop("versions")
-    )
-    newest = F.max(F.struct("extracted_at", "record_id", *texts))
-    winners = candidates.groupBy("office_code", "doc_key").agg(newest.alias("_w")).select(
-        "office_code",
-        "doc_key",
-        F.col("_w.record_id").alias("record_id"),
-        F.col("_w.extracted_at").alias("extracted_at"),
-        *[F.col(f"_w.{c}").alias(c) for c in texts],
-    )
-    return winners.join(counts, ["office_code", "doc_key"]), new_seen
-
-
 def duplicate_documents(deeds: DataFrame) -> DataFrame:
     """Documents with two or more versions and whether their texts differ.
 

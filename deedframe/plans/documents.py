@@ -1,74 +1,147 @@
 """Registration documents across extracts: upsert, duplicates, changes.
 
-The current-documents table is kept as numbered generations under one
-folder. A merge reads the newest complete generation, combines it with the
-new rows, and writes the next generation; a generation counts only once its
-write has committed (``_SUCCESS``), so a job lost midway leaves the previous
-generation current and can simply be run again.
+The current-documents table and the set of document versions already merged
+(``seen``) are Parquet tables partitioned by office and by a hash bucket of
+the document key. A merge reads only the partitions its new rows touch,
+combines them with those rows, and overwrites just those partitions
+(dynamic partition overwrite), so a small batch, such as one workbook load
+of one office, costs a small rewrite however large the table has grown.
+The merge is idempotent and independent of arrival order, so a job lost
+midway is repaired by running it again on the same rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from deedframe.operators import documents as Dc
 from deedframe.plans import sql_fragments as S
-from deedframe.session import list_dirs, new_output_dir, path_exists
+from deedframe.session import ensure_checkpoint_dir, list_dirs, make_dir, new_output_dir, path_exists
 from deedframe.sources.tables import read_deeds
 
+# Hash buckets per office for a new table; a table keeps the count it was
+# created with (recorded as a ``buckets=<n>`` folder beside its tables). Large
+# tables merged in small batches want more buckets, so a merge rewrites less.
+BUCKETS = 8
+KEYS = ["office_code", "bucket", "doc_key"]
+
 SEEN_SCHEMA = StructType(
     [
-        StructField("office_code", StringType()),
         StructField("doc_key", StringType()),
         StructField("record_id", LongType()),
+        StructField("office_code", StringType()),
+        StructField("bucket", IntegerType()),
     ]
 )
 
 
-def _generations(spark: SparkSession, base: str) -> list[int]:
-    gens = []
-    for name in list_dirs(spark, base):
-        if name.startswith("gen=") and path_exists(spark, f"{base}/{name}/current/_SUCCESS") and path_exists(
-            spark, f"{base}/{name}/seen/_SUCCESS"
-        ):
-            gens.append(int(name[4:]))
-    return sorted(gens)
+def _current_schema(texts: list[str]) -> StructType:
+    return StructType(
+        [
+            StructField("doc_key", StringType()),
+            StructField("record_id", LongType()),
+            StructField("extracted_at", TimestampType()),
+            *[StructField(t, StringType()) for t in texts],
+            StructField("versions", LongType()),
+            StructField("office_code", StringType()),
+            StructField("bucket", IntegerType()),
+        ]
+    )
 
 
-def read_current(spark: SparkSession, base: str) -> DataFrame | None:
-    """The newest committed current-documents table under ``base``, if any."""
-    gens = _generations(spark, base)
-    if not gens:
+def read_current(spark: SparkSession, base: str, texts: list[str] = Dc.TEXT_COLUMNS) -> DataFrame | None:
+    """The current-documents table under ``base``, if one was written."""
+    if not path_exists(spark, f"{base}/current"):
         return None
-    return spark.read.parquet(f"{base}/gen={gens[-1]:06d}/current")
+    table = spark.read.schema(_current_schema(texts)).parquet(f"{base}/current")
+    return table.select("office_code", "doc_key", "record_id", "extracted_at", *texts, "versions")
+
 
+def _write_partitions(df: DataFrame, path: str) -> None:
+    """Replace the (office, bucket) partitions present in ``df``, one file each."""
+    (
+        df.repartition("office_code", "bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("office_code", "bucket")
+        .parquet(path)
+    )
 
-def merge_into_current(updates: DataFrame, base: str, texts: list[str] = Dc.TEXT_COLUMNS) -> DataFrame:
+
+def table_buckets(spark: SparkSession, base: str, default: int = BUCKETS) -> int:
+    """The bucket count of the table at ``base``, recording ``default`` for a new one."""
+    marks = [n for n in list_dirs(spark, base) if n.startswith("buckets=")]
+    if marks:
+        return int(marks[0].split("=", 1)[1])
+    make_dir(spark, f"{base}/buckets={default}")
+    return default
+
+
+def merge_into_current(
+    updates: DataFrame, base: str, texts: list[str] = Dc.TEXT_COLUMNS, buckets: int = BUCKETS
+) -> DataFrame:
     """Merge raw deed rows into the current-documents table at ``base``.
 
     Per document (``office_code``, ``doc_key``) the newest extract wins, ties
     to the larger ``record_id``, whatever the order the rows arrive in; an
     older extract never replaces a newer one. ``versions`` counts the
     distinct record ids ever merged, so merging the same rows again leaves
-    the table unchanged. Returns the new table read back from storage.
+    the table unchanged. Returns the whole table read back from storage.
+
+    Winners are ``max(struct(...))`` aggregates, which combine map-side. The
+    touched (office, bucket) pairs, at most offices x buckets of
+    them, select the stored partitions to read; the merged partitions are
+    checkpointed before they replace the stored ones. ``buckets`` applies
+    only when the table is created; an existing table keeps its own count.
     """
     spark = updates.sparkSession
-    gens = _generations(spark, base)
-    if gens:
-        last = f"{base}/gen={gens[-1]:06d}"
-        current = spark.read.parquet(f"{last}/current")
-        seen = spark.read.parquet(f"{last}/seen")
-    else:
-        empty = Dc.current_versions(updates.limit(0), texts)
-        current = empty
-        seen = spark.createDataFrame([], SEEN_SCHEMA)
-    merged, new_seen = Dc.merge_current(current, seen, updates, texts)
-    nxt = f"{base}/gen={(gens[-1] + 1 if gens else 1):06d}"
-    new_seen.write.mode("overwrite").parquet(f"{nxt}/seen")
-    merged.write.mode("overwrite").parquet(f"{nxt}/current")
-    return spark.read.parquet(f"{nxt}/current")
+    ensure_checkpoint_dir(spark)
+    n_buckets = table_buckets(spark, base, buckets)
+    keyed = Dc.with_doc_key(updates.select("record_id", "office_code", "doc_no", "extracted_at", *texts)).withColumn(
+        "bucket", F.pmod(F.xxhash64("doc_key"), F.lit(n_buckets)).cast("int")
+    ).persist()
+    try:
+        touched = keyed.select("office_code", "bucket").distinct()
+        newest = F.max(F.struct("extracted_at", "record_id", *texts)).alias("_w")
+        fresh = keyed.groupBy(*KEYS).agg(newest)
+        fresh_seen = keyed.select(*KEYS, "record_id").distinct()
+        has_current, has_seen = path_exists(spark, f"{base}/current"), path_exists(spark, f"{base}/seen")
+        if has_current or has_seen:
+            pairs = touched.collect()
+            offices = sorted({r["office_code"] for r in pairs})
+            bucket_ids = sorted({r["bucket"] for r in pairs})
+            prune = F.col("office_code").isin(offices) & F.col("bucket").isin(bucket_ids)
+        if has_current:
+            stored = spark.read.schema(_current_schema(texts)).parquet(f"{base}/current").where(prune)
+            stored = stored.join(touched, ["office_code", "bucket"], "left_semi")
+            old = stored.select(*KEYS, F.struct("extracted_at", "record_id", *texts).alias("_w"))
+            fresh = fresh.unionByName(old).groupBy(*KEYS).agg(F.max("_w").alias("_w"))
+        if has_seen:
+            old_seen = spark.read.schema(SEEN_SCHEMA).parquet(f"{base}/seen").where(prune)
+            old_seen = old_seen.join(touched, ["office_code", "bucket"], "left_semi").select(*KEYS, "record_id")
+            fresh_seen = fresh_seen.unionByName(old_seen).distinct()
+        seen = fresh_seen.checkpoint()
+        versions = seen.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("versions"))
+        merged = (
+            fresh.join(versions, KEYS)
+            .select(
+                "doc_key",
+                F.col("_w.record_id").alias("record_id"),
+                F.col("_w.extracted_at").alias("extracted_at"),
+                *[F.col(f"_w.{t}").alias(t) for t in texts],
+                "versions",
+                "office_code",
+                "bucket",
+            )
+            .checkpoint()
+        )
+        _write_partitions(seen.select("doc_key", "record_id", "office_code", "bucket"), f"{base}/seen")
+        _write_partitions(merged, f"{base}/current")
+    finally:
+        keyed.unpersist()
+    return read_current(spark, base, texts)
 
 
 def current_registrations(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
