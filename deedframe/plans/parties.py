@@ -91,25 +91,37 @@ def top_parties_by_deeds(spark: SparkSession, folder: str, top: int = 5) -> Data
     )
 
 
+def _skeleton(word) -> F.Column:
+    """A word with doubled letters collapsed and each vowel run replaced by ``*``.
+
+    Vowel changes and doubled letters (``RAMAA``/``RAMA``,
+    ``SREENIVAS``/``SRINIVAS``, ``KUMARR``/``KUMAR``, ``BOVEESH``/``BOVIESH``)
+    give one skeleton, while the consonants and their order must agree.
+    """
+    single = F.regexp_replace(word, "(.)\\1+", "$1")
+    return F.regexp_replace(single, "[AEIOU]+", "*")
+
+
 def fuzzy_name_key(name) -> F.Column:
     """A spelling-tolerant key for a person's name.
 
-    The name is split into letter runs; runs of one letter (initials) are
-    dropped, each remaining word is reduced to its Soundex code, and the
-    codes are sorted, so ``K. RAMA RAO``, ``RAMA RAO K`` and ``RAMAA RAO``
-    share a key. Names without a word of two letters keep their exact key.
+    The name is upper-cased and split into letter runs. Initials (runs of one
+    letter) are kept as they are, longer words are reduced to their
+    skeleton (:func:`_skeleton`), and all parts are sorted, so ``K. RAMA RAO``,
+    ``RAO K RAMAA`` and ``K.RAMA RAO`` share a key while ``P.RAMA RAO`` does
+    not. A name without letters gives NULL.
     """
     words = F.regexp_extract_all(F.upper(name), F.lit("\\p{L}+"), F.lit(0))
-    long_words = F.filter(words, lambda w: F.length(w) >= 2)
-    codes = F.array_sort(F.transform(long_words, lambda w: F.soundex(w)))
-    return F.when(F.size(codes) > 0, F.array_join(codes, " "))
+    parts = F.array_sort(F.transform(words, lambda w: F.when(F.length(w) == 1, w).otherwise(_skeleton(w))))
+    return F.when(F.size(parts) > 0, F.array_join(parts, " "))
 
 
 def fuzzy_party_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Spelling variants of one name grouped under a shared fuzzy key.
 
     One row per distinct exact party key: ``party_key, name, match_key``
-    (the fuzzy key, or the exact key when the name has no word),
+    (the fuzzy key of :func:`fuzzy_name_key`, or the exact key when the name
+    has no letters),
     ``variants`` (distinct exact keys sharing the match key) and ``deeds``.
     Only keys are grouped, never pairs of names, so a common name costs one
     aggregate row per partition rather than a pairwise comparison.

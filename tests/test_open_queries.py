@@ -174,3 +174,15 @@ def test_top_parties_by_deeds_matches_brute_force(spark, data_dir):
             want.add((*g, rank, pk, names[(*g, pk)], -neg))
     got = {tuple(r) for r in parties.top_parties_by_deeds(spark, folder).collect()}
     assert got == want
+
+
+def test_fuzzy_name_key_groups_spelling_variants(spark):
+    # Made-up names: variants of one person, and near misses that must stay apart.
+    names = ["K. RAMA RAO", "RAO K RAMAA", "K.RAMA RAO", "P.RAMA RAO", "SREENIVAS", "SRINIVAS", "KUMARR", "KUMAR",
+             "BOYAAIAH", "BOBOAIAH", "12", None]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    keys = [r[0] for r in df.select(parties.fuzzy_name_key(F.col("name"))).collect()]
+    k = dict(zip(range(len(names)), keys))
+    assert k[0] == k[1] == k[2] != k[3]
+    assert k[4] == k[5] and k[6] == k[7] and k[8] != k[9]
+    assert k[10] is None and k[11] is None
