@@ -50,7 +50,7 @@ def normalize_text(df: DataFrame, col: str, keep_lines: bool = False, out: str |
     return df.withColumn(out or col, fn(q(col)))
 
 
-def _boundary_stages(df: DataFrame, col: str) -> DataFrame:
+def boundary_stages(df: DataFrame, col: str) -> DataFrame:
     """Adds ``_df_t`` (one-line text), ``_df_main`` and ``_df_bounds``."""
     staged = df.withColumn(
         "_df_t", D.unglue_markers(normalize_one_line(F.coalesce(q(col).cast("string"), F.lit(""))))
@@ -76,7 +76,7 @@ def _boundary_stages(df: DataFrame, col: str) -> DataFrame:
     )
 
 
-def _drop_helpers(df: DataFrame) -> DataFrame:
+def drop_helpers(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith("_df_")])
 
 
@@ -90,8 +90,8 @@ def extract_boundaries(
     reads. NULL gives two empty strings.
     """
     check_free(df, [out, main_out])
-    staged = _boundary_stages(df, col)
-    return _drop_helpers(
+    staged = boundary_stages(df, col)
+    return drop_helpers(
         staged.withColumn(out, F.col("_df_bounds")).withColumn(main_out, F.col("_df_main"))
     )
 
@@ -108,7 +108,7 @@ def extract_property_fields(
     """
     names = {k: (names or {}).get(k, k) for k in PROPERTY_FIELDS + (AREA_FIELDS if areas else [])}
     check_free(df, names.values())
-    staged = _boundary_stages(df, col)
+    staged = boundary_stages(df, col)
     staged = staged.withColumn("_df_lead", D.leading_locality(F.col("_df_main")))
     staged = staged.withColumn(
         "_df_fields", D.repair_colons(D.without_prefix(F.col("_df_main"), F.col("_df_lead")))
@@ -132,7 +132,7 @@ def extract_property_fields(
                 names["BUILT in SqFt"]: D.built_square_feet(q(names["BUILT"])),
             }
         )
-    return _drop_helpers(staged)
+    return drop_helpers(staged)
 
 
 def convert_extent(df: DataFrame, col: str, out: str = "EXTENT in SqFt") -> DataFrame:
@@ -224,7 +224,7 @@ def extract_parties(df: DataFrame, col: str, names: list[str] | None = None, as_
     buyers = P.distinct_names(entries, "buyer")
     if not as_arrays:
         sellers, buyers = F.array_join(sellers, "\n"), F.array_join(buyers, "\n")
-    return _drop_helpers(staged.withColumns({names[0]: sellers, names[1]: buyers}))
+    return drop_helpers(staged.withColumns({names[0]: sellers, names[1]: buyers}))
 
 
 def classify_transaction(df: DataFrame, col: str = "Document Type", out: str = "Transaction Type") -> DataFrame:
@@ -244,5 +244,5 @@ def classify_property(
     check_free(df, [out])
     if boundaries in df.columns:
         return df.withColumn(out, property_class(q(col), q(boundaries)))
-    staged = _boundary_stages(df, col)
-    return _drop_helpers(staged.withColumn(out, property_class(q(col), F.col("_df_bounds"))))
+    staged = boundary_stages(df, col)
+    return drop_helpers(staged.withColumn(out, property_class(q(col), F.col("_df_bounds"))))

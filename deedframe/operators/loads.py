@@ -16,20 +16,6 @@ from pyspark.sql import functions as F
 from deedframe.functions.text import is_blank
 from deedframe.operators.records import derive
 
-DEED_COLUMNS = [
-    "record_id",
-    "source_file",
-    "source_row",
-    "office_code",
-    "doc_no",
-    "property_description",
-    "deed_dates",
-    "nature_value",
-    "parties",
-    "document_type",
-    "extracted_at",
-]
-
 
 def detect_double_loads(batches: DataFrame) -> DataFrame:
     """Workbooks loaded more than once, with first and last load times."""
@@ -152,16 +138,3 @@ def split_valid_rows(deeds: DataFrame, description: str = "property_description"
         "record_id", "source_file", "source_row", F.lit("missing_description").alias("reason")
     )
     return valid, quarantined
-
-
-def latest_per_group(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """The row with the largest ``order`` tuple per group, via a max aggregate.
-
-    A ``max(struct)`` aggregate combines map-side, so a large group costs one
-    partial row per task instead of a sorted partition.
-    """
-    others = [c for c in df.columns if c not in keys]
-    winner = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others if c not in order]))
-    agg = df.groupBy(*keys).agg(winner.alias("_w"))
-    return agg.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in others])
-

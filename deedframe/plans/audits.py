@@ -20,7 +20,7 @@ from deedframe.functions.classify import property_class
 from deedframe.functions.text import normalize_one_line
 from deedframe.functions.vocab import PROPERTY_CLASSES
 from deedframe.operators import audits as A
-from deedframe.operators.extract import _boundary_stages, _drop_helpers
+from deedframe.operators.extract import boundary_stages, drop_helpers
 from deedframe.sources.tables import read_audits, read_deeds, unique_records
 
 FOLDS = 5
@@ -44,13 +44,13 @@ def description_features(records: DataFrame) -> DataFrame:
     without its boundary clause, plus a ``rule_<class>`` token carrying the
     rule-based class. A NULL description gives only the rule token.
     """
-    staged = _boundary_stages(records.select("record_id", "property_description"), "property_description")
+    staged = boundary_stages(records.select("record_id", "property_description"), "property_description")
     rule = property_class(F.col("property_description"), F.col("_df_bounds"))
     text = F.lower(F.coalesce(F.col("_df_main"), F.lit("")))
     words = F.regexp_extract_all(text, F.lit("[\\p{L}\\p{N}]+"), F.lit(0))
     rule_token = F.concat(F.lit("rule_"), F.lower(rule))
     out = staged.select("record_id", F.concat(words, F.array(rule_token)).alias("words"))
-    return _drop_helpers(out)
+    return drop_helpers(out)
 
 
 def _pipeline() -> Pipeline:

@@ -61,12 +61,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder that this run created itself (never a given path)."""
-    fs, jpath = _fs(spark, path)
-    fs.delete(jpath, True)
-
-
 def make_dir(spark: SparkSession, path: str) -> None:
     """Create a folder (and its parents) on the cluster's file system."""
     fs, jpath = _fs(spark, path)

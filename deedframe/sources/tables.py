@@ -105,17 +105,3 @@ def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
         )
         .csv(path)
     )
-
-
-def partition_manifest(spark: SparkSession, path: str, schema, keys: list[str]) -> DataFrame:
-    """Rows per partition of a partitioned Parquet table, read back from disk.
-
-    The schema is given so that partition values keep their types (a code
-    such as ``0012`` stays a string).
-    """
-    return (
-        spark.read.schema(schema)
-        .parquet(path)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )

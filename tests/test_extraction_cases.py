@@ -148,3 +148,15 @@ def test_enrich_keeps_rows_and_empty_input(spark):
     out = enrich(empty, typed=True)
     assert out.count() == 0
     assert dict(out.dtypes)["Market Value"] == "bigint"
+
+
+def test_normalize_text_both_modes(spark):
+    # Made-up texts with every kind of whitespace the rules name.
+    rows = [("  vill / Col: A  B \r\n\tPLOT:  5 \n\n\u001cX  ",), (None,), ("   ",)]
+    df = spark.createDataFrame(rows, "t string")
+    one = [r["o"] for r in X.normalize_text(df, "t", keep_lines=False, out="o").collect()]
+    lines = [r["l"] for r in X.normalize_text(df, "t", keep_lines=True, out="l").collect()]
+    assert one == ["VILL/COL: A B PLOT: 5 X", None, ""]
+    assert lines == ["vill / Col: A B\nPLOT: 5\n\nX", None, ""]
+    again = X.normalize_text(X.normalize_text(df, "t", out="o"), "o", out="o2").collect()
+    assert all(r["o"] == r["o2"] for r in again)

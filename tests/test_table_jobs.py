@@ -62,3 +62,11 @@ def test_partitioned_write_replaces_and_reads_back_once(spark, data_dir):
     loads.write_registrations_by_office_year(spark, folder, output=out)
     back = spark.read.parquet(out)
     assert back.count() == ids == back.select("record_id").distinct().count()
+
+
+def test_one_shot_versions_equal_the_merge(spark, data_dir):
+    from deedframe.operators.documents import current_versions
+
+    deeds = read_deeds(spark, f"{data_dir}/sf0.01")
+    merged = documents.merge_into_current(deeds, tempfile.mkdtemp(prefix="cur-"))
+    assert _table(current_versions(deeds).select(*merged.columns)) == _table(merged)
