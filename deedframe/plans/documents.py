@@ -122,7 +122,10 @@ def merge_into_current(
             old_seen = spark.read.schema(SEEN_SCHEMA).parquet(f"{base}/seen").where(prune)
             old_seen = old_seen.join(touched, ["office_code", "bucket"], "left_semi").select(*KEYS, "record_id")
             fresh_seen = fresh_seen.unionByName(old_seen).distinct()
-        seen = fresh_seen.checkpoint()
+        # Partitions read from the stored tables are materialised before the
+        # same partitions are overwritten; a first merge reads nothing stored.
+        reads_stored = has_current or has_seen
+        seen = fresh_seen.checkpoint() if reads_stored else fresh_seen
         versions = seen.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("versions"))
         merged = (
             fresh.join(versions, KEYS)
@@ -135,8 +138,9 @@ def merge_into_current(
                 "office_code",
                 "bucket",
             )
-            .checkpoint()
         )
+        if reads_stored:
+            merged = merged.checkpoint()
         _write_partitions(seen.select("doc_key", "record_id", "office_code", "bucket"), f"{base}/seen")
         _write_partitions(merged, f"{base}/current")
     finally:

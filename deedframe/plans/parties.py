@@ -62,32 +62,20 @@ def registrations_per_party(spark: SparkSession, folder: str) -> DataFrame:
 def top_parties_by_deeds(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:
     """The ``top`` most active sellers and buyers per office and year.
 
-    Ranked by distinct deeds, ties by key. Counting and ranking use keys
-    only, so both aggregates are hash aggregates that combine map-side; the
-    rank filter on ``row_number`` is planned as a group limit applied on each
-    partition before the shuffle, so a large office sends only its local
-    leaders. Names (the alphabetically first spelling) are looked up for the
-    winners alone.
+    Ranked by distinct deeds, ties by key; ``name`` is the alphabetically
+    first spelling. The party text is parsed once; both aggregates combine
+    map-side, and the rank filter on ``row_number`` is planned as a group
+    limit applied on each partition before the shuffle, so a large office
+    sends only its local leaders.
     """
     parties = tagged_parties(read_deeds(spark, folder)).withColumn("year", F.year("registration_date"))
     keys = ["office_code", "year", "side", "party_key"]
-    counts = parties.select(*keys, "record_id").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("deeds"))
+    pairs = parties.groupBy(*keys, "record_id").agg(F.min("name").alias("name"))
+    counts = pairs.groupBy(*keys).agg(F.min("name").alias("name"), F.count(F.lit(1)).alias("deeds"))
     order = Window.partitionBy("office_code", "year", "side").orderBy(F.desc("deeds"), F.asc("party_key"))
     ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    winners = ranked.select(*[F.col(k).alias(f"_w_{k}") for k in keys], "rank", "deeds")
-    # ``year`` is NULL for undated records, so the keys are matched null-safely.
-    same = [parties[k].eqNullSafe(winners[f"_w_{k}"]) for k in keys]
-    named = parties.join(winners, same).groupBy(*[f"_w_{k}" for k in keys], "rank", "deeds").agg(
-        F.min("name").alias("name")
-    )
-    return named.select(
-        F.col("_w_office_code").alias("office_code"),
-        F.col("_w_year").cast("int").alias("year"),
-        F.col("_w_side").alias("side"),
-        F.col("rank").cast("int"),
-        F.col("_w_party_key").alias("party_key"),
-        "name",
-        "deeds",
+    return ranked.select(
+        "office_code", F.col("year").cast("int"), "side", F.col("rank").cast("int"), "party_key", "name", "deeds"
     )
 
 
