@@ -22,7 +22,7 @@ from deedframe.operators.pipeline import DEED_ROW_COLUMNS, enrich
 from deedframe.operators.records import barrier
 from deedframe.plans import sql_fragments as S
 from deedframe.session import new_output_dir
-from deedframe.sources.tables import read_deeds, unique_records, write_table
+from deedframe.sources.tables import first_records, read_deeds, unique_records, write_table
 
 # Snake-case names for the eleven description outputs and the two areas.
 FIELD_NAMES = {
@@ -173,11 +173,11 @@ def missing_boundaries(spark: SparkSession, folder: str) -> DataFrame:
 def audit_party_roles(spark: SparkSession, folder: str) -> DataFrame:
     """Among the first fifty records by id, those using a less common tag.
 
-    The first fifty distinct records are picked from the raw rows by a top-k
-    before any parsing, so only those fifty party texts are parsed.
+    The first fifty distinct records are picked before any parsing
+    (:func:`deedframe.sources.tables.first_records`), so only those fifty
+    party texts are parsed and no other raw text is shuffled.
     """
-    deeds = unique_records(_records(spark, folder, "parties"))
-    first = deeds.orderBy("record_id").limit(50)
+    first = first_records(_records(spark, folder, "parties"), 50)
     parsed = X.extract_parties(first, "parties", names=["sellers", "buyers"])
     return R.audit_party_roles(parsed, seller="sellers", buyer="buyers")
 
@@ -206,11 +206,11 @@ def enriched_records(spark: SparkSession, folder: str) -> DataFrame:
 def sample_extractions(spark: SparkSession, folder: str) -> DataFrame:
     """The four sample views in one long table: ``view, record_id, column, value``.
 
-    Each view picks its first records by id with a top-k over the raw rows
-    and enriches only those, so the samples cost a scan and no full parse.
+    The first twenty records by id are picked before any parsing
+    (:func:`deedframe.sources.tables.first_records`) and only those are
+    enriched, so the samples cost a scan and no full parse or shuffle of text.
     """
-    records = unique_records(read_deeds(spark, folder))
-    first = barrier(records.orderBy("record_id").limit(20))
+    first = barrier(first_records(read_deeds(spark, folder), 20))
     enriched = enrich(first, columns=DEED_ROW_COLUMNS)
     return R.all_samples(enriched)
 

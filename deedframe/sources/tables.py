@@ -105,3 +105,15 @@ def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
         )
         .csv(path)
     )
+
+
+def first_records(deeds: DataFrame, n: int, key: str = "record_id") -> DataFrame:
+    """The distinct rows of the ``n`` smallest ``key`` values.
+
+    Only the ids are deduplicated and ranked (a shuffle of one short column,
+    combined map-side); the raw rows are then picked with a semi-join
+    against those ``n`` ids, broadcast because ``n`` bounds their size, so
+    no raw text is shuffled except the few rows returned.
+    """
+    ids = deeds.select(key).distinct().orderBy(key).limit(n)
+    return deeds.join(F.broadcast(ids), key, "left_semi").distinct()

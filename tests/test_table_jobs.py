@@ -70,3 +70,12 @@ def test_one_shot_versions_equal_the_merge(spark, data_dir):
     deeds = read_deeds(spark, f"{data_dir}/sf0.01")
     merged = documents.merge_into_current(deeds, tempfile.mkdtemp(prefix="cur-"))
     assert _table(current_versions(deeds).select(*merged.columns)) == _table(merged)
+
+
+def test_first_records_are_the_smallest_distinct_ids(spark, data_dir):
+    from deedframe.sources.tables import first_records
+
+    deeds = read_deeds(spark, f"{data_dir}/odd")
+    ids = sorted(r[0] for r in deeds.select("record_id").distinct().collect())[:20]
+    rows = first_records(deeds, 20).collect()
+    assert sorted(r["record_id"] for r in rows) == ids
