@@ -162,12 +162,21 @@ def property_summary(spark: SparkSession, folder: str) -> DataFrame:
 def missing_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     """The first ten records by id without a boundary clause, with the count.
 
-    Only the description is parsed, and the clause is materialised behind a
-    barrier before it is filtered, so the parse runs once per row.
+    Columns: ``record_id, property_description, missing_total``; no rows
+    when every record has a clause. Only ids move through shuffles: the
+    parse yields a missing flag per row, the distinct missing ids give the
+    count and the first ten, and the raw descriptions of those ten are then
+    picked with a semi-join (broadcast, bounded by ten). The flag is
+    materialised behind a barrier, so the parse runs once per row.
     """
     deeds = _records(spark, folder, "property_description")
-    clauses = X.extract_boundaries(deeds, "property_description", out="boundaries", main_out="_main").drop("_main")
-    return R.missing_boundaries(unique_records(clauses), boundaries="boundaries")
+    clauses = X.extract_boundaries(deeds, "property_description", out="boundaries", main_out="_main")
+    flags = barrier(clauses.select("record_id", (F.col("boundaries") == "").alias("_missing")))
+    missing = flags.where("_missing").select("record_id").distinct()
+    total = missing.agg(F.count(F.lit(1)))
+    first = missing.orderBy("record_id").limit(10)
+    listing = deeds.join(F.broadcast(first), "record_id", "left_semi").distinct()
+    return listing.orderBy("record_id").withColumn("missing_total", total.scalar())
 
 
 def audit_party_roles(spark: SparkSession, folder: str) -> DataFrame:

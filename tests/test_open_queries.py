@@ -186,3 +186,17 @@ def test_fuzzy_name_key_groups_spelling_variants(spark):
     assert k[0] == k[1] == k[2] != k[3]
     assert k[4] == k[5] and k[6] == k[7] and k[8] != k[9]
     assert k[10] is None and k[11] is None
+
+
+def test_missing_boundaries_matches_brute_force(spark, data_dir):
+    from deedframe.operators import extract as X
+    from deedframe.plans import extraction
+
+    folder = f"{data_dir}/odd"
+    deeds = parties.read_deeds(spark, folder).select("record_id", "property_description")
+    rows = X.extract_boundaries(deeds, "property_description", out="b", main_out="m").select(
+        "record_id", "property_description", "b"
+    ).distinct().collect()
+    missing = sorted((r["record_id"], r["property_description"]) for r in rows if r["b"] == "")
+    got = [tuple(r) for r in extraction.missing_boundaries(spark, folder).collect()]
+    assert got == [(rid, d, len(missing)) for rid, d in missing[:10]]
