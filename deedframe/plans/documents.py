@@ -21,10 +21,11 @@ from deedframe.plans import sql_fragments as S
 from deedframe.session import ensure_checkpoint_dir, list_dirs, make_dir, new_output_dir, path_exists
 from deedframe.sources.tables import read_deeds
 
-# Hash buckets per office for a new table; a table keeps the count it was
-# created with (recorded as a ``buckets=<n>`` folder beside its tables). Large
-# tables merged in small batches want more buckets, so a merge rewrites less.
-BUCKETS = 8
+# A new table gets about this many rows per office bucket (from its first
+# merge), at most MAX_BUCKETS buckets; it keeps that count for good, recorded
+# as a ``buckets=<n>`` folder beside its tables.
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 256
 KEYS = ["office_code", "bucket", "doc_key"]
 
 SEEN_SCHEMA = StructType(
@@ -70,17 +71,26 @@ def _write_partitions(df: DataFrame, path: str) -> None:
     )
 
 
-def table_buckets(spark: SparkSession, base: str, default: int = BUCKETS) -> int:
-    """The bucket count of the table at ``base``, recording ``default`` for a new one."""
+def table_buckets(spark: SparkSession, base: str, rows: DataFrame, buckets: int | None = None) -> int:
+    """The bucket count of the table at ``base``; for a new table, record one.
+
+    A new table takes ``buckets`` if given, else one bucket per
+    :data:`ROWS_PER_BUCKET` rows of the busiest office in ``rows`` (at least
+    one, at most :data:`MAX_BUCKETS`). Streams that start small but grow
+    should pass ``buckets``.
+    """
     marks = [n for n in list_dirs(spark, base) if n.startswith("buckets=")]
     if marks:
         return int(marks[0].split("=", 1)[1])
-    make_dir(spark, f"{base}/buckets={default}")
-    return default
+    if buckets is None:
+        busiest = rows.groupBy("office_code").count().agg(F.max("count")).first()[0] or 0
+        buckets = max(1, min(MAX_BUCKETS, -(-busiest // ROWS_PER_BUCKET)))
+    make_dir(spark, f"{base}/buckets={buckets}")
+    return buckets
 
 
 def merge_into_current(
-    updates: DataFrame, base: str, texts: list[str] = Dc.TEXT_COLUMNS, buckets: int = BUCKETS
+    updates: DataFrame, base: str, texts: list[str] = Dc.TEXT_COLUMNS, buckets: int | None = None
 ) -> DataFrame:
     """Merge raw deed rows into the current-documents table at ``base``.
 
@@ -94,14 +104,14 @@ def merge_into_current(
     touched (office, bucket) pairs, at most offices x buckets of
     them, select the stored partitions to read; the merged partitions are
     checkpointed before they replace the stored ones. ``buckets`` applies
-    only when the table is created; an existing table keeps its own count.
+    only when the table is created (see :func:`table_buckets`); an existing
+    table keeps its own count.
     """
     spark = updates.sparkSession
     ensure_checkpoint_dir(spark)
-    n_buckets = table_buckets(spark, base, buckets)
-    keyed = Dc.with_doc_key(updates.select("record_id", "office_code", "doc_no", "extracted_at", *texts)).withColumn(
-        "bucket", F.pmod(F.xxhash64("doc_key"), F.lit(n_buckets)).cast("int")
-    ).persist()
+    rows = Dc.with_doc_key(updates.select("record_id", "office_code", "doc_no", "extracted_at", *texts)).persist()
+    n_buckets = table_buckets(spark, base, rows, buckets)
+    keyed = rows.withColumn("bucket", F.pmod(F.xxhash64("doc_key"), F.lit(n_buckets)).cast("int"))
     try:
         touched = keyed.select("office_code", "bucket").distinct()
         newest = F.max(F.struct("extracted_at", "record_id", *texts)).alias("_w")
@@ -144,7 +154,7 @@ def merge_into_current(
         _write_partitions(seen.select("doc_key", "record_id", "office_code", "bucket"), f"{base}/seen")
         _write_partitions(merged, f"{base}/current")
     finally:
-        keyed.unpersist()
+        rows.unpersist()
     return read_current(spark, base, texts)
 
 

@@ -137,18 +137,21 @@ def current_documents_stream(
     table: str,
     checkpoint: str,
     available_now: bool = True,
+    buckets: int | None = None,
 ):
     """Merge arriving workbook loads into the current-documents table.
 
     Each batch is merged with :func:`deedframe.plans.documents.merge_into_current`:
     the newest extract wins whatever the arrival order, and merging the
     same rows again changes nothing, so a replayed batch or a repeated load
-    leaves the table as it was.
+    leaves the table as it was. ``buckets`` sets the table's hash buckets
+    per office when the first batch creates it; give it for a table that
+    will grow well beyond its first batch.
     """
     rows = read_landing(spark, landing, schema).select(*DEED_COLUMNS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into_current(batch, table, texts=["property_description"])
+        merge_into_current(batch, table, texts=["property_description"], buckets=buckets)
 
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
