@@ -93,18 +93,22 @@ def cross_validate(deeds: DataFrame, audits: DataFrame) -> DataFrame:
     """
     _, train = labelled_features(deeds, audits)
     train = train.withColumn("fold", fold_of(F.col("record_id"))).cache()
-    parts = []
-    for k in range(FOLDS):
+
+    def fold_hits(k: int) -> DataFrame:
         model = _pipeline().fit(train.where(F.col("fold") != k))
         held = train.where(F.col("fold") == k)
         pred = _predict(model, held.drop("label_text")).join(held.select("record_id", "label_text"), "record_id")
-        parts.append(pred.select(F.lit(str(k)).alias("fold"), (F.col("predicted_class") == F.col("label_text")).alias("hit")))
+        return pred.select(F.lit(str(k)).alias("fold"), (F.col("predicted_class") == F.col("label_text")).alias("hit"))
+
+    parts = [fold_hits(k) for k in range(FOLDS)]
     hits = parts[0]
     for p in parts[1:]:
         hits = hits.unionByName(p)
     per_fold = hits.groupBy("fold").agg(F.count(F.lit(1)).alias("records"), F.avg(F.col("hit").cast("double")).alias("agreement"))
     overall = hits.agg(F.lit("all").alias("fold"), F.count(F.lit(1)).alias("records"), F.avg(F.col("hit").cast("double")).alias("agreement"))
-    result = per_fold.unionByName(overall)
+    # The six-row result is materialised before the cached training rows go.
+    result = per_fold.unionByName(overall).cache()
+    result.count()
     train.unpersist()
     return result
 
