@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -65,3 +67,31 @@ def make_dir(spark: SparkSession, path: str) -> None:
     """Create a folder (and its parents) on the cluster's file system."""
     fs, jpath = _fs(spark, path)
     fs.mkdirs(jpath)
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make a Python package importable in the workers of this session.
+
+    Jobs that run Python inside tasks (``mapInPandas``) pickle functions by
+    reference, so each worker must import their package. The package folder
+    is zipped on the driver and handed to ``addPyFile``, which distributes it
+    to every executor; it is done once per session and package.
+    """
+    root = os.path.dirname(os.path.abspath(package.__file__))
+    key = (spark.sparkContext.applicationId, root)
+    if key in _SHIPPED:
+        return
+    name = os.path.basename(root)
+    target = os.path.join(tempfile.mkdtemp(prefix="deedframe-pyfiles-"), f"{name}.zip")
+    with zipfile.ZipFile(target, "w", compression=zipfile.ZIP_DEFLATED) as zf:
+        for folder, dirs, files in os.walk(root):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for file in files:
+                if file.endswith(".py") or file.endswith(".sql"):
+                    path = os.path.join(folder, file)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(key)

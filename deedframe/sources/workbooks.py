@@ -249,8 +249,11 @@ def _workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     spread over the cluster; only a folder that scans as fewer tasks than
     there are slots is redistributed (round-robin, before any parsing).
     """
+    import deedframe
+    from deedframe.session import ship_package
     from deedframe.sources.tables import spread
 
+    ship_package(spark, deedframe)
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.xlsx")
@@ -360,7 +363,11 @@ def export_workbooks(df: DataFrame, folder: str, by: str, key: str, columns: lis
     by shard and sorted by ``(shard, key)`` within each task, so every shard
     is one contiguous run that a task streams into its file.
     """
+    import deedframe
+    from deedframe.session import ship_package
+
     spark = df.sparkSession
+    ship_package(spark, deedframe)
     sizes = df.groupBy(_col(by).cast("string").alias("shard")).agg(F.count(F.lit(1)).alias("rows"))
     too_big = sizes.where(F.col("rows") > SHEET_DATA_ROW_LIMIT).select("shard").limit(1).collect()
     if too_big:
