@@ -154,7 +154,14 @@ def lower_median_by_group(df: DataFrame, keys: list[str], value: str, accuracy:
        the median is the (k - below)-th of them.
     3. A group whose bracket missed the median (possible only for tiny
        groups) is ranked whole; such groups are small by construction.
+
+    The values are read up to four times, so the narrow input (keys and
+    value only) is checkpointed once rather than derived again each time.
     """
+    from deedframe.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.select(*keys, value).checkpoint()
     eps = 1.0 / accuracy
     q = F.percentile_approx(value, [max(0.0, 0.5 - 2 * eps), min(1.0, 0.5 + 2 * eps)], accuracy)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("records"), q.alias("_b")).select(
