@@ -34,8 +34,13 @@ def spread(df: DataFrame) -> DataFrame:
     as at least as many partitions as there are task slots, as every large
     table does, are returned unchanged and cost no shuffle.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if parts >= slots:
         return df
     return df.repartition(slots)
 
