@@ -319,3 +319,60 @@ FROM named
 WHERE doc_name <> '' AND {S.transaction_type('doc_name')} = 'Others'
 GROUP BY doc_name
 """
+
+# Seller and buyer lists per record: the party text is cleaned, read once when
+# written twice, split into entries, tagged, cleaned and deduplicated by key.
+# The 14 party role tags (the 7 seller tags first, in tie-break order) and the
+# seller tags, as SQL lists.
+_PARTY_TAGS_SQL = "['EX','MR','DR','RR','PL','LR','FP','CL','ME','DE','RE','AY','LE','SP']"
+_SELLER_TAGS_SQL = "['EX','MR','DR','RR','PL','LR','FP']"
+PARTY_LISTS_SQL = f"""
+WITH {S.RECORDS},
+cleaned AS (
+  SELECT record_id,
+         regexp_replace(regexp_replace(coalesce(parties, ''), '{S.WS_NO_LF}+', ' ', 'g'), '(?m)^ | $', '', 'g') AS c
+  FROM records),
+once AS (
+  SELECT record_id,
+         CASE WHEN length(c) > 20 AND substr(c, 1, length(c) // 2) = substr(c, length(c) // 2 + 1)
+              THEN substr(c, 1, length(c) // 2) ELSE c END AS t
+  FROM cleaned),
+pieces AS (
+  SELECT record_id, t, string_split(regexp_replace(t, '[ \\n]+([0-9]+\\.)', chr(1) || '\\1', 'g'), chr(1)) AS p FROM once),
+raw AS (
+  SELECT record_id,
+         CASE WHEN len(p) <= 1 THEN regexp_extract_all(t, '[0-9]+\\.[^.]*') ELSE p END AS e
+  FROM pieces),
+entries AS (
+  SELECT record_id, pos, regexp_replace(x, '^[ \\n]+|[ \\n]+$', '', 'g') AS x
+  FROM (SELECT record_id, unnest(e) AS x, generate_subscripts(e, 1) AS pos FROM raw)),
+content AS (
+  SELECT record_id, pos,
+         CASE WHEN regexp_matches(x, '^[0-9]+\\.') THEN regexp_extract(x, '^[0-9]+\\.[ \\n]*([^\\n]*)', 1) ELSE x END AS c
+  FROM entries WHERE x <> ''),
+tagged AS (
+  SELECT record_id, pos, c,
+         {_PARTY_TAGS_SQL}[list_min(list_transform(regexp_extract_all(c, '(?i)\\((EX|MR|DR|RR|PL|LR|FP|CL|ME|DE|RE|AY|LE|SP)\\)', 1),
+                                        lambda g: list_position({_PARTY_TAGS_SQL}, upper(g))))] AS tag
+  FROM content),
+named AS (
+  SELECT record_id, pos, tag,
+         regexp_replace(regexp_replace(regexp_replace(
+           regexp_replace(c, '(?i)\\(' || tag || '\\)', '', 'g'),
+           '^[ \\n]+|[ \\n]+$', '', 'g'), '[ \\n]+[0-9]+\\.[ \\n]*$', ''), '^[ \\n]+|[ \\n]+$', '', 'g') AS name
+  FROM tagged WHERE tag IS NOT NULL),
+keyed AS (
+  SELECT record_id, pos, CASE WHEN list_contains({_SELLER_TAGS_SQL}, tag) THEN 'seller' ELSE 'buyer' END AS side, name,
+         regexp_replace(upper(name), '[^\\p{{L}}\\p{{N}}_]', '', 'g') AS k
+  FROM named WHERE name <> ''),
+firsts AS (
+  SELECT record_id, side, pos, name,
+         row_number() OVER (PARTITION BY record_id, side, k ORDER BY pos) AS rn
+  FROM keyed WHERE k <> '')
+SELECT r.record_id,
+       coalesce((SELECT string_agg(f.name, chr(10) ORDER BY f.pos) FROM firsts f
+                 WHERE f.record_id = r.record_id AND f.side = 'seller' AND f.rn = 1), '') AS sellers,
+       coalesce((SELECT string_agg(f.name, chr(10) ORDER BY f.pos) FROM firsts f
+                 WHERE f.record_id = r.record_id AND f.side = 'buyer' AND f.rn = 1), '') AS buyers
+FROM (SELECT DISTINCT record_id FROM records) r
+"""
