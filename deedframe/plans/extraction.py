@@ -326,7 +326,7 @@ GROUP BY doc_name
 # seller tags, as SQL lists.
 _PARTY_TAGS_SQL = "['EX','MR','DR','RR','PL','LR','FP','CL','ME','DE','RE','AY','LE','SP']"
 _SELLER_TAGS_SQL = "['EX','MR','DR','RR','PL','LR','FP']"
-PARTY_LISTS_SQL = f"""
+_PARTY_ENTRIES_CTES = f"""
 WITH {S.RECORDS},
 cleaned AS (
   SELECT record_id,
@@ -362,9 +362,13 @@ named AS (
            '^[ \\n]+|[ \\n]+$', '', 'g'), '[ \\n]+[0-9]+\\.[ \\n]*$', ''), '^[ \\n]+|[ \\n]+$', '', 'g') AS name
   FROM tagged WHERE tag IS NOT NULL),
 keyed AS (
-  SELECT record_id, pos, CASE WHEN list_contains({_SELLER_TAGS_SQL}, tag) THEN 'seller' ELSE 'buyer' END AS side, name,
+  SELECT record_id, pos, tag, CASE WHEN list_contains({_SELLER_TAGS_SQL}, tag) THEN 'seller' ELSE 'buyer' END AS side, name,
          regexp_replace(upper(name), '[^\\p{{L}}\\p{{N}}_]', '', 'g') AS k
-  FROM named WHERE name <> ''),
+  FROM named WHERE name <> '')
+"""
+
+PARTY_LISTS_SQL = f"""
+{_PARTY_ENTRIES_CTES},
 firsts AS (
   SELECT record_id, side, pos, name,
          row_number() OVER (PARTITION BY record_id, side, k ORDER BY pos) AS rn
@@ -376,3 +380,9 @@ SELECT r.record_id,
                  WHERE f.record_id = r.record_id AND f.side = 'buyer' AND f.rn = 1), '') AS buyers
 FROM (SELECT DISTINCT record_id FROM records) r
 """
+
+# One row per named, tagged party entry, with its place in the raw list.
+EXPLODED_PARTIES_SQL = f"""
+{_PARTY_ENTRIES_CTES}
+SELECT record_id, pos AS position, tag, side, name FROM keyed
+"""

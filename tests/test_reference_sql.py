@@ -15,6 +15,7 @@ CASES = {
     "extract_values": (extraction.extract_values, extraction.DEED_VALUES_SQL),
     "classify_transaction": (extraction.classify_transaction, extraction.TRANSACTION_TYPES_SQL),
     "extract_parties": (extraction.extract_parties, extraction.PARTY_LISTS_SQL),
+    "explode_parties": (extraction.explode_parties, extraction.EXPLODED_PARTIES_SQL),
     "transaction_summary": (extraction.transaction_summary, extraction.TRANSACTION_COUNTS_SQL),
     "deed_type_catalog": (extraction.deed_type_catalog, extraction.DEED_TYPE_COUNTS_SQL),
     "unknown_deed_names": (extraction.unknown_deed_names, extraction.UNKNOWN_DEED_NAME_COUNTS_SQL),
