@@ -326,7 +326,7 @@ GROUP BY doc_name
 # seller tags, as SQL lists.
 _PARTY_TAGS_SQL = "['EX','MR','DR','RR','PL','LR','FP','CL','ME','DE','RE','AY','LE','SP']"
 _SELLER_TAGS_SQL = "['EX','MR','DR','RR','PL','LR','FP']"
-_PARTY_ENTRIES_CTES = f"""
+PARTY_ENTRIES_CTES = f"""
 WITH {S.RECORDS},
 cleaned AS (
   SELECT record_id,
@@ -368,7 +368,7 @@ keyed AS (
 """
 
 PARTY_LISTS_SQL = f"""
-{_PARTY_ENTRIES_CTES},
+{PARTY_ENTRIES_CTES},
 firsts AS (
   SELECT record_id, side, pos, name,
          row_number() OVER (PARTITION BY record_id, side, k ORDER BY pos) AS rn
@@ -383,6 +383,6 @@ FROM (SELECT DISTINCT record_id FROM records) r
 
 # One row per named, tagged party entry, with its place in the raw list.
 EXPLODED_PARTIES_SQL = f"""
-{_PARTY_ENTRIES_CTES}
+{PARTY_ENTRIES_CTES}
 SELECT record_id, pos AS position, tag, side, name FROM keyed
 """

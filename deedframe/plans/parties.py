@@ -16,6 +16,8 @@ from deedframe.functions.parties import party_entries
 from deedframe.functions.text import normalize_one_line
 from deedframe.operators import extract as X
 from deedframe.operators import network as N
+from deedframe.plans import sql_fragments as S
+from deedframe.plans.extraction import PARTY_ENTRIES_CTES
 from deedframe.sources.tables import read_deeds, unique_records
 
 
@@ -206,3 +208,28 @@ def property_resale_chains(spark: SparkSession, folder: str) -> DataFrame:
         "sellers",
         "buyers",
     )
+
+
+# Reference SQL (DuckDB, tables as views) restating each job's result, built on
+# the party entries of the extraction's reference SQL.
+PARTY_DEED_COUNTS_SQL = f"""
+{PARTY_ENTRIES_CTES}
+SELECT side, k AS party_key, min(name) AS name, count(DISTINCT record_id) AS deeds
+FROM keyed WHERE k <> '' GROUP BY side, k
+"""
+
+TOP_PARTIES_SQL = f"""
+{PARTY_ENTRIES_CTES},
+dated AS (
+  SELECT record_id, office_code, {S.day_first(S.date_text('deed_dates', 'R'))} AS reg FROM records),
+parts AS (
+  SELECT d.office_code, CAST(year(d.reg) AS INTEGER) AS year, k.side, k.k AS party_key, k.name, k.record_id
+  FROM keyed k JOIN dated d USING (record_id) WHERE k.k <> ''),
+counts AS (
+  SELECT office_code, year, side, party_key, min(name) AS name, count(DISTINCT record_id) AS deeds
+  FROM parts GROUP BY ALL),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY office_code, year, side ORDER BY deeds DESC, party_key) AS INTEGER) AS rank
+  FROM counts)
+SELECT office_code, year, side, rank, party_key, name, deeds FROM ranked WHERE rank <= 5
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from deedframe.plans import audits, documents, extraction, loads, reports
+from deedframe.plans import audits, documents, extraction, loads, parties, reports
 from tests.compare import assert_same
 
 CASES = {
@@ -16,6 +16,8 @@ CASES = {
     "classify_transaction": (extraction.classify_transaction, extraction.TRANSACTION_TYPES_SQL),
     "extract_parties": (extraction.extract_parties, extraction.PARTY_LISTS_SQL),
     "explode_parties": (extraction.explode_parties, extraction.EXPLODED_PARTIES_SQL),
+    "registrations_per_party": (parties.registrations_per_party, parties.PARTY_DEED_COUNTS_SQL),
+    "top_parties_by_deeds": (parties.top_parties_by_deeds, parties.TOP_PARTIES_SQL),
     "transaction_summary": (extraction.transaction_summary, extraction.TRANSACTION_COUNTS_SQL),
     "deed_type_catalog": (extraction.deed_type_catalog, extraction.DEED_TYPE_COUNTS_SQL),
     "unknown_deed_names": (extraction.unknown_deed_names, extraction.UNKNOWN_DEED_NAME_COUNTS_SQL),
