@@ -386,3 +386,16 @@ EXPLODED_PARTIES_SQL = f"""
 {PARTY_ENTRIES_CTES}
 SELECT record_id, pos AS position, tag, side, name FROM keyed
 """
+
+# Among the first fifty records by id, those whose raw party text holds one of
+# the less common role tags (case-sensitive), with the text cut to 100
+# characters and the seller and buyer lists.
+AUDITED_PARTY_ROLES_SQL = f"""
+WITH lists AS ({PARTY_LISTS_SQL}),
+first AS (SELECT DISTINCT record_id, coalesce(parties, 'None') AS t FROM deed_rows ORDER BY record_id LIMIT 50)
+SELECT f.record_id,
+       CASE WHEN length(f.t) > 100 THEN substr(f.t, 1, 100) || '...' ELSE f.t END AS parties_text,
+       l.sellers, l.buyers
+FROM first f JOIN lists l USING (record_id)
+WHERE regexp_matches(f.t, '\\((MR|DR|RR|PL|LR|FP|ME|DE|RE|AY|LE|SP)\\)')
+"""

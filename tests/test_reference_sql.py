@@ -16,6 +16,7 @@ CASES = {
     "classify_transaction": (extraction.classify_transaction, extraction.TRANSACTION_TYPES_SQL),
     "extract_parties": (extraction.extract_parties, extraction.PARTY_LISTS_SQL),
     "explode_parties": (extraction.explode_parties, extraction.EXPLODED_PARTIES_SQL),
+    "audit_party_roles": (extraction.audit_party_roles, extraction.AUDITED_PARTY_ROLES_SQL),
     "registrations_per_party": (parties.registrations_per_party, parties.PARTY_DEED_COUNTS_SQL),
     "top_parties_by_deeds": (parties.top_parties_by_deeds, parties.TOP_PARTIES_SQL),
     "transaction_summary": (extraction.transaction_summary, extraction.TRANSACTION_COUNTS_SQL),
