@@ -233,3 +233,43 @@ ranked AS (
   FROM counts)
 SELECT office_code, year, side, rank, party_key, name, deeds FROM ranked WHERE rank <= 5
 """
+
+RESALE_CHAINS_SQL = f"""
+{PARTY_ENTRIES_CTES},
+firsts AS (
+  SELECT record_id, side, pos, name, k,
+         row_number() OVER (PARTITION BY record_id, side, k ORDER BY pos) AS rn
+  FROM keyed WHERE k <> ''),
+sides AS (
+  SELECT record_id,
+         list(k ORDER BY pos) FILTER (WHERE side = 'seller' AND rn = 1) AS sk,
+         list(k ORDER BY pos) FILTER (WHERE side = 'buyer' AND rn = 1) AS bk,
+         string_agg(name, chr(10) ORDER BY pos) FILTER (WHERE side = 'seller' AND rn = 1) AS sellers,
+         string_agg(name, chr(10) ORDER BY pos) FILTER (WHERE side = 'buyer' AND rn = 1) AS buyers
+  FROM firsts GROUP BY record_id),
+props AS (
+  SELECT r.record_id, r.office_code,
+         CASE WHEN regexp_matches(lower({S.normalize_one_line('r.property_description')}), '[0-9]')
+              THEN lower({S.normalize_one_line('r.property_description')}) END AS property_key,
+         {S.day_first(S.date_text('r.deed_dates', 'R'))} AS registration_date,
+         coalesce(s.sk, []) AS sk, coalesce(s.bk, []) AS bk,
+         coalesce(s.sellers, '') AS sellers, coalesce(s.buyers, '') AS buyers
+  FROM records r LEFT JOIN sides s USING (record_id)),
+dated AS (
+  SELECT * FROM props WHERE property_key IS NOT NULL AND length(property_key) > 0 AND registration_date IS NOT NULL),
+linked AS (
+  SELECT *, coalesce(list_has_any(lag(bk) OVER w, sk), false) AS back
+  FROM dated WINDOW w AS (PARTITION BY office_code, property_key ORDER BY registration_date, record_id)),
+ahead AS (
+  SELECT *, coalesce(lead(back) OVER w, false) AS fwd
+  FROM linked WINDOW w AS (PARTITION BY office_code, property_key ORDER BY registration_date, record_id)),
+chained AS (
+  SELECT *, CAST(sum(CASE WHEN back THEN 0 ELSE 1 END) OVER (
+           PARTITION BY office_code, property_key ORDER BY registration_date, record_id) AS INTEGER) AS chain
+  FROM ahead WHERE back OR fwd)
+SELECT office_code, property_key, chain,
+       CAST(row_number() OVER (PARTITION BY office_code, property_key, chain ORDER BY registration_date, record_id)
+            AS INTEGER) AS step,
+       record_id, registration_date, sellers, buyers
+FROM chained
+"""

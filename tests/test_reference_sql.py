@@ -19,6 +19,7 @@ CASES = {
     "audit_party_roles": (extraction.audit_party_roles, extraction.AUDITED_PARTY_ROLES_SQL),
     "registrations_per_party": (parties.registrations_per_party, parties.PARTY_DEED_COUNTS_SQL),
     "top_parties_by_deeds": (parties.top_parties_by_deeds, parties.TOP_PARTIES_SQL),
+    "property_resale_chains": (parties.property_resale_chains, parties.RESALE_CHAINS_SQL),
     "transaction_summary": (extraction.transaction_summary, extraction.TRANSACTION_COUNTS_SQL),
     "deed_type_catalog": (extraction.deed_type_catalog, extraction.DEED_TYPE_COUNTS_SQL),
     "unknown_deed_names": (extraction.unknown_deed_names, extraction.UNKNOWN_DEED_NAME_COUNTS_SQL),
@@ -56,3 +57,9 @@ def test_job_matches_reference_sql(spark, data_dir, name, folder_name):
     job, sql = CASES[name]
     folder = f"{data_dir}/{folder_name}"
     assert_same(job(spark, folder), folder, sql)
+
+
+def test_resale_chains_match_where_chains_exist(spark, data_dir):
+    """The smaller tables hold no resale chains, so the larger one is compared too."""
+    folder = f"{data_dir}/sf0.1"
+    assert_same(parties.property_resale_chains(spark, folder), folder, parties.RESALE_CHAINS_SQL)
