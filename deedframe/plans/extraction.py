@@ -399,3 +399,88 @@ SELECT f.record_id,
 FROM first f JOIN lists l USING (record_id)
 WHERE regexp_matches(f.t, '\\((MR|DR|RR|PL|LR|FP|ME|DE|RE|AY|LE|SP)\\)')
 """
+
+# Boundary clause and main text of each description; Java lookbehinds are
+# written as an alternative that keeps the preceding character in the group.
+_WORD = r"[\p{L}\p{N}_]"
+_NOT_WORD = r"[^\p{L}\p{N}_]"
+_SIDE_TAG = r"\[[NSEWnsew]\]"
+_FIELD_LABELS = ["VILL/COL", "W-B", "SURVEY", "PLOT", "HOUSE", "APARTMENT", "BLOCK", "FLAT", "EXTENT", "BUILT"]
+_LABEL_HITS = ", ".join(f"CASE WHEN instr(upper(after), '{l}:') > 1 THEN instr(upper(after), '{l}:') END" for l in _FIELD_LABELS)
+_BOUNDARY_CTES = f"""{S.RECORDS},
+base AS (
+  SELECT record_id,
+         regexp_replace(regexp_replace({S.normalize_one_line("coalesce(CAST(property_description AS VARCHAR), '')")},
+           '(?i)([^ ])Boundires:', '\\1 Boundires:', 'g'), '(?i)([^ ]){{BOUND}}{_WORD}*:', '\\1 bound:', 'g') AS t
+  FROM records),
+marks AS (
+  SELECT record_id, t,
+         regexp_matches(t, '(?i)(?:^|{_NOT_WORD})bound{_WORD}* *:') AS primary_,
+         regexp_matches(t, '(?is)bound{_WORD}* *:.*?{_SIDE_TAG}') AS secondary_
+  FROM base),
+parts AS (
+  SELECT record_id, t, primary_, secondary_,
+         trim(regexp_extract(t, '(?is)^(.*?(?:^|{_NOT_WORD}))bound{_WORD}* *: *', 1)) AS before_marker,
+         regexp_extract(t, '(?is)^.*?(?:^|{_NOT_WORD})bound{_WORD}* *: *(.*)$', 1) AS after,
+         trim(regexp_extract(t, '(?is)^(.*?)bound{_WORD}* *:(.*?){_SIDE_TAG}', 1)) AS before_tagged,
+         trim(regexp_extract(t, '(?is)^(.*?)bound{_WORD}* *:(.*?){_SIDE_TAG}', 2)) AS clause_tagged,
+         regexp_extract(t, '(?is)(bound{_WORD}* *:.*?(?:{_SIDE_TAG})+)|(?:^|{_NOT_WORD})((?:north|south|east|west|n|s|e|w)[ :]*.*?(?:{_SIDE_TAG})+)', 1)
+         || regexp_extract(t, '(?is)(bound{_WORD}* *:.*?(?:{_SIDE_TAG})+)|(?:^|{_NOT_WORD})((?:north|south|east|west|n|s|e|w)[ :]*.*?(?:{_SIDE_TAG})+)', 2) AS found
+  FROM marks),
+cut AS (
+  SELECT *, least({_LABEL_HITS}) AS nearest FROM parts),
+clauses AS (
+  SELECT record_id,
+         CASE WHEN primary_ THEN before_marker WHEN secondary_ THEN before_tagged ELSE t END AS description_main,
+         CASE WHEN primary_ THEN trim(CASE WHEN nearest IS NULL THEN after ELSE substr(after, 1, nearest - 1) END)
+              WHEN secondary_ THEN clause_tagged ELSE '' END AS clause,
+         CASE WHEN instr(found, ':') > 0 THEN trim(substr(found, instr(found, ':') + 1)) ELSE trim(found) END AS fallback
+  FROM cut),
+bounds AS (
+  SELECT record_id, CASE WHEN clause = '' THEN fallback ELSE clause END AS boundaries, description_main FROM clauses)
+""".replace("{BOUND}", "bound")
+
+BOUNDARY_CLAUSES_SQL = f"""
+WITH {_BOUNDARY_CTES}
+SELECT record_id, boundaries, description_main FROM bounds
+"""
+
+
+def _word_sql(text: str, word: str) -> str:
+    return f"regexp_matches({text}, '(?:^|{_NOT_WORD}){word}(?:{_NOT_WORD}|$)')"
+
+
+_PROPERTY_CTES = f"""{_BOUNDARY_CTES},
+searched AS (
+  SELECT r.record_id, r.property_description AS d,
+         lower(CASE WHEN b.boundaries <> '' THEN replace(r.property_description, b.boundaries, '')
+                    ELSE r.property_description END) AS s
+  FROM records r JOIN bounds b USING (record_id)),
+classes AS (
+  SELECT record_id,
+         CASE WHEN d IS NULL THEN 'Others'
+              WHEN {_word_sql('s', 'flat')} THEN 'Flat'
+              WHEN {_word_sql('s', 'shop')} THEN 'Shop'
+              WHEN {_word_sql('s', 'apartment')} THEN 'Apartment'
+              WHEN {_word_sql('s', 'house')} AND NOT regexp_matches(s, 'house{S.WS}+site') THEN 'House'
+              WHEN {_word_sql('s', 'land')} OR {_word_sql('s', 'site')} THEN 'Land'
+              ELSE 'Others' END AS property_type
+  FROM searched)"""
+
+PROPERTY_TYPES_SQL = f"""
+WITH {_PROPERTY_CTES}
+SELECT record_id, property_type FROM classes
+"""
+
+PROPERTY_COUNTS_SQL = f"""
+WITH {_PROPERTY_CTES}
+SELECT property_type, count(*) AS records FROM classes GROUP BY property_type
+"""
+
+MISSING_CLAUSES_SQL = f"""
+WITH {_BOUNDARY_CTES},
+missing AS (SELECT b.record_id, r.property_description FROM bounds b JOIN records r USING (record_id)
+            WHERE b.boundaries = '')
+SELECT record_id, property_description, (SELECT count(*) FROM missing) AS missing_total
+FROM missing ORDER BY record_id LIMIT 10
+"""
