@@ -273,3 +273,24 @@ SELECT office_code, property_key, chain,
        record_id, registration_date, sellers, buyers
 FROM chained
 """
+
+# Spelling-variant groups: each word's doubled letters are collapsed by dropping
+# a letter equal to the one before it (RE2 has no back references), then vowel
+# runs become ``*``; initials stay; the parts are sorted.
+NAME_VARIANTS_SQL = f"""
+{PARTY_ENTRIES_CTES},
+per_key AS (
+  SELECT k AS party_key, min(name) AS name, count(DISTINCT record_id) AS deeds FROM keyed WHERE k <> '' GROUP BY k),
+words AS (
+  SELECT party_key, name, deeds, regexp_extract_all(upper(name), '\\p{{L}}+') AS w FROM per_key),
+keyed_names AS (
+  SELECT party_key, name, deeds,
+         CASE WHEN len(w) > 0 THEN array_to_string(list_sort(list_transform(w, lambda x:
+           CASE WHEN length(x) = 1 THEN x ELSE regexp_replace(
+             array_to_string(list_filter(string_split(x, ''), lambda c, i: i = 1 OR c <> string_split(x, '')[i - 1]), ''),
+             '[AEIOU]+', '*', 'g') END)), ' ') END AS fuzzy
+  FROM words),
+matched AS (SELECT party_key, name, deeds, coalesce(fuzzy, party_key) AS match_key FROM keyed_names)
+SELECT m.party_key, m.name, m.match_key, v.variants, m.deeds
+FROM matched m JOIN (SELECT match_key, count(*) AS variants FROM matched GROUP BY match_key) v USING (match_key)
+"""

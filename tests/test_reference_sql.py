@@ -24,6 +24,7 @@ CASES = {
     "registrations_per_party": (parties.registrations_per_party, parties.PARTY_DEED_COUNTS_SQL),
     "top_parties_by_deeds": (parties.top_parties_by_deeds, parties.TOP_PARTIES_SQL),
     "property_resale_chains": (parties.property_resale_chains, parties.RESALE_CHAINS_SQL),
+    "fuzzy_party_matching": (parties.fuzzy_party_matching, parties.NAME_VARIANTS_SQL),
     "transaction_summary": (extraction.transaction_summary, extraction.TRANSACTION_COUNTS_SQL),
     "deed_type_catalog": (extraction.deed_type_catalog, extraction.DEED_TYPE_COUNTS_SQL),
     "unknown_deed_names": (extraction.unknown_deed_names, extraction.UNKNOWN_DEED_NAME_COUNTS_SQL),
