@@ -132,7 +132,8 @@ def test_explode_parties_sides_and_positions(spark):
 
 def test_enrich_schema_variants(spark):
     base = spark.createDataFrame([(1, "PLOT: 5")], "record_id long, `Description of property` string")
-    assert len(enrich(base).columns) == 2 + 13
+    with pytest.warns(UserWarning, match="deed name"):
+        assert len(enrich(base).columns) == 2 + 13
     with_type = base.withColumn("Document Type", F.lit("Sale Deed"))
     out = enrich(with_type)
     assert out.columns[:5] == ["record_id", "Description of property", "Document Type", "Transaction Type", "Property Type"]
