@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import deedframe
-from deedframe.llm import byte_bpe, exact_duplicates, packing, warc
+from deedframe.llm import byte_bpe, exact_duplicates, near_duplicates, packing, toxicity, warc
 from deedframe.session import new_output_dir, ship_package
 
 
@@ -57,3 +57,26 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the first document of equal text."""
     return exact_duplicates.find_exact_duplicates(_table(spark, folder, "documents"))
+
+
+def _labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
+    return _table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+
+
+def _checksum(divisor: int) -> Column:
+    """The CRC-32 of the document's id, written as text, modulo ``divisor``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document scored by a model that has not seen a quarter of the labels."""
+    held_out = _checksum(4) == 2
+    model = toxicity.fit_toxicity(_labelled_documents(spark, folder).where(~held_out))
+    scored = toxicity.score_toxicity(_table(spark, folder, "documents").select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of texts that share four fifths of their word pairs."""
+    return near_duplicates.find_near_duplicates(_table(spark, folder, "documents"), words=2, percent=80)
