@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import deedframe
-from deedframe.llm import byte_bpe, exact_duplicates, near_duplicates, packing, toxicity, warc
-from deedframe.session import new_output_dir, ship_package
+from deedframe.llm import byte_bpe, exact_duplicates, html_text, language_model, near_duplicates, packing, toxicity, warc
+from deedframe.session import ensure_checkpoint_dir, new_output_dir, ship_package
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +80,16 @@ def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of texts that share four fifths of their word pairs."""
     return near_duplicates.find_near_duplicates(_table(spark, folder, "documents"), words=2, percent=80)
+
+
+def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's article as plain text."""
+    ensure_checkpoint_dir(spark)
+    return html_text.extract_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document scored by a model learned from nine tenths of them."""
+    held_out = _checksum(10) == 0
+    scores = language_model.score_texts(_table(spark, folder, "documents"), ~held_out)
+    return scores.withColumn("held_out", held_out)

@@ -102,7 +102,7 @@ def _compressor(content: bytes) -> zstd.ZstdCompressor:
     parameters = zstd.ZstdCompressionParameters(
         window_log=17, chain_log=15, hash_log=16, search_log=3, min_match=4, target_length=32,
         strategy=zstd.STRATEGY_LAZY2, write_content_size=False, write_dict_id=False,
-    )
+    )
     dictionary = zstd.ZstdCompressionDict(content, dict_type=zstd.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     return zstd.ZstdCompressor(compression_params=parameters, dict_data=dictionary)

@@ -101,7 +101,7 @@ def write_warc(
             F.when(is_revisit, F.array(F.lit("").cast("binary"))).otherwise(_chunks(F.col("payload"), chunk_bytes))
         ).alias("chunk_no", "chunk"),
         F.when(~is_revisit, base32_sha1(F.col("payload").cast("binary"))).alias("own_digest"),
-    )
+    )
     first = F.col("chunk_no") == 0
     block = F.when(first, F.concat(F.lit(HTTP_HEADER).cast("binary"), F.col("chunk"))).otherwise(F.col("chunk"))
 
@@ -131,7 +131,7 @@ def write_warc(
             ),
         ).otherwise(F.lit("")),
         F.lit("Content-Length: "), F.octet_length("block").cast("string"), F.lit(RECORD_END),
-    )
+    )
     record = F.concat(header.cast("binary"), F.col("block")).cast("string").alias("value")
     chunks.withColumn("block", block).select(record).write.option("lineSep", RECORD_END).text(path)
 
