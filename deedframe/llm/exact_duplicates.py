@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 
 from deedframe.session import ensure_checkpoint_dir, new_output_dir
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A run handles few batches, so each partition's store is closed when its task ends and holds no memory or disk.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 ENTRY = "id long, digest string, file string"
 #: Ids of repeated documents are broadcast up to this many (16 bytes each), and joined by shuffle beyond it.
 BROADCAST_IDS = 1_000_000
@@ -52,8 +55,9 @@ def keep_first_seen(spark: SparkSession, entries: str, folder: str) -> None:
     def write(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/groups/batch={number}")
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         query = (
             groups.writeStream.outputMode("update")
@@ -64,7 +68,8 @@ def keep_first_seen(spark: SparkSession, entries: str, folder: str) -> None:
         )
         query.awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def latest_groups(spark: SparkSession, folder: str) -> DataFrame:
