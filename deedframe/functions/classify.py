@@ -25,23 +25,17 @@ def _word(text: Column, word: str) -> Column:
     return text.rlike(f"{NOT_WORD_BEHIND}{word}{NOT_WORD_AHEAD}")
 
 
-def property_class(description: Column, boundaries: Column) -> Column:
-    """Flat, Shop, Apartment, House, Land or Others from the description.
-
-    Every literal, case-sensitive copy of the boundary clause is first
-    removed from the raw description, so words in the clause do not count.
-    The rest is lower-cased and the first whole word found decides:
-    ``flat``, ``shop``, ``apartment``, ``house`` (unless ``house site``
-    appears), then ``land`` or ``site``. NULL is ``Others``.
+def property_class(outside: Column) -> Column:
+    """Flat, Shop, Apartment, House, Land or Others.
+
+    ``outside`` is the description without its boundary clause, whose words
+    speak of the neighbours. The first whole word found decides: ``flat``,
+    ``shop``, ``apartment``, ``house`` (unless ``house site`` appears), then
+    ``land`` or ``site``. NULL is ``Others``.
     """
-    has_clause = boundaries.isNotNull() & (boundaries != "")
-    searched = F.lower(
-        F.when(has_clause, F.replace(description, boundaries, F.lit(""))).otherwise(
-            description
-        )
-    )
+    searched = F.lower(outside)
     return (
-        F.when(description.isNull(), F.lit("Others"))
+        F.when(outside.isNull(), F.lit("Others"))
         .when(_word(searched, "flat"), F.lit("Flat"))
         .when(_word(searched, "shop"), F.lit("Shop"))
         .when(_word(searched, "apartment"), F.lit("Apartment"))

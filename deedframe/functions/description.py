@@ -2,180 +2,81 @@
 
 A description is free text with labelled fields (``VILL/COL:``, ``W-B:``,
 ``SURVEY:``, ``PLOT:``, ``HOUSE:``, ``APARTMENT:``, ``BLOCK:``, ``FLAT:``,
-``EXTENT:``, ``BUILT:``) and a boundary clause that starts at a word beginning
-with ``bound`` and lists the four compass sides as ``[N] [S] [E] [W]``.
-
-The parse runs in stages, each a column over the previous stage's columns;
-:func:`deedframe.operators.extract.extract_property_fields` lays the stages out
-as consecutive projections so that each regular expression runs once per row.
-The registry's own quirks are kept on purpose, because no ground truth shows
-that a fix would be safe:
-
-* a number written before the unit of ``EXTENT`` is dropped when the value is
-  reduced to its unit token (``190 SQ.Yd`` becomes ``SQ.Yd``);
-* fields written after the boundary clause are lost;
-* an area with digit grouping is read from its last group (``1,200`` is 200);
-* when no boundary clause is found the fallback clause may be unrelated text
-  that starts at a word beginning with n, s, e or w.
+``EXTENT:``, ``BUILT:``) and a boundary clause that lists the compass sides as
+``[N] [S] [E] [W]``, usually after a word such as ``Boundaries:``.
+
+The clause is found first: from its marker, or from the first side, up to the
+first label after its last side. What stands before and after it is the field
+text, which is cut at its labels; each piece is one field. Every step passes over
+the text once, so a long description costs in proportion to its length.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deedframe.functions.text import NOT_WORD_AHEAD, NOT_WORD_BEHIND, WORD, WS
-from deedframe.functions.vocab import BOUNDARY_LABEL, FIELD_LABELS
-
-_LABELS_ALT = "|".join(FIELD_LABELS)
-_STOP_ALT = _LABELS_ALT + "|" + BOUNDARY_LABEL
-
-# Cut-off markers for an EXTENT value that ran into the boundary clause,
-# tried in this order and matched case-sensitively.
-EXTENT_CUT_MARKERS = (" bound", " Bound", " BOUND", "[N]", "[S]", "[E]", "[W]")
-
-
-def unglue_markers(one_line: Column) -> Column:
-    """Put a space before a boundary marker glued to the previous word.
-
-    ``xBoundires:`` becomes ``x Boundires:``; any other glued
-    ``bound<word chars>:`` becomes `` bound:``.
-    """
-    spaced = F.regexp_replace(
-        one_line, f"(?i)([^ ]){BOUNDARY_LABEL}:", f"$1 {BOUNDARY_LABEL}:"
-    )
-    return F.regexp_replace(spaced, f"(?i)([^ ])bound{WORD}*:", "$1 bound:")
-
-
-_MARKER = f"{NOT_WORD_BEHIND}bound{WORD}* *: *"
-
-
-def has_marker(t: Column) -> Column:
-    """True when a word starting with ``bound`` is followed by a colon."""
-    return t.rlike(f"(?i){_MARKER}")
-
-
-def text_before_marker(t: Column) -> Column:
-    return F.trim(F.regexp_extract(t, f"(?is)^(.*?){_MARKER}", 1))
-
-
-def text_after_marker(t: Column) -> Column:
-    return F.regexp_extract(t, f"(?is)^.*?{_MARKER}(.*)$", 1)
-
+from deedframe.functions.text import NOT_WORD_AHEAD, WS
+from deedframe.functions.vocab import FIELD_LABELS
 
-def clause_before_next_label(after: Column) -> Column:
-    """The clause runs to the earliest field label, or to the end.
+_LABEL = "(?:" + "|".join(FIELD_LABELS) + ")"
+_SIDE = r"\[ *[NSEW] *\]"
+# A marker may be glued to the word before it, and its colon may stand apart.
+_CLAUSE_START = rf"(?is)^(.*?)(?:bound[a-z]{{0,12}} *:[ :]*|(?={_SIDE}))(.*)$"
 
-    Each label counts at its first occurrence only (plain substring search,
-    any case), and an occurrence right at the start is ignored.
-    """
-    upper = F.upper(after)
-    hits = [F.instr(upper, f"{label}:") for label in FIELD_LABELS]
-    nearest = F.least(*[F.when(h > 1, h) for h in hits])
-    cut = F.when(nearest.isNull(), after).otherwise(after.substr(F.lit(1), nearest - 1))
-    return F.trim(cut)
-
-
-_TAG = r"\[[NSEW]\]"
-_SECONDARY = f"(?is)^(.*?)bound{WORD}* *:(.*?){_TAG}"
-
-
-def has_tagged_marker(t: Column) -> Column:
-    """A ``bound...:`` marker (no word boundary needed) with a side tag later."""
-    return t.rlike(f"(?is)bound{WORD}* *:.*?{_TAG}")
-
-
-def text_before_tagged_marker(t: Column) -> Column:
-    return F.trim(F.regexp_extract(t, _SECONDARY, 1))
-
-
-def clause_before_first_tag(t: Column) -> Column:
-    return F.trim(F.regexp_extract(t, _SECONDARY, 2))
-
-
-_FALLBACK = (
-    f"(?is)(?:bound{WORD}* *:|{NOT_WORD_BEHIND}(?:north|south|east|west|n|s|e|w)[ :]*)"
-    f".*?(?:{_TAG})++"
+# These characters never occur in cleaned text.
+_PIECE, _VALUE = "\u0001", "\u0002"
+# A label counts with a colon, or without one if a number or single letter follows.
+_FIELD_START = (
+    f"(?i)(?<![\\p{{L}}\\p{{N}}_/-])({'|'.join(FIELD_LABELS)}){NOT_WORD_AHEAD}"
+    "(?: *:[ :]*| +(?=[^ :]*[0-9][^ :]*(?: |$)|[A-Z](?: |$)))"
 )
 
 
-def fallback_clause(t: Column) -> Column:
-    """Last-resort clause: from the first marker, or first word starting with
-    n, s, e or w, through the next run of side tags; the part after its
-    first colon, or all of it without one."""
-    found = F.regexp_extract(t, _FALLBACK, 0)
-    colon = F.instr(found, ":")
-    return F.when(colon > 0, F.trim(found.substr(colon + 1, F.length(found)))).otherwise(
-        F.trim(found)
-    )
+def clause_onwards(t: Column) -> Column:
+    """The text from the boundary clause on, without its marker; ``""`` if there is none."""
+    return F.regexp_extract(t, _CLAUSE_START, 2)
 
 
-_LABEL_START = f"(?i)^(?:{_LABELS_ALT}):"
-_LEADING_LOCALITY = (
-    "(?i)^([^:]+?) +(?=W-B:|SURVEY:|PLOT:|HOUSE:|APARTMENT:|BLOCK:|FLAT:|EXTENT:"
-    f"|BUILT:|{BOUNDARY_LABEL}:)"
-)
+def text_before_clause(t: Column) -> Column:
+    """The text in front of the boundary clause, or all of it if there is none."""
+    return F.when(t.rlike(_CLAUSE_START), F.regexp_extract(t, _CLAUSE_START, 1)).otherwise(t)
 
 
-def leading_locality(main: Column) -> Column:
-    """An unlabelled locality at the start, when a field label follows.
+def last_side(onwards: Column) -> Column:
+    """Length of the text up to and with the last side tag; 0 without sides."""
+    return F.length(F.regexp_extract(onwards, f"(?is)^.*{_SIDE}", 0))
 
-    Text that does not start with ``LABEL:`` gives its shortest colon-free
-    prefix that is followed by whitespace and a label other than
-    ``VILL/COL:``. Without such a label nothing is taken.
-    """
-    found = F.regexp_extract(main, _LEADING_LOCALITY, 1)
-    return F.when((main != "") & ~main.rlike(_LABEL_START), F.trim(found)).otherwise("")
 
+def text_after_clause(onwards: Column, sides: Column) -> Column:
+    """Fields written after the boundary clause, from their first label on."""
+    tail = F.substring(onwards, sides + 1, F.length(onwards))
+    return F.regexp_extract(tail, f"(?i)(?:^| ){_LABEL} *:.*$", 0)
 
-def without_prefix(main: Column, prefix: Column) -> Column:
-    return F.when(
-        prefix != "", F.trim(main.substr(F.length(prefix) + 1, F.length(main)))
-    ).otherwise(main)
 
+def boundary_clause(onwards: Column, after: Column) -> Column:
+    """The clause itself: sides and their text."""
+    return F.trim(F.substring(onwards, F.lit(1), F.length(onwards) - F.length(after)))
 
-def repair_colons(main: Column) -> Column:
-    """Give each whole-word label a colon, upper-casing it.
 
-    Spaces after a repaired label are dropped and ``HOUSE`` right after ``/``
-    (as in ``/HOUSE SITE``) is left alone; runs of colons then collapse.
-    """
-    out = main
-    for label in FIELD_LABELS:
-        if label == "HOUSE":
-            continue
-        out = F.regexp_replace(
-            out, f"(?i){NOT_WORD_BEHIND}{label}{NOT_WORD_AHEAD} *(?!:)", f"{label}:"
-        )
-    out = F.regexp_replace(
-        out, f"(?i)(?<!/){NOT_WORD_BEHIND}HOUSE{NOT_WORD_AHEAD} *(?!:)", "HOUSE:"
-    )
-    return F.regexp_replace(out, "::+", ":")
+def field_pieces(text: Column) -> Column:
+    """The field text cut at its labels: an unlabelled start, then ``label, value`` pieces."""
+    return F.split(F.regexp_replace(text, _FIELD_START, f"{_PIECE}$1{_VALUE}"), _PIECE)
 
 
-def field_value(main: Column, label: str) -> Column:
-    """Value of ``label:`` up to the next whitespace-preceded label or the end."""
-    guard = "(?<!/)" if label == "HOUSE" else ""
-    pattern = (
-        f"(?i){guard}{NOT_WORD_BEHIND}{label} *: *(.*?)"
-        f"(?= +(?:{_STOP_ALT}) *:|$)"
-    )
-    return F.trim(F.regexp_extract(main, pattern, 1))
+def field_value(pieces: Column, label: str) -> Column:
+    """The first value given for ``label`` that is not empty, else ``""``."""
+    named = F.filter(pieces, lambda p: F.upper(F.substring_index(p, _VALUE, 1)) == label)
+    values = F.transform(named, lambda p: F.trim(F.substring_index(p, _VALUE, -1)))
+    return F.coalesce(F.get(F.filter(values, lambda v: v != ""), F.lit(0)), F.lit(""))
 
 
-def cut_extent(extent: Column) -> Column:
-    """Cut an EXTENT value at the first boundary marker it contains."""
-    out = F.when(F.lit(False), extent)
-    for marker in EXTENT_CUT_MARKERS:
-        out = out.when(
-            F.instr(extent, marker) > 0, F.trim(F.substring_index(extent, marker, 1))
-        )
-    return out.otherwise(extent)
+def leading_locality(pieces: Column) -> Column:
+    """Text before the first label, which is the locality when that has no label of its own."""
+    return F.when(F.size(pieces) > 1, F.trim(F.get(pieces, F.lit(0)))).otherwise("")
 
 
-def unit_token(extent: Column) -> Column:
-    """The first of the first 12 tokens containing ``SQ``; else the value."""
-    tokens = F.slice(F.split(extent, " "), 1, 12)
-    with_unit = F.filter(tokens, lambda tok: F.upper(tok).contains("SQ"))
-    return F.coalesce(F.get(with_unit, 0), extent)
+def area_text(value: Column) -> Column:
+    """An area field as the unit readers expect it: no digit grouping, no space inside the unit."""
+    return F.regexp_replace(F.regexp_replace(value, "(?<=[0-9]),(?=[0-9])", ""), "(?i)SQ\\. +", "SQ.")
 
 
 def _format_two_decimals(x: Column) -> Column:

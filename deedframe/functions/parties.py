@@ -1,151 +1,71 @@
 """Column expressions that parse the numbered, tagged party list.
 
-A party text looks like ``1.(EX)NAME 2.(CL)NAME`` with a role tag per entry.
-The parse keeps the registry's behaviour:
-
-* a text over 20 characters made of two equal halves is read once;
-* entries are split at whitespace before ``<digits>.``; when that gives a
-  single piece, every ``<digits>.<non-dots>`` run is an entry instead, so a
-  lone entry is cut at its next dot and a lone unnumbered entry is lost;
-* a numbered entry keeps only the first line after its number;
-* the first known tag in :data:`PARTY_TAGS` order decides the side; every
-  copy of that tag is removed from the name (which can leave two spaces);
-* a trailing ``<space><digits>.`` is stripped from the name.
+A party text looks like ``1.(EX)NAME 2.(CL)NAME``. Line breaks fall anywhere, so
+the text is read as one line. An entry starts at its number; where numbers are
+missing, at its role tag. A tag may also follow the name. Registry exports
+sometimes write the whole list twice; a party is listed once per side.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deedframe.functions.text import normalize_lines
+from deedframe.functions.text import collapse_ws
 from deedframe.functions.vocab import PARTY_TAGS, SELLER_TAGS
 
-_TAG_ALT = "|".join(PARTY_TAGS)
-_EDGE_SPACE = "^[ \\n]+|[ \\n]+$"
-
-
-def clean_text(text: Column) -> Column:
-    """Line-cleaned party text; NULL becomes ``""``."""
-    return normalize_lines(F.coalesce(text, F.lit("")))
-
-
-def unrepeated(cleaned: Column) -> Column:
-    """The cleaned text, read once when it is written twice."""
-    n = F.length(cleaned)
-    half = F.floor(n / 2).cast("int")
-    first = cleaned.substr(F.lit(1), half)
-    second = cleaned.substr(half + 1, n)
-    return F.when((n > 20) & (first == second), first).otherwise(cleaned)
-
-
-def split_pieces(text: Column) -> Column:
-    """Pieces of the text split at whitespace before ``<digits>.``."""
-    return F.split(text, "[ \\n]+(?=[0-9]+\\.)", -1)
-
-
-def entries(text: Column, pieces: Column) -> Column:
-    """The raw entries: the pieces, or numbered runs when there is one piece."""
-    numbered_runs = F.regexp_extract_all(text, F.lit("[0-9]+\\.[^.]*"), F.lit(0))
-    return F.when(F.size(pieces) <= 1, numbered_runs).otherwise(pieces)
-
-
-def _strip_tag(content: Column, tag: Column) -> Column:
-    out = F.when(F.lit(False), content)
-    for t in PARTY_TAGS:
-        out = out.when(tag == t, F.regexp_replace(content, f"(?i)\\({t}\\)", ""))
-    return out.otherwise(content)
-
-
-def _tag_order() -> Column:
-    return F.array(*[F.lit(t) for t in PARTY_TAGS])
+# These characters never occur in cleaned text.
+_ENTRY = "\u0001"
+_KNOWN_TAG = f"\\(({'|'.join(PARTY_TAGS)})\\)"
+# A number may be glued to the name before it if a tag follows, as in "RAO2.(CL)SITA".
+_NUMBER = r"(?:^| |(?<=\)))[0-9]{1,4}\.(?![0-9]) *|[0-9]{1,4}\. *(?=\([A-Za-z]{2}\))"
+
+
+def entries(text: Column) -> Column:
+    """The list's entries in order, without their numbers."""
+    numbered = F.regexp_replace(collapse_ws(F.coalesce(text, F.lit(""))), _NUMBER, _ENTRY)
+    # In an entry that starts with a tag, a further tag after a name starts an entry without number.
+    apart = F.transform(
+        F.split(numbered, _ENTRY),
+        lambda e: F.when(
+            e.rlike(r"^ *\([A-Za-z]{2}\)"), F.regexp_replace(e, rf"(?i)(?<=[^ )]) *(?={_KNOWN_TAG} *[^ (])", _ENTRY)
+        ).otherwise(e),
+    )
+    return F.filter(F.split(F.array_join(apart, _ENTRY), _ENTRY), lambda e: F.trim(e) != "")
 
 
-def parse_entries(raw_entries: Column) -> Column:
-    """Array of tagged parties ``struct(position, tag, side, name, key)``.
+def tagged_parties(entries: Column) -> Column:
+    """Array of parties ``struct(position, tag, side, name, key)``.
 
-    ``position`` is the entry's 1-based place in the list, ``tag`` the
-    upper-case role tag, ``side`` ``seller`` or ``buyer``, ``name`` the cleaned
-    name and ``key`` its duplicate key (upper case, letters, digits and ``_``
-    only). Untagged entries and empty names are dropped. Each step is its own
-    ``transform`` pass so that no pattern runs twice on an entry.
+    ``position`` is the entry's 1-based place in the list, ``tag`` its first
+    known role tag in upper case, ``side`` ``seller`` or ``buyer``, ``name`` the
+    whole name and ``key`` its duplicate key (upper case; letters, digits and
+    ``_`` only). Entries without a known tag or a name are left out, and so is a
+    party that the same side already has.
     """
-    order = _tag_order()
-    trimmed = F.transform(
-        raw_entries,
-        lambda raw, i: F.struct(
-            (i + 1).alias("position"), F.regexp_replace(raw, _EDGE_SPACE, "").alias("entry")
-        ),
-    )
-    kept = F.filter(trimmed, lambda e: e["entry"] != "")
-    with_content = F.transform(
-        kept,
-        lambda e: F.struct(
-            e["position"].alias("position"),
-            F.when(
-                e["entry"].rlike("^[0-9]+\\."),
-                F.regexp_extract(e["entry"], "^[0-9]+\\.[ \\n]*([^\\n]*)", 1),
-            )
-            .otherwise(e["entry"])
-            .alias("content"),
-        ),
-    )
-    with_tag = F.transform(
-        with_content,
-        lambda e: F.struct(
-            e["position"].alias("position"),
-            e["content"].alias("content"),
-            F.get(
-                order,
-                F.array_min(
-                    F.transform(
-                        F.regexp_extract_all(
-                            e["content"], F.lit(f"(?i)\\(({_TAG_ALT})\\)"), F.lit(1)
-                        ),
-                        lambda f: F.array_position(order, F.upper(f)),
-                    )
-                ).cast("int")
-                - 1,
-            ).alias("tag"),
+    read = F.transform(
+        entries,
+        lambda e, i: F.struct(
+            (i + 1).alias("position"),
+            F.upper(F.regexp_extract(e, f"(?i){_KNOWN_TAG}", 1)).alias("tag"),
+            collapse_ws(F.regexp_replace(e, f"(?i){_KNOWN_TAG}", " ")).alias("name"),
         ),
     )
-    tagged = F.filter(with_tag, lambda e: e["tag"].isNotNull())
-    with_name = F.transform(
-        tagged,
-        lambda e: F.struct(
-            e["position"].alias("position"),
-            e["tag"].alias("tag"),
-            F.regexp_replace(_strip_tag(e["content"], e["tag"]), _EDGE_SPACE, "").alias("name"),
-        ),
-    )
-    cleaned = F.transform(
-        with_name,
-        lambda e: F.struct(
-            e["position"].alias("position"),
-            e["tag"].alias("tag"),
-            F.regexp_replace(
-                F.regexp_replace(e["name"], "[ \\n]+[0-9]+\\.[ \\n]*$", ""), _EDGE_SPACE, ""
-            ).alias("name"),
-        ),
-    )
-    named = F.filter(cleaned, lambda e: e["name"] != "")
-    return F.transform(
-        named,
-        lambda e: F.struct(
-            e["position"].alias("position"),
-            e["tag"].alias("tag"),
-            F.when(e["tag"].isin(*SELLER_TAGS), F.lit("seller")).otherwise(F.lit("buyer")).alias("side"),
-            e["name"].alias("name"),
-            F.regexp_replace(F.upper(e["name"]), "[^\\p{L}\\p{N}_]", "").alias("key"),
+    named = F.transform(
+        F.filter(read, lambda p: (p["tag"] != "") & (p["name"] != "")),
+        lambda p: F.struct(
+            p["position"].alias("position"),
+            p["tag"].alias("tag"),
+            F.when(p["tag"].isin(*SELLER_TAGS), F.lit("seller")).otherwise(F.lit("buyer")).alias("side"),
+            p["name"].alias("name"),
+            F.regexp_replace(F.upper(p["name"]), "[^\\p{L}\\p{N}_]", "").alias("key"),
         ),
     )
+    keys = F.transform(named, lambda p: F.concat_ws(" ", p["side"], F.when(p["key"] != "", p["key"]).otherwise(p["name"])))
+    return F.filter(named, lambda p, i: F.array_position(keys, F.get(keys, i)) == i + 1)
 
 
 def party_entries(text: Column) -> Column:
-    """All steps in one expression, for ad-hoc use on a single column.
-
-    Operators use the staged form in :mod:`deedframe.operators.extract`.
-    """
-    unrep = unrepeated(clean_text(text))
-    return parse_entries(entries(unrep, split_pieces(unrep)))
+    """Both steps in one expression."""
+    return tagged_parties(entries(text))
 
 
 def distinct_names(entries: Column, side: str) -> Column:

@@ -51,29 +51,17 @@ def normalize_text(df: DataFrame, col: str, keep_lines: bool = False, out: str |
 
 
 def boundary_stages(df: DataFrame, col: str) -> DataFrame:
-    """Adds ``_df_t`` (one-line text), ``_df_main`` and ``_df_bounds``."""
-    staged = df.withColumn(
-        "_df_t", D.unglue_markers(normalize_one_line(F.coalesce(q(col).cast("string"), F.lit(""))))
-    )
-    t = F.col("_df_t")
-    staged = staged.withColumns(
-        {"_df_primary": D.has_marker(t), "_df_secondary": D.has_tagged_marker(t)}
-    )
-    primary, secondary = F.col("_df_primary"), F.col("_df_secondary")
-    staged = staged.withColumns(
+    """Adds ``_df_bounds`` (the boundary clause) and ``_df_main`` (the one-line text around it)."""
+    staged = df.withColumn("_df_t", normalize_one_line(F.coalesce(q(col).cast("string"), F.lit(""))))
+    staged = staged.withColumn("_df_onwards", D.clause_onwards(F.col("_df_t")))
+    staged = staged.withColumn("_df_sides", D.last_side(F.col("_df_onwards")))
+    staged = staged.withColumn("_df_after", D.text_after_clause(F.col("_df_onwards"), F.col("_df_sides")))
+    return staged.withColumns(
         {
-            "_df_main": F.when(primary, D.text_before_marker(t))
-            .when(secondary, D.text_before_tagged_marker(t))
-            .otherwise(t),
-            "_df_clause": F.when(primary, D.clause_before_next_label(D.text_after_marker(t)))
-            .when(secondary, D.clause_before_first_tag(t))
-            .otherwise(F.lit("")),
+            "_df_main": F.trim(F.concat_ws(" ", F.trim(D.text_before_clause(F.col("_df_t"))), F.trim("_df_after"))),
+            "_df_bounds": D.boundary_clause(F.col("_df_onwards"), F.col("_df_after")),
         }
     )
-    clause = F.col("_df_clause")
-    return staged.withColumn(
-        "_df_bounds", F.when(clause == "", D.fallback_clause(t)).otherwise(clause)
-    )
 
 
 def drop_helpers(df: DataFrame) -> DataFrame:
@@ -86,8 +74,8 @@ def extract_boundaries(
     """Split a description into its boundary clause and the remaining text.
 
     ``out`` gets the clause (sides ``[N] [S] [E] [W]`` and their text),
-    ``main_out`` the one-line text before the clause that the field parser
-    reads. NULL gives two empty strings.
+    ``main_out`` the one-line text before and after the clause, which holds the
+    fields. NULL gives two empty strings.
     """
     check_free(df, [out, main_out])
     staged = boundary_stages(df, col)
@@ -103,33 +91,23 @@ def extract_property_fields(
 
     Output names default to ``VILL/COL`` .. ``BUILT``, ``Boundires``,
     ``EXTENT in SqFt`` and ``BUILT in SqFt``; ``names`` renames any of them.
-    ``EXTENT`` is reduced to its unit token and ``BUILT`` is kept whole; the
-    area columns read those two fields (see :mod:`deedframe.functions.description`).
+    Fields keep their whole value, such as ``140 SQ.Yds``; the area columns read
+    the two area fields and also accept grouped digits (``1,200``) and a space
+    inside the unit. A locality without a label is taken from the start.
     """
     names = {k: (names or {}).get(k, k) for k in PROPERTY_FIELDS + (AREA_FIELDS if areas else [])}
     check_free(df, names.values())
-    staged = boundary_stages(df, col)
-    staged = staged.withColumn("_df_lead", D.leading_locality(F.col("_df_main")))
-    staged = staged.withColumn(
-        "_df_fields", D.repair_colons(D.without_prefix(F.col("_df_main"), F.col("_df_lead")))
-    )
-    fields = F.col("_df_fields")
-    raw = {label: D.field_value(fields, label) for label in FIELD_LABELS}
-    lead = F.col("_df_lead")
-    raw["VILL/COL"] = F.when(lead != "", lead).otherwise(raw["VILL/COL"])
-    staged = staged.withColumns({f"_df_v{i}": v for i, v in enumerate(raw.values())})
-    staged = staged.withColumn("_df_extent_cut", D.cut_extent(F.col(f"_df_v{FIELD_LABELS.index('EXTENT')}")))
-    values = {}
-    for i, label in enumerate(FIELD_LABELS):
-        values[names[label]] = F.col(f"_df_v{i}")
-    values[names["EXTENT"]] = D.unit_token(F.col("_df_extent_cut"))
-    values[names[BOUNDARY_LABEL]] = F.col("_df_bounds")
-    staged = staged.withColumns(values)
+    staged = boundary_stages(df, col).withColumn("_df_pieces", D.field_pieces(F.col("_df_main")))
+    pieces = F.col("_df_pieces")
+    values = {names[label]: D.field_value(pieces, label) for label in FIELD_LABELS}
+    locality = values[names["VILL/COL"]]
+    values[names["VILL/COL"]] = F.when(locality != "", locality).otherwise(D.leading_locality(pieces))
+    staged = staged.withColumns(values | {names[BOUNDARY_LABEL]: F.col("_df_bounds")})
     if areas:
         staged = staged.withColumns(
             {
-                names["EXTENT in SqFt"]: D.extent_square_feet(q(names["EXTENT"])),
-                names["BUILT in SqFt"]: D.built_square_feet(q(names["BUILT"])),
+                names["EXTENT in SqFt"]: D.extent_square_feet(D.area_text(q(names["EXTENT"]))),
+                names["BUILT in SqFt"]: D.built_square_feet(D.area_text(q(names["BUILT"]))),
             }
         )
     return drop_helpers(staged)
@@ -186,12 +164,9 @@ def extract_values(df: DataFrame, col: str, names: list[str] | None = None) -> D
 
 
 def _party_stages(df: DataFrame, col: str) -> DataFrame:
-    """Adds ``_df_parties``: the parsed, tagged entries of the party text."""
-    staged = df.withColumn("_df_pc", P.clean_text(q(col)))
-    staged = staged.withColumn("_df_pt", P.unrepeated(F.col("_df_pc")))
-    staged = staged.withColumn("_df_pp", P.split_pieces(F.col("_df_pt")))
-    staged = staged.withColumn("_df_pe", P.entries(F.col("_df_pt"), F.col("_df_pp")))
-    return staged.withColumn("_df_parties", P.parse_entries(F.col("_df_pe")))
+    """Adds ``_df_parties``: the tagged parties of the party text."""
+    staged = df.withColumn("_df_entries", P.entries(q(col)))
+    return staged.withColumn("_df_parties", P.tagged_parties(F.col("_df_entries")))
 
 
 def explode_parties(df: DataFrame, col: str, key: str = "record_id") -> DataFrame:
@@ -233,16 +208,7 @@ def classify_transaction(df: DataFrame, col: str = "Document Type", out: str = "
     return df.withColumn(out, transaction_class(q(col)))
 
 
-def classify_property(
-    df: DataFrame, col: str, boundaries: str = BOUNDARY_LABEL, out: str = "Property Type"
-) -> DataFrame:
-    """Property class from the raw description, ignoring its boundary clause.
-
-    ``boundaries`` names a column holding the clause; when it is absent the
-    clause is extracted here first.
-    """
+def classify_property(df: DataFrame, col: str, out: str = "Property Type") -> DataFrame:
+    """Property class from the description, ignoring its boundary clause."""
     check_free(df, [out])
-    if boundaries in df.columns:
-        return df.withColumn(out, property_class(q(col), q(boundaries)))
-    staged = boundary_stages(df, col)
-    return drop_helpers(staged.withColumn(out, property_class(q(col), F.col("_df_bounds"))))
+    return drop_helpers(boundary_stages(df, col).withColumn(out, property_class(F.col("_df_main"))))

@@ -124,7 +124,7 @@ def enrich(df: DataFrame, columns: dict[str, str] | None = None, typed: bool = F
         after[present["nature"]] = list(DOCUMENT_FIELDS)
     if deed_name is not None:
         out = classify_transaction(out, deed_name)
-        out = classify_property(out, desc, boundaries=PROPERTY_FIELDS[-1])
+        out = classify_property(out, desc)
         anchor = present["nature"] if "nature" in present else deed_name
         after.setdefault(anchor, []).extend(CLASS_FIELDS)
     else:

@@ -66,13 +66,10 @@ def audit_party_roles(
 ) -> DataFrame:
     """Among the first ``n`` records by key, those using a less common role tag.
 
-    The tags are matched case-sensitively, so ``(mr)`` does not count. The
-    party text is shown cut to 100 characters plus ``...`` when longer.
+    The tags are matched case-sensitively, so ``(mr)`` does not count.
     """
     first = df.select(q(key).alias(key), q(parties).alias("_p"), q(seller).alias(seller), q(buyer).alias(buyer)).orderBy(key).limit(n)
-    text = F.coalesce(F.col("_p"), F.lit("None"))
-    shown = F.when(F.length(text) > 100, F.concat(F.substring(text, 1, 100), F.lit("..."))).otherwise(text)
-    return first.where(text.rlike(_tag_pattern(RARE_TAGS))).select(key, shown.alias("parties_text"), seller, buyer)
+    return first.where(F.col("_p").rlike(_tag_pattern(RARE_TAGS))).select(key, F.col("_p").alias("parties_text"), seller, buyer)
 
 
 SAMPLE_VIEWS = {

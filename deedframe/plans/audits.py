@@ -45,7 +45,7 @@ def description_features(records: DataFrame) -> DataFrame:
     rule-based class. A NULL description gives only the rule token.
     """
     staged = boundary_stages(records.select("record_id", "property_description"), "property_description")
-    rule = property_class(F.col("property_description"), F.col("_df_bounds"))
+    rule = property_class(F.col("_df_main"))
     text = F.lower(F.coalesce(F.col("_df_main"), F.lit("")))
     words = F.regexp_extract_all(text, F.lit("[\\p{L}\\p{N}]+"), F.lit(0))
     rule_token = F.concat(F.lit("rule_"), F.lower(rule))
@@ -54,9 +54,9 @@ def description_features(records: DataFrame) -> DataFrame:
 
 
 def _pipeline() -> Pipeline:
-    indexer = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep")
+    indexer = StringIndexer(inputCol="label_text", outputCol="label")
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16)
-    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
+    idf = IDF(inputCol="tf", outputCol="features")
     lr = LogisticRegression(family="multinomial", maxIter=60, regParam=0.001, elasticNetParam=0.0)
     return Pipeline(stages=[indexer, tf, idf, lr])
 
@@ -74,9 +74,11 @@ def _predict(model, features: DataFrame) -> DataFrame:
 
 def labelled_features(deeds: DataFrame, audits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Features of every distinct record, and of the labelled ones with labels."""
-    features = description_features(unique_records(deeds))
+    texts = deeds.select("record_id", "property_description")
     labels = A.latest_audit_label(audits).select("record_id", F.col("property_class").alias("label_text"))
-    return features, features.join(labels, "record_id")
+    # Only audited descriptions are parsed for fitting.
+    audited = description_features(unique_records(texts.join(labels, "record_id", "left_semi")))
+    return description_features(unique_records(texts)), audited.join(labels, "record_id")
 
 
 def fold_of(record_id) -> F.Column:

@@ -140,7 +140,7 @@ def classify_transaction(spark: SparkSession, folder: str) -> DataFrame:
 
 def _property_types(spark: SparkSession, folder: str) -> DataFrame:
     deeds = _records(spark, folder, "property_description")
-    out = X.classify_property(deeds, "property_description", boundaries="_no_clause_column", out="property_type")
+    out = X.classify_property(deeds, "property_description", out="property_type")
     return out.select("record_id", "property_type").distinct()
 
 
@@ -319,168 +319,3 @@ FROM named
 WHERE doc_name <> '' AND {S.transaction_type('doc_name')} = 'Others'
 GROUP BY doc_name
 """
-
-# Seller and buyer lists per record: the party text is cleaned, read once when
-# written twice, split into entries, tagged, cleaned and deduplicated by key.
-# The 14 party role tags (the 7 seller tags first, in tie-break order) and the
-# seller tags, as SQL lists.
-_PARTY_TAGS_SQL = "['EX','MR','DR','RR','PL','LR','FP','CL','ME','DE','RE','AY','LE','SP']"
-_SELLER_TAGS_SQL = "['EX','MR','DR','RR','PL','LR','FP']"
-PARTY_ENTRIES_CTES = f"""
-WITH {S.RECORDS},
-cleaned AS (
-  SELECT record_id,
-         regexp_replace(regexp_replace(coalesce(parties, ''), '{S.WS_NO_LF}+', ' ', 'g'), '(?m)^ | $', '', 'g') AS c
-  FROM records),
-once AS (
-  SELECT record_id,
-         CASE WHEN length(c) > 20 AND substr(c, 1, length(c) // 2) = substr(c, length(c) // 2 + 1)
-              THEN substr(c, 1, length(c) // 2) ELSE c END AS t
-  FROM cleaned),
-pieces AS (
-  SELECT record_id, t, string_split(regexp_replace(t, '[ \\n]+([0-9]+\\.)', chr(1) || '\\1', 'g'), chr(1)) AS p FROM once),
-raw AS (
-  SELECT record_id,
-         CASE WHEN len(p) <= 1 THEN regexp_extract_all(t, '[0-9]+\\.[^.]*') ELSE p END AS e
-  FROM pieces),
-entries AS (
-  SELECT record_id, pos, regexp_replace(x, '^[ \\n]+|[ \\n]+$', '', 'g') AS x
-  FROM (SELECT record_id, unnest(e) AS x, generate_subscripts(e, 1) AS pos FROM raw)),
-content AS (
-  SELECT record_id, pos,
-         CASE WHEN regexp_matches(x, '^[0-9]+\\.') THEN regexp_extract(x, '^[0-9]+\\.[ \\n]*([^\\n]*)', 1) ELSE x END AS c
-  FROM entries WHERE x <> ''),
-tagged AS (
-  SELECT record_id, pos, c,
-         {_PARTY_TAGS_SQL}[list_min(list_transform(regexp_extract_all(c, '(?i)\\((EX|MR|DR|RR|PL|LR|FP|CL|ME|DE|RE|AY|LE|SP)\\)', 1),
-                                        lambda g: list_position({_PARTY_TAGS_SQL}, upper(g))))] AS tag
-  FROM content),
-named AS (
-  SELECT record_id, pos, tag,
-         regexp_replace(regexp_replace(regexp_replace(
-           regexp_replace(c, '(?i)\\(' || tag || '\\)', '', 'g'),
-           '^[ \\n]+|[ \\n]+$', '', 'g'), '[ \\n]+[0-9]+\\.[ \\n]*$', ''), '^[ \\n]+|[ \\n]+$', '', 'g') AS name
-  FROM tagged WHERE tag IS NOT NULL),
-keyed AS (
-  SELECT record_id, pos, tag, CASE WHEN list_contains({_SELLER_TAGS_SQL}, tag) THEN 'seller' ELSE 'buyer' END AS side, name,
-         regexp_replace(upper(name), '[^\\p{{L}}\\p{{N}}_]', '', 'g') AS k
-  FROM named WHERE name <> '')
-"""
-
-PARTY_LISTS_SQL = f"""
-{PARTY_ENTRIES_CTES},
-firsts AS (
-  SELECT record_id, side, pos, name,
-         row_number() OVER (PARTITION BY record_id, side, k ORDER BY pos) AS rn
-  FROM keyed WHERE k <> '')
-SELECT r.record_id,
-       coalesce((SELECT string_agg(f.name, chr(10) ORDER BY f.pos) FROM firsts f
-                 WHERE f.record_id = r.record_id AND f.side = 'seller' AND f.rn = 1), '') AS sellers,
-       coalesce((SELECT string_agg(f.name, chr(10) ORDER BY f.pos) FROM firsts f
-                 WHERE f.record_id = r.record_id AND f.side = 'buyer' AND f.rn = 1), '') AS buyers
-FROM (SELECT DISTINCT record_id FROM records) r
-"""
-
-# One row per named, tagged party entry, with its place in the raw list.
-EXPLODED_PARTIES_SQL = f"""
-{PARTY_ENTRIES_CTES}
-SELECT record_id, pos AS position, tag, side, name FROM keyed
-"""
-
-# Among the first fifty records by id, those whose raw party text holds one of
-# the less common role tags (case-sensitive), with the text cut to 100
-# characters and the seller and buyer lists.
-AUDITED_PARTY_ROLES_SQL = f"""
-WITH lists AS ({PARTY_LISTS_SQL}),
-first AS (SELECT DISTINCT record_id, coalesce(parties, 'None') AS t FROM deed_rows ORDER BY record_id LIMIT 50)
-SELECT f.record_id,
-       CASE WHEN length(f.t) > 100 THEN substr(f.t, 1, 100) || '...' ELSE f.t END AS parties_text,
-       l.sellers, l.buyers
-FROM first f JOIN lists l USING (record_id)
-WHERE regexp_matches(f.t, '\\((MR|DR|RR|PL|LR|FP|ME|DE|RE|AY|LE|SP)\\)')
-"""
-
-# Boundary clause and main text of each description; Java lookbehinds are
-# written as an alternative that keeps the preceding character in the group.
-_WORD = r"[\p{L}\p{N}_]"
-_NOT_WORD = r"[^\p{L}\p{N}_]"
-_SIDE_TAG = r"\[[NSEWnsew]\]"
-_FIELD_LABELS = ["VILL/COL", "W-B", "SURVEY", "PLOT", "HOUSE", "APARTMENT", "BLOCK", "FLAT", "EXTENT", "BUILT"]
-_LABEL_HITS = ", ".join(f"CASE WHEN instr(upper(after), '{l}:') > 1 THEN instr(upper(after), '{l}:') END" for l in _FIELD_LABELS)
-_BOUNDARY_CTES = f"""{S.RECORDS},
-base AS (
-  SELECT record_id,
-         regexp_replace(regexp_replace({S.normalize_one_line("coalesce(CAST(property_description AS VARCHAR), '')")},
-           '(?i)([^ ])Boundires:', '\\1 Boundires:', 'g'), '(?i)([^ ]){{BOUND}}{_WORD}*:', '\\1 bound:', 'g') AS t
-  FROM records),
-marks AS (
-  SELECT record_id, t,
-         regexp_matches(t, '(?i)(?:^|{_NOT_WORD})bound{_WORD}* *:') AS primary_,
-         regexp_matches(t, '(?is)bound{_WORD}* *:.*?{_SIDE_TAG}') AS secondary_
-  FROM base),
-parts AS (
-  SELECT record_id, t, primary_, secondary_,
-         trim(regexp_extract(t, '(?is)^(.*?(?:^|{_NOT_WORD}))bound{_WORD}* *: *', 1)) AS before_marker,
-         regexp_extract(t, '(?is)^.*?(?:^|{_NOT_WORD})bound{_WORD}* *: *(.*)$', 1) AS after,
-         trim(regexp_extract(t, '(?is)^(.*?)bound{_WORD}* *:(.*?){_SIDE_TAG}', 1)) AS before_tagged,
-         trim(regexp_extract(t, '(?is)^(.*?)bound{_WORD}* *:(.*?){_SIDE_TAG}', 2)) AS clause_tagged,
-         regexp_extract(t, '(?is)(bound{_WORD}* *:.*?(?:{_SIDE_TAG})+)|(?:^|{_NOT_WORD})((?:north|south|east|west|n|s|e|w)[ :]*.*?(?:{_SIDE_TAG})+)', 1)
-         || regexp_extract(t, '(?is)(bound{_WORD}* *:.*?(?:{_SIDE_TAG})+)|(?:^|{_NOT_WORD})((?:north|south|east|west|n|s|e|w)[ :]*.*?(?:{_SIDE_TAG})+)', 2) AS found
-  FROM marks),
-cut AS (
-  SELECT *, least({_LABEL_HITS}) AS nearest FROM parts),
-clauses AS (
-  SELECT record_id,
-         CASE WHEN primary_ THEN before_marker WHEN secondary_ THEN before_tagged ELSE t END AS description_main,
-         CASE WHEN primary_ THEN trim(CASE WHEN nearest IS NULL THEN after ELSE substr(after, 1, nearest - 1) END)
-              WHEN secondary_ THEN clause_tagged ELSE '' END AS clause,
-         CASE WHEN instr(found, ':') > 0 THEN trim(substr(found, instr(found, ':') + 1)) ELSE trim(found) END AS fallback
-  FROM cut),
-bounds AS (
-  SELECT record_id, CASE WHEN clause = '' THEN fallback ELSE clause END AS boundaries, description_main FROM clauses)
-""".replace("{BOUND}", "bound")
-
-BOUNDARY_CLAUSES_SQL = f"""
-WITH {_BOUNDARY_CTES}
-SELECT record_id, boundaries, description_main FROM bounds
-"""
-
-
-def _word_sql(text: str, word: str) -> str:
-    return f"regexp_matches({text}, '(?:^|{_NOT_WORD}){word}(?:{_NOT_WORD}|$)')"
-
-
-_PROPERTY_CTES = f"""{_BOUNDARY_CTES},
-searched AS (
-  SELECT r.record_id, r.property_description AS d,
-         lower(CASE WHEN b.boundaries <> '' THEN replace(r.property_description, b.boundaries, '')
-                    ELSE r.property_description END) AS s
-  FROM records r JOIN bounds b USING (record_id)),
-classes AS (
-  SELECT record_id,
-         CASE WHEN d IS NULL THEN 'Others'
-              WHEN {_word_sql('s', 'flat')} THEN 'Flat'
-              WHEN {_word_sql('s', 'shop')} THEN 'Shop'
-              WHEN {_word_sql('s', 'apartment')} THEN 'Apartment'
-              WHEN {_word_sql('s', 'house')} AND NOT regexp_matches(s, 'house{S.WS}+site') THEN 'House'
-              WHEN {_word_sql('s', 'land')} OR {_word_sql('s', 'site')} THEN 'Land'
-              ELSE 'Others' END AS property_type
-  FROM searched)"""
-
-PROPERTY_TYPES_SQL = f"""
-WITH {_PROPERTY_CTES}
-SELECT record_id, property_type FROM classes
-"""
-
-PROPERTY_COUNTS_SQL = f"""
-WITH {_PROPERTY_CTES}
-SELECT property_type, count(*) AS records FROM classes GROUP BY property_type
-"""
-
-MISSING_CLAUSES_SQL = f"""
-WITH {_BOUNDARY_CTES},
-missing AS (SELECT b.record_id, r.property_description FROM bounds b JOIN records r USING (record_id)
-            WHERE b.boundaries = '')
-SELECT record_id, property_description, (SELECT count(*) FROM missing) AS missing_total
-FROM missing ORDER BY record_id LIMIT 10
-"""

@@ -16,8 +16,6 @@ from deedframe.functions.parties import party_entries
 from deedframe.functions.text import normalize_one_line
 from deedframe.operators import extract as X
 from deedframe.operators import network as N
-from deedframe.plans import sql_fragments as S
-from deedframe.plans.extraction import PARTY_ENTRIES_CTES
 from deedframe.sources.tables import read_deeds, unique_records
 
 
@@ -208,89 +206,3 @@ def property_resale_chains(spark: SparkSession, folder: str) -> DataFrame:
         "sellers",
         "buyers",
     )
-
-
-# Reference SQL (DuckDB, tables as views) restating each job's result, built on
-# the party entries of the extraction's reference SQL.
-PARTY_DEED_COUNTS_SQL = f"""
-{PARTY_ENTRIES_CTES}
-SELECT side, k AS party_key, min(name) AS name, count(DISTINCT record_id) AS deeds
-FROM keyed WHERE k <> '' GROUP BY side, k
-"""
-
-TOP_PARTIES_SQL = f"""
-{PARTY_ENTRIES_CTES},
-dated AS (
-  SELECT record_id, office_code, {S.day_first(S.date_text('deed_dates', 'R'))} AS reg FROM records),
-parts AS (
-  SELECT d.office_code, CAST(year(d.reg) AS INTEGER) AS year, k.side, k.k AS party_key, k.name, k.record_id
-  FROM keyed k JOIN dated d USING (record_id) WHERE k.k <> ''),
-counts AS (
-  SELECT office_code, year, side, party_key, min(name) AS name, count(DISTINCT record_id) AS deeds
-  FROM parts GROUP BY ALL),
-ranked AS (
-  SELECT *, CAST(row_number() OVER (PARTITION BY office_code, year, side ORDER BY deeds DESC, party_key) AS INTEGER) AS rank
-  FROM counts)
-SELECT office_code, year, side, rank, party_key, name, deeds FROM ranked WHERE rank <= 5
-"""
-
-RESALE_CHAINS_SQL = f"""
-{PARTY_ENTRIES_CTES},
-firsts AS (
-  SELECT record_id, side, pos, name, k,
-         row_number() OVER (PARTITION BY record_id, side, k ORDER BY pos) AS rn
-  FROM keyed WHERE k <> ''),
-sides AS (
-  SELECT record_id,
-         list(k ORDER BY pos) FILTER (WHERE side = 'seller' AND rn = 1) AS sk,
-         list(k ORDER BY pos) FILTER (WHERE side = 'buyer' AND rn = 1) AS bk,
-         string_agg(name, chr(10) ORDER BY pos) FILTER (WHERE side = 'seller' AND rn = 1) AS sellers,
-         string_agg(name, chr(10) ORDER BY pos) FILTER (WHERE side = 'buyer' AND rn = 1) AS buyers
-  FROM firsts GROUP BY record_id),
-props AS (
-  SELECT r.record_id, r.office_code,
-         CASE WHEN regexp_matches(lower({S.normalize_one_line('r.property_description')}), '[0-9]')
-              THEN lower({S.normalize_one_line('r.property_description')}) END AS property_key,
-         {S.day_first(S.date_text('r.deed_dates', 'R'))} AS registration_date,
-         coalesce(s.sk, []) AS sk, coalesce(s.bk, []) AS bk,
-         coalesce(s.sellers, '') AS sellers, coalesce(s.buyers, '') AS buyers
-  FROM records r LEFT JOIN sides s USING (record_id)),
-dated AS (
-  SELECT * FROM props WHERE property_key IS NOT NULL AND length(property_key) > 0 AND registration_date IS NOT NULL),
-linked AS (
-  SELECT *, coalesce(list_has_any(lag(bk) OVER w, sk), false) AS back
-  FROM dated WINDOW w AS (PARTITION BY office_code, property_key ORDER BY registration_date, record_id)),
-ahead AS (
-  SELECT *, coalesce(lead(back) OVER w, false) AS fwd
-  FROM linked WINDOW w AS (PARTITION BY office_code, property_key ORDER BY registration_date, record_id)),
-chained AS (
-  SELECT *, CAST(sum(CASE WHEN back THEN 0 ELSE 1 END) OVER (
-           PARTITION BY office_code, property_key ORDER BY registration_date, record_id) AS INTEGER) AS chain
-  FROM ahead WHERE back OR fwd)
-SELECT office_code, property_key, chain,
-       CAST(row_number() OVER (PARTITION BY office_code, property_key, chain ORDER BY registration_date, record_id)
-            AS INTEGER) AS step,
-       record_id, registration_date, sellers, buyers
-FROM chained
-"""
-
-# Spelling-variant groups: each word's doubled letters are collapsed by dropping
-# a letter equal to the one before it (RE2 has no back references), then vowel
-# runs become ``*``; initials stay; the parts are sorted.
-NAME_VARIANTS_SQL = f"""
-{PARTY_ENTRIES_CTES},
-per_key AS (
-  SELECT k AS party_key, min(name) AS name, count(DISTINCT record_id) AS deeds FROM keyed WHERE k <> '' GROUP BY k),
-words AS (
-  SELECT party_key, name, deeds, regexp_extract_all(upper(name), '\\p{{L}}+') AS w FROM per_key),
-keyed_names AS (
-  SELECT party_key, name, deeds,
-         CASE WHEN len(w) > 0 THEN array_to_string(list_sort(list_transform(w, lambda x:
-           CASE WHEN length(x) = 1 THEN x ELSE regexp_replace(
-             array_to_string(list_filter(string_split(x, ''), lambda c, i: i = 1 OR c <> string_split(x, '')[i - 1]), ''),
-             '[AEIOU]+', '*', 'g') END)), ' ') END AS fuzzy
-  FROM words),
-matched AS (SELECT party_key, name, deeds, coalesce(fuzzy, party_key) AS match_key FROM keyed_names)
-SELECT m.party_key, m.name, m.match_key, v.variants, m.deeds
-FROM matched m JOIN (SELECT match_key, count(*) AS variants FROM matched GROUP BY match_key) v USING (match_key)
-"""

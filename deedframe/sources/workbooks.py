@@ -20,6 +20,7 @@ from __future__ import annotations
 import io
 import os
 import re
+import uuid
 import zipfile
 from xml.etree.ElementTree import iterparse
 from xml.sax.saxutils import escape
@@ -334,6 +335,8 @@ def read_workbooks(
                     if len(out) >= 10_000:
                         yield pd.DataFrame(out, columns=schema.fieldNames())
                         out = []
+                if header is None and required is not None:
+                    raise ValueError(f"workbook {name} has no {required!r} column: its first sheet is empty")
                 if out:
                     yield pd.DataFrame(out, columns=schema.fieldNames())
 
@@ -375,6 +378,8 @@ def export_workbooks(df: DataFrame, folder: str, by: str, key: str, columns: lis
     base = folder.rstrip("/")
     if base.startswith("file:"):
         base = base[5:]
+    if re.match("[A-Za-z][A-Za-z0-9+.-]*:", base):
+        raise ValueError(f"workbooks are written through a mounted folder that all executors share, not to {folder!r}")
     rows = df.select(
         _col(by).cast("string").alias("_shard"), _col(key).alias("_key"), *[_col(c).cast("string").alias(f"_c{i}") for i, c in enumerate(columns)]
     )
@@ -384,16 +389,24 @@ def export_workbooks(df: DataFrame, folder: str, by: str, key: str, columns: lis
         writer = None
         shard = None
         done = []
+
+        def finish():
+            # A retried or repeated attempt writes its own file; the last complete one stays.
+            rows = writer.close()
+            path = f"{base}/{by}={shard}.xlsx"
+            os.replace(writer.path, path)
+            done.append((shard, path, rows))
+
         for batch in batches:
             for rec in batch.itertuples(index=False):
                 if writer is None or rec[0] != shard:
                     if writer is not None:
-                        done.append((shard, writer.path, writer.close()))
+                        finish()
                     shard = rec[0]
-                    writer = WorkbookWriter(f"{base}/{by}={shard}.xlsx", list(columns))
+                    writer = WorkbookWriter(f"{base}/.{by}={shard}.{uuid.uuid4().hex}.part", list(columns))
                 writer.add([None if (v is None or (isinstance(v, float) and pd.isna(v))) else v for v in rec[2:]])
         if writer is not None:
-            done.append((shard, writer.path, writer.close()))
+            finish()
         if done:
             yield pd.DataFrame(done, columns=["shard", "path", "rows"])
 

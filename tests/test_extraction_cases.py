@@ -3,6 +3,8 @@
 All texts are made up for the tests.
 """
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,18 +21,20 @@ DESCRIPTIONS = [
      {"VILL/COL": "HILLTOP-1", "W-B": "8-3", "HOUSE": "8-3-1", "EXTENT": "190.5SQ.Yd", "Boundires": "[N]: SHOP"}, "1714.50", "", "House"),
     ("D3", "vill / col: LAKEVIEW/HOUSE SITE PLOT 12 EXTENT: 200SQ.YdsBoundires: [E]: ROAD",
      {"VILL/COL": "LAKEVIEW/HOUSE SITE", "PLOT": "12", "EXTENT": "200SQ.Yds", "Boundires": "[E]: ROAD"}, "1800.00", "", "Land"),
-    ("D4", "PLOT: 5 EXTENT: 190 SQ.Yd", {"PLOT": "5", "EXTENT": "SQ.Yd"}, "", "", "Others"),
-    ("D5", "PLOT: HOUSE: 1-2 EXTENT: 10SQ.Yds", {"PLOT": "HOUSE: 1-2", "HOUSE": "1-2", "EXTENT": "10SQ.Yds"}, "90.00", "", "House"),
-    ("D6", "PLOT : 5", {"PLOT": ": 5"}, "", "", "Others"),
-    ("D7", "PLOT: 5 Boundires: [N]: ROAD EXTENT: 100SQ.Yds", {"PLOT": "5", "Boundires": "[N]: ROAD"}, "", "", "Others"),
-    ("D8", "PLOT: 5 EXTENT: 100SQ.Yds [N] ROAD [S] LANE", {"PLOT": "5", "EXTENT": "100SQ.Yds", "Boundires": "100SQ.Yds [N]"}, "900.00", "", "Others"),
-    ("D9", "HOUSE: 4 Boundires: [N]:  FLAT 2", {"HOUSE": "4", "Boundires": "[N]: FLAT 2"}, "", "", "Flat"),
-    ("D10", "EXTENT: 1,200SQ.Yds BUILT: 1,250 SQ.FT", {"EXTENT": "1,200SQ.Yds", "BUILT": "1,250 SQ.FT"}, "1800.00", "250.00", "Others"),
-    ("D11", "PLOT: 9Boundires : OPEN [N] ROAD", {"PLOT": "9", "Boundires": "OPEN"}, "", "", "Others"),
-    ("D12", "APARTMENT: SAI APARTMENT FLAT: 101", {"APARTMENT": "SAI", "FLAT": "101"}, "", "", "Flat"),
-    ("D13", "VILL/COL: X/OPEN PLOT W-B: 0-0 PLOT: 7", {"VILL/COL": "X/OPEN", "W-B": "0-0", "PLOT": "W-B: 0-0"}, "", "", "Others"),
+    ("D4", "PLOT: 5 EXTENT: 190 SQ.Yd", {"PLOT": "5", "EXTENT": "190 SQ.Yd"}, "1710.00", "", "Others"),
+    ("D5", "PLOT: HOUSE: 1-2 EXTENT: 10SQ.Yds", {"HOUSE": "1-2", "EXTENT": "10SQ.Yds"}, "90.00", "", "House"),
+    ("D6", "PLOT : 5", {"PLOT": "5"}, "", "", "Others"),
+    ("D7", "PLOT: 5 Boundires: [N]: ROAD EXTENT: 100SQ.Yds", {"PLOT": "5", "EXTENT": "100SQ.Yds", "Boundires": "[N]: ROAD"}, "900.00", "", "Others"),
+    ("D8", "PLOT: 5 EXTENT: 100SQ.Yds [N] ROAD [S] LANE", {"PLOT": "5", "EXTENT": "100SQ.Yds", "Boundires": "[N] ROAD [S] LANE"}, "900.00", "", "Others"),
+    ("D9", "HOUSE: 4 Boundires: [N]:  FLAT 2", {"HOUSE": "4", "Boundires": "[N]: FLAT 2"}, "", "", "House"),
+    ("D10", "EXTENT: 1,200SQ.Yds BUILT: 1,250 SQ.FT", {"EXTENT": "1,200SQ.Yds", "BUILT": "1,250 SQ.FT"}, "10800.00", "1250.00", "Others"),
+    ("D11", "PLOT: 9Boundires : OPEN [N] ROAD", {"PLOT": "9", "Boundires": "OPEN [N] ROAD"}, "", "", "Others"),
+    ("D12", "APARTMENT: SAI APARTMENT FLAT: 101", {"APARTMENT": "SAI APARTMENT", "FLAT": "101"}, "", "", "Flat"),
+    ("D13", "VILL/COL: X/OPEN PLOT W-B: 0-0 PLOT: 7", {"VILL/COL": "X/OPEN PLOT", "W-B": "0-0", "PLOT": "7"}, "", "", "Others"),
     ("D14", "LAKEVIEW Boundires: [N]: ROAD", {"Boundires": "[N]: ROAD"}, "", "", "Others"),
-    ("D15", "PLOT: 1 Boundires: EXTENT: 5SQ.Yds BUILT: 9SQ.FT", {"PLOT": "1", "Boundires": "EXTENT: 5SQ.Yds"}, "", "", "Others"),
+    ("D15", "PLOT: 1 Boundires: EXTENT: 5SQ.Yds BUILT: 9SQ.FT", {"PLOT": "1", "EXTENT": "5SQ.Yds", "BUILT": "9SQ.FT"}, "45.00", "9.00", "Others"),
+    ("D18", "PLOT 12 EXTENT 140 SQ.Yds ACBOUNDARIES : [N]: GOVT LAND [S]: PLOT NO 4 BUILT: 900Sq.Ft",
+     {"PLOT": "12", "EXTENT": "140 SQ.Yds AC", "Boundires": "[N]: GOVT LAND [S]: PLOT NO 4", "BUILT": "900Sq.Ft"}, "1260.00", "900.00", "Others"),
     ("D16", "FLATS NEAR SHOPPING CENTRE", {}, "", "", "Others"),
     ("D17", None, {}, "", "", "Others"),
 ]
@@ -40,7 +44,7 @@ DESCRIPTIONS = [
 def described(spark):
     df = spark.createDataFrame([(c[0], c[1]) for c in DESCRIPTIONS], "case string, d string")
     out = X.extract_property_fields(df, "d")
-    out = X.classify_property(out, "d", boundaries="Boundires", out="cls")
+    out = X.classify_property(out, "d", out="cls")
     return {r["case"]: r for r in out.collect()}
 
 
@@ -54,6 +58,20 @@ def test_description_case(described, case):
     assert row["cls"] == cls
 
 
+def test_long_descriptions_take_time_in_proportion(spark):
+    """Ten times the text without any side tag must not take a hundred times as long."""
+
+    def seconds(words):
+        text = "near some noted site with no sides " * words
+        df = spark.range(60).select(F.concat(F.lit(text), F.col("id").cast("string")).alias("d")).coalesce(1)
+        started = time.monotonic()
+        X.extract_property_fields(df, "d").write.format("noop").mode("overwrite").save()
+        return time.monotonic() - started
+
+    seconds(60)
+    assert seconds(3000) < 40 * max(seconds(300), 0.2)
+
+
 AREAS = [
     ("190 SQ.Yd", "1710.00", ""), ("190sqyds", "1710.00", ""), ("190SQ. Yd", "", ""),
     ("1.2.3SQ.Yd", "", ""), ("10.125SQ.Yd", "91.12", ""), ("50SQ. FT", "", "50.00"),
@@ -106,14 +124,16 @@ PARTIES = [
     ("N1", "1.(EX)RAVI KUMAR 2.(CL)SITA DEVI", "RAVI KUMAR", "SITA DEVI"),
     ("N2", "1.(EX)K.RAO 2.(ex)k rao 3.(EX)ANIL 4.(CL)K.RAO", "K.RAO\nANIL", "K.RAO"),
     ("N3", "1.(MR)RAVI 2.(ME)BANK1.(MR)RAVI 2.(ME)BANK", "RAVI", "BANK"),
-    ("N4", "1.(EX)K.RAO", "K", ""),
-    ("N5", "(EX)RAVI", "", ""),
+    ("N4", "1.(EX)K.RAO", "K.RAO", ""),
+    ("N5", "(EX)RAVI", "RAVI", ""),
     ("N6", "(EX)RAVI 2.(CL)SITA", "RAVI", "SITA"),
-    ("N7", "1.(EX)RAVI\nKUMAR 2.(CL)SITA", "RAVI", "SITA"),
-    ("N8", "1.RAVI (DR) KUMAR 2.(XX)ANIL 3.(DE)--", "RAVI  KUMAR", ""),
-    ("N9", "1.(EX)RAVI2.(CL)SITA", "RAVI2", ""),
-    ("N10", "1.(EX)(CL)RAVI 2.(CL)SITA", "(CL)RAVI", "SITA"),
+    ("N7", "1.(EX)RAVI\nKUMAR 2.(CL)SITA", "RAVI KUMAR", "SITA"),
+    ("N8", "1.RAVI (DR) KUMAR 2.(XX)ANIL 3.(DE)--", "RAVI KUMAR", ""),
+    ("N9", "1.(EX)RAVI2.(CL)SITA", "RAVI", "SITA"),
+    ("N10", "1.(EX)(CL)RAVI 2.(CL)SITA", "RAVI", "SITA"),
     ("N11", "1.RAVI (EX)2. 3.(CL)SITA", "RAVI", "SITA"),
+    ("N13", "1.(EX)RAVI 2.(CL)SITA 1.(EX)RAVI 2.(CL)SITA", "RAVI", "SITA"),
+    ("N14", "(ex)raluanna\nl kahaumar (CL)SITA", "raluanna l kahaumar", "SITA"),
     ("N12", None, "", ""),
 ]
 

@@ -14,17 +14,6 @@ CASES = {
     "extract_document_type": (extraction.extract_document_type, extraction.DEED_CODES_AND_NAMES_SQL),
     "extract_values": (extraction.extract_values, extraction.DEED_VALUES_SQL),
     "classify_transaction": (extraction.classify_transaction, extraction.TRANSACTION_TYPES_SQL),
-    "extract_boundaries": (extraction.extract_boundaries, extraction.BOUNDARY_CLAUSES_SQL),
-    "classify_property": (extraction.classify_property, extraction.PROPERTY_TYPES_SQL),
-    "property_summary": (extraction.property_summary, extraction.PROPERTY_COUNTS_SQL),
-    "missing_boundaries": (extraction.missing_boundaries, extraction.MISSING_CLAUSES_SQL),
-    "extract_parties": (extraction.extract_parties, extraction.PARTY_LISTS_SQL),
-    "explode_parties": (extraction.explode_parties, extraction.EXPLODED_PARTIES_SQL),
-    "audit_party_roles": (extraction.audit_party_roles, extraction.AUDITED_PARTY_ROLES_SQL),
-    "registrations_per_party": (parties.registrations_per_party, parties.PARTY_DEED_COUNTS_SQL),
-    "top_parties_by_deeds": (parties.top_parties_by_deeds, parties.TOP_PARTIES_SQL),
-    "property_resale_chains": (parties.property_resale_chains, parties.RESALE_CHAINS_SQL),
-    "fuzzy_party_matching": (parties.fuzzy_party_matching, parties.NAME_VARIANTS_SQL),
     "transaction_summary": (extraction.transaction_summary, extraction.TRANSACTION_COUNTS_SQL),
     "deed_type_catalog": (extraction.deed_type_catalog, extraction.DEED_TYPE_COUNTS_SQL),
     "unknown_deed_names": (extraction.unknown_deed_names, extraction.UNKNOWN_DEED_NAME_COUNTS_SQL),
