@@ -54,10 +54,13 @@ def _contrast(toxic: Counter, ordinary: Counter, n_toxic: int, n_ordinary: int)
     return result
 
 
-def _telling_strings(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> list[bytes]:
-    """Strings that mark toxic texts, the most frequent first, from each text's distinct words."""
+def _telling_strings(toxic: list[str], ordinary: list[str]) -> list[bytes]:
+    """Strings that mark toxic texts, the most frequent first, from the words of both kinds of text."""
     sizes = len(toxic), len(ordinary)
-    words = [Counter(w for text in texts for w in text) for texts in (toxic, ordinary)]
+    words = [Counter(), Counter()]
+    for texts, into in zip((toxic, ordinary), words, strict=True):
+        for text in texts:
+            into.update({_bare(w) for w in _words(text)})
     grams: list[Counter] = [Counter(), Counter()]
     for counts, into in zip(words, grams, strict=True):
         for word, n in counts.items():
@@ -166,18 +169,18 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     """
     rows = labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).alias("label"))
     counts = {r.label: r["count"] for r in rows.where("label in (0, 1)").groupBy("label").count().collect()}
-    texts, words = {}, {}
+    texts = {}
     for label in (0, 1):
         drawn = rows.where(F.col("label") == label).orderBy(F.xxhash64("text"), "text").limit(sample_size).collect()
         texts[label] = sorted({r.text for r in drawn})
-        words[label] = [{_bare(w) for w in _words(text)} for text in texts[label]]
+        del drawn
     total = sum(counts.values())
     if len(counts) < 2:
         share = min(max(counts.get(1, 0) / total if total else 0.0, 1e-6), 1 - 1e-6)
         return ToxicityModel(b"", b"", (float(np.log(share / (1 - share))), 0.0, 0.0, 0.0, 0.0))
     frequent = Counter(w for text in texts[0] for w in _words(text)).most_common(ORDINARY_BYTES // 4)
     ordinary = _joined((w for w, _ in frequent), ORDINARY_BYTES, b" ")
-    toxic = _joined(_telling_strings(words[1], words[0]), TOXIC_BYTES, b"")
+    toxic = _joined(_telling_strings(texts[1], texts[0]), TOXIC_BYTES, b"")
     savings = WindowSavings(ordinary, toxic)
     features = np.array([savings(text) for label in (0, 1) for text in texts[label]])
     labels = np.repeat([0.0, 1.0], [len(texts[0]), len(texts[1])])
