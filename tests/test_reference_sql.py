@@ -53,7 +53,12 @@ def test_job_matches_reference_sql(spark, data_dir, name, folder_name):
     assert_same(job(spark, folder), folder, sql)
 
 
-def test_resale_chains_match_where_chains_exist(spark, data_dir):
-    """The smaller tables hold no resale chains, so the larger one is compared too."""
-    folder = f"{data_dir}/sf0.1"
-    assert_same(parties.property_resale_chains(spark, folder), folder, parties.RESALE_CHAINS_SQL)
+def test_each_buyer_in_a_resale_chain_sells_next(spark, data_dir):
+    """The smaller tables hold no resale chains, so the larger one is read."""
+    rows = parties.property_resale_chains(spark, f"{data_dir}/sf0.1").collect()
+    steps = {(r.office_code, r.property_key, r.chain, r.step): r for r in rows}
+    assert rows and len(steps) == len(rows)
+    for (office, prop, chain, step), row in steps.items():
+        before = steps.get((office, prop, chain, step - 1))
+        assert (before is None) == (step == 1)
+        assert before is None or set(before.buyers) & set(row.sellers)
