@@ -1,11 +1,11 @@
 """Toxicity scores from compression distance.
 
-Two zstandard dictionaries are built from labelled texts: one of ordinary
-language, one of the same ordinary language plus the strings that mark toxic
-texts. A window of text that compresses better with the toxic dictionary holds
-such strings; in all other windows the two lengths are nearly equal. How much is
-saved over a text's windows is turned into a probability by a calibration fitted
-on the same labelled sample.
+Two zstandard dictionaries are built from labelled texts. Both hold the same
+ordinary language; before it, one holds the words that mark toxic texts, the
+other what is left of those words without their telling beginnings. A window of
+text that compresses better with the first holds such words; in all other
+windows the two lengths are nearly equal. How much is saved over a text's windows
+is turned into a probability by a calibration fitted on the same labelled sample.
 
 The dictionaries are small and fitted on a bounded sample (``sample_size`` texts
 of each class); every text is then scored whole, window by window, where it was
@@ -14,7 +14,7 @@ read.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -25,12 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-GRAM = 5
-WINDOW_WORDS = 24
+WINDOW_WORDS = 12
 ORDINARY_BYTES = 60_000
 TOXIC_BYTES = 8_000
-#: How many standard errors more often toxic texts hold a string than ordinary ones.
+#: Lengths in bytes of the word beginnings that are compared, a leading blank included.
+STEM_BYTES = range(5, 13)
+#: How many standard errors more often toxic texts hold a beginning than ordinary ones.
 TELLING = 6.0
+#: A toxic text with this many telling beginnings supports no further ones.
+EXPLAINED = 3
+#: Bytes saved in a window that holds a toxic word.
+CLEAR_SAVING = 3
 
 
 def _words(text: str) -> list[bytes]:
@@ -42,52 +47,61 @@ def _bare(word: bytes) -> bytes:
     return b" " + word.strip(b".,;:!?\"'()") + b" "
 
 
-def _contrast(toxic: Counter, ordinary: Counter, n_toxic: int, n_ordinary: int) -> dict[bytes, float]:
-    """Standard errors by which each string's share of toxic texts exceeds its share of ordinary ones."""
-    result = {}
-    for string, t in toxic.items():
-        if t >= 3:
-            o = ordinary[string]
-            share = min((t + o) / (n_toxic + n_ordinary), 0.999)
-            error = (share * (1 - share) * (1 / n_toxic + 1 / n_ordinary)) ** 0.5
-            result[string] = (t / n_toxic - o / n_ordinary) / error
-    return result
+def _stems(text: str) -> set[bytes]:
+    """The beginnings of a text's words, and the words themselves."""
+    words = {_bare(w) for w in _words(text)}
+    return words.union(w[:n] for w in words for n in STEM_BYTES if n < len(w))
 
 
-def _telling_strings(toxic: list[str], ordinary: list[str]) -> list[bytes]:
-    """Strings that mark toxic texts, the most frequent first, from the words of both kinds of text."""
+def _contrast(toxic: int, ordinary: int, n_toxic: int, n_ordinary: int) -> float:
+    """Standard errors by which a share of toxic texts exceeds one of ordinary texts."""
+    share = min((toxic + ordinary) / (n_toxic + n_ordinary), 0.999)
+    error = (share * (1 - share) * (1 / n_toxic + 1 / n_ordinary)) ** 0.5
+    return (toxic / n_toxic - ordinary / n_ordinary) / error if error else 0.0
+
+
+def _telling_stems(toxic: list[str], ordinary: list[str]) -> tuple[bytes, ...]:
+    """Beginnings of words that mark toxic texts.
+
+    The most telling come first. Each next one has to tell among the texts that
+    those before it leave unexplained, so that the other words of a toxic text
+    with many near copies are not taken for toxic ones.
+    """
     sizes = len(toxic), len(ordinary)
-    words = [Counter(), Counter()]
-    for texts, into in zip((toxic, ordinary), words, strict=True):
-        for text in texts:
-            into.update({_bare(w) for w in _words(text)})
-    grams: list[Counter] = [Counter(), Counter()]
-    for counts, into in zip(words, grams, strict=True):
-        for word, n in counts.items():
-            for gram in {word[i : i + GRAM] for i in range(len(word) - GRAM + 1)}:
-                into[gram] += n
-    telling = {g for g, errors in _contrast(*grams, *sizes).items() if errors > TELLING}
-
-    def stretches(word: bytes) -> Iterator[bytes]:
-        """The parts of a word that telling grams cover."""
-        start = end = 0
-        for i in range(len(word) - GRAM + 1):
-            if word[i : i + GRAM] in telling:
-                if i > end or not end:
-                    if end:
-                        yield word[start:end]
-                    start = i
-                end = i + GRAM
-        if end:
-            yield word[start:end]
-
-    runs: list[Counter] = [Counter(), Counter()]
-    for counts, into in zip(words, runs, strict=True):
-        for word, n in counts.items():
-            for run in set(stretches(word)):
-                into[run] += n
-    kept = [run for run, errors in _contrast(*runs, *sizes).items() if errors > TELLING / 2]
-    return sorted(kept, key=lambda run: (-runs[0][run], run))
+    counts = Counter(stem for text in toxic for stem in _stems(text))
+    in_toxic = {stem: n for stem, n in counts.items() if n >= 3}
+    del counts
+    in_ordinary = Counter(stem for text in ordinary for stem in _stems(text) & in_toxic.keys())
+    excess = {
+        stem: n / sizes[0] - in_ordinary[stem] / sizes[1]
+        for stem, n in in_toxic.items()
+        if _contrast(n, in_ordinary[stem], *sizes) > TELLING
+    }
+    holders = defaultdict(list)
+    for i, text in enumerate(toxic):
+        for stem in _stems(text) & excess.keys():
+            holders[stem].append(i)
+    explained = np.zeros(len(toxic), int)
+    chosen: list[bytes] = []
+    for stem in sorted(excess, key=lambda s: (-excess[s], len(s), s)):
+        if any(stem.startswith(c) or c.startswith(stem) for c in chosen):
+            continue
+        open_texts = int((explained[holders[stem]] < EXPLAINED).sum())
+        if _contrast(open_texts, in_ordinary[stem], *sizes) > TELLING:
+            chosen.append(stem)
+            explained[holders[stem]] += 1
+    return tuple(chosen)
+
+
+def _dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
+    """The contents of the ordinary and of the toxic dictionary."""
+    stems = _telling_stems(toxic, ordinary)
+    marked = Counter(w for text in toxic for w in {_bare(w) for w in _words(text)} if w.startswith(stems))
+    marked_words = [w for w, _ in marked.most_common()]
+    rests = [w[next(len(s) for s in stems if w.startswith(s)) - 1 :] for w in marked_words]
+    frequent = Counter(w for text in ordinary for w in _words(text)).most_common(ORDINARY_BYTES // 4)
+    common = _joined((w for w, _ in frequent if not _bare(w).startswith(stems)), ORDINARY_BYTES, b" ")
+    return _joined(rests, TOXIC_BYTES, b"") + common, _joined(marked_words, TOXIC_BYTES, b"") + common
 
 
 def _joined(strings: Iterable[bytes], most: int, between: bytes) -> bytes:
@@ -103,7 +117,7 @@ def _joined(strings: Iterable[bytes], most: int, between: bytes) -> bytes:
 
 def _compressor(content: bytes) -> zstd.ZstdCompressor:
     parameters = zstd.ZstdCompressionParameters(
-        window_log=17, chain_log=15, hash_log=16, search_log=3, min_match=4, target_length=32,
+        window_log=17, chain_log=16, hash_log=16, search_log=5, min_match=4, target_length=32,
         strategy=zstd.STRATEGY_LAZY2, write_content_size=False, write_dict_id=False,
     )
     dictionary = zstd.ZstdCompressionDict(content, dict_type=zstd.DICT_TYPE_RAWCONTENT)
@@ -115,16 +129,16 @@ class WindowSavings:
     """Bytes saved by the toxic dictionary over a text's windows."""
 
     def __init__(self, ordinary: bytes, toxic: bytes):
-        self.plain, self.toxic = _compressor(ordinary).compress, _compressor(toxic + ordinary).compress
+        self.plain, self.toxic = _compressor(ordinary).compress, _compressor(toxic).compress
 
     def __call__(self, text: str) -> tuple[float, ...]:
-        """Mean saving, its root, largest saving, and share of windows with a clear saving."""
+        """Root of the mean saving, largest saving, and number (as a logarithm) and share of windows with a clear saving."""
         words = _words(text)
         windows = [b" " + b" ".join(words[i : i + WINDOW_WORDS]) + b" " for i in range(0, len(words), WINDOW_WORDS)]
         savings = [max(0, len(self.plain(w)) - len(self.toxic(w))) for w in windows]
         n = len(savings) or 1
-        mean = sum(savings) / n
-        return mean, mean**0.5, float(max(savings, default=0)), sum(s > 1 for s in savings) / n
+        clear = sum(s >= CLEAR_SAVING for s in savings)
+        return (sum(savings) / n) ** 0.5, float(min(max(savings, default=0), 12)), float(np.log1p(clear)), clear / n
 
 
 @dataclass(frozen=True)
@@ -178,9 +192,7 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     if len(counts) < 2:
         share = min(max(counts.get(1, 0) / total if total else 0.0, 1e-6), 1 - 1e-6)
         return ToxicityModel(b"", b"", (float(np.log(share / (1 - share))), 0.0, 0.0, 0.0, 0.0))
-    frequent = Counter(w for text in texts[0] for w in _words(text)).most_common(ORDINARY_BYTES // 4)
-    ordinary = _joined((w for w, _ in frequent), ORDINARY_BYTES, b" ")
-    toxic = _joined(_telling_strings(texts[1], texts[0]), TOXIC_BYTES, b"")
+    ordinary, toxic = _dictionaries(texts[1], texts[0])
     savings = WindowSavings(ordinary, toxic)
     features = np.array([savings(text) for label in (0, 1) for text in texts[label]])
     labels = np.repeat([0.0, 1.0], [len(texts[0]), len(texts[1])])
