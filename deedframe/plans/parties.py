@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deedframe.functions.document import registration_date
+from deedframe.functions.document import document_name, registration_date
 from deedframe.functions.parties import party_entries
-from deedframe.functions.text import normalize_one_line
 from deedframe.operators import extract as X
 from deedframe.operators import network as N
+from deedframe.operators.records import doc_key
+from deedframe.session import ensure_checkpoint_dir
 from deedframe.sources.tables import read_deeds, unique_records
 
 
@@ -144,65 +145,87 @@ def party_network_components(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def property_key(description) -> F.Column:
-    """Identity of a described property: its one-line text, lower-cased.
+#: Beginnings of the names of deeds that pass ownership on; mortgages, leases and agreements do not.
+OWNERSHIP_DEEDS = "(?i)^(sale deed|sale certificate|conveyance|reconveyance|exchange|assignment|gift|settlement|partition|release)"
+PLACE_FIELDS = ["VILL/COL", "W-B", "APARTMENT", "BLOCK"]
+NUMBER_FIELDS = ["SURVEY", "PLOT", "HOUSE", "FLAT"]
 
-    Only a text with at least one digit (a survey, plot, house or flat
-    number, or an area) can identify a property; placeholders such as
-    ``NA`` or ``-`` give NULL, so they never form one huge group.
-    """
-    key = F.lower(normalize_one_line(description))
-    return F.when(key.rlike("[0-9]"), key)
 
+def property_key(fields: dict[str, F.Column]) -> F.Column:
+    """Identity of a property within its office, from its parsed fields.
 
-def property_resale_chains(spark: SparkSession, folder: str) -> DataFrame:
-    """Successive registrations of one property where each buyer later sells.
-
-    A property is an office plus its lower-cased one-line description
-    (see :func:`property_key`). Its
-    registrations are ordered by registration date (ties by record id); a
-    registration continues the chain when one of the previous
-    registration's buyers is among its sellers. One row per registration in
-    a chain of two or more: ``office_code, property_key, chain, step,
-    record_id, registration_date, sellers, buyers``. The ordering is a
-    window over each property's registrations, which spill to disk when a
-    property has very many.
+    Each field counts by its lower-cased letters and digits, so spacing,
+    punctuation, areas and boundary clauses make no difference. A description
+    without a numbered survey, plot, house or flat identifies nothing (NULL).
     """
-    deeds = read_deeds(spark, folder)
-    records = unique_records(
-        deeds.select("record_id", "office_code", "property_description", "deed_dates", "parties")
+    plain = {name: F.regexp_replace(F.lower(column), "[^\\p{L}\\p{N}]", "") for name, column in fields.items()}
+    parts = [F.when(plain[f] != "", F.concat(F.lit(f"{f.lower()}:"), plain[f])) for f in PLACE_FIELDS + NUMBER_FIELDS]
+    return F.when(F.concat_ws("", *(plain[f] for f in NUMBER_FIELDS)).rlike("[0-9]"), F.concat_ws(" ", *parts))
+
+
+def _ownership_changes(deeds: DataFrame) -> DataFrame:
+    """One row per party to each deed that passes a property on, by the newest version of each document."""
+    document = F.coalesce(F.nullif(doc_key(F.col("doc_no")), F.lit("")), F.concat(F.lit("#"), F.col("record_id")))
+    newest = (
+        deeds.select("office_code", document.alias("document"), "extracted_at", "record_id")
+        .groupBy("office_code", "document")
+        .agg(F.max(F.struct("extracted_at", "record_id")).getField("record_id").alias("record_id"))
+    )
+    transfers = deeds.where(document_name(F.col("nature_value")).rlike(OWNERSHIP_DEEDS)).select(
+        "record_id", "office_code", "property_description", "deed_dates", "parties"
     )
-    parsed = X.extract_parties(records, "parties", names=["_s", "_b"], as_arrays=True)
-    keys = parsed.select(
+    names = {f: f"_{i}" for i, f in enumerate(X.PROPERTY_FIELDS)}
+    parsed = X.extract_property_fields(transfers, "property_description", names=names, areas=False)
+    narrow = parsed.select(
         "record_id",
         "office_code",
-        property_key(F.col("property_description")).alias("property_key"),
-        registration_date(F.col("deed_dates")).alias("registration_date"),
-        F.transform("_s", lambda n: F.regexp_replace(F.upper(n), "[^\\p{L}\\p{N}_]", "")).alias("seller_keys"),
-        F.transform("_b", lambda n: F.regexp_replace(F.upper(n), "[^\\p{L}\\p{N}_]", "")).alias("buyer_keys"),
-        F.array_join("_s", "\n").alias("sellers"),
-        F.array_join("_b", "\n").alias("buyers"),
-    ).where(
-        F.col("property_key").isNotNull()
-        & (F.length("property_key") > 0)
-        & F.col("registration_date").isNotNull()
+        property_key({f: F.col(names[f]) for f in PLACE_FIELDS + NUMBER_FIELDS}).alias("property_key"),
+        registration_date(F.col("deed_dates")).alias("day"),
+        F.explode(party_entries(F.col("parties"))).alias("p"),
+    ).select("*", F.col("p.key").alias("party_key"), (F.col("p.side") == "seller").alias("sells")).drop("p")
+    usable = narrow.where("property_key is not null and day is not null and party_key != ''")
+    return usable.distinct().join(newest.select("record_id"), "record_id", "left_semi")
+
+
+def property_resale_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Each purchase of a property whose buyer later passes it on, with that next sale.
+
+    One row per buyer and purchase: ``office_code, property_key, chain,
+    party_key, bought_record_id, bought_on, sold_record_id, sold_on``. Links
+    that meet in a registration share a ``chain``, named by its smallest record
+    id; sorted by ``bought_on`` they tell who held the property when. Deeds of
+    one day follow each other by record id.
+
+    Only deeds that pass ownership on count (``OWNERSHIP_DEEDS``), so a mortgage
+    between two sales does not break a chain. Texts are parsed where they are
+    read. A buyer is matched with sales by the same person of the same property,
+    so the rows of a busy property are spread over its parties.
+    """
+    changes = _ownership_changes(read_deeds(spark, folder))
+    later = (
+        Window.partitionBy("office_code", "property_key", "party_key")
+        .orderBy(F.desc("day"), F.desc("record_id"), "sells")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    prop = Window.partitionBy("office_code", "property_key").orderBy("registration_date", "record_id")
-    linked = keys.withColumn(
-        "links_back",
-        F.coalesce(F.arrays_overlap(F.lag("buyer_keys").over(prop), F.col("seller_keys")), F.lit(False)),
+    sale = F.when(F.col("sells"), F.struct("record_id", "day"))
+    links = (
+        changes.withColumn("sale", F.last(sale, ignorenulls=True).over(later))
+        .where("not sells and sale is not null and sale.record_id != record_id")
+        .select(
+            "office_code",
+            "property_key",
+            "party_key",
+            F.col("record_id").alias("bought_record_id"),
+            F.col("day").alias("bought_on"),
+            F.col("sale.record_id").alias("sold_record_id"),
+            F.col("sale.day").alias("sold_on"),
+        )
     )
-    with_next = linked.withColumn("links_forward", F.coalesce(F.lead("links_back").over(prop), F.lit(False)))
-    chained = with_next.where(F.col("links_back") | F.col("links_forward"))
-    starts = chained.withColumn("chain", F.sum((~F.col("links_back")).cast("int")).over(prop))
-    step_order = Window.partitionBy("office_code", "property_key", "chain").orderBy("registration_date", "record_id")
-    return starts.withColumn("step", F.row_number().over(step_order)).select(
-        "office_code",
-        "property_key",
-        F.col("chain").cast("int"),
-        F.col("step").cast("int"),
-        "record_id",
-        "registration_date",
-        "sellers",
-        "buyers",
+    ensure_checkpoint_dir(spark)
+    links = links.checkpoint()
+    ends = links.select("bought_record_id", F.explode(F.array("bought_record_id", "sold_record_id")).alias("record_id"))
+    chains = N.connected_components(ends, "bought_record_id", "record_id")
+    chains = chains.select(F.col("record_id").alias("bought_record_id"), F.col("component").alias("chain"))
+    return links.join(chains, "bought_record_id").select(
+        "office_code", "property_key", "chain", "party_key", "bought_record_id", "bought_on", "sold_record_id", "sold_on"
     )

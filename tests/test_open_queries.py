@@ -94,21 +94,34 @@ def test_party_network_components_are_consistent(spark, data_dir):
 
 
 def test_resale_chain_on_made_up_rows(spark, tmp_path):
-    # Made-up registrations of one property: A sells to B, B sells to C, then an unrelated sale.
+    # Made-up registrations of one property: A sells to B, B mortgages it to BANK, then B sells to C and E,
+    # who sell their shares on to D and F; an unrelated sale and another plot follow.
     rows = [
-        (1, "f", 2, "0001", "1/2020", "PLOT: 9 EXTENT: 10SQ.Yds", "(R) 1-1-2020", "0101 Sale Deed", "1.(EX)A 2.(CL)B", None),
-        (2, "f", 3, "0001", "2/2021", "PLOT: 9  EXTENT: 10SQ.Yds", "(R) 1-1-2021", "0101 Sale Deed", "1.(EX)B 2.(CL)C", None),
-        (3, "f", 4, "0001", "3/2022", "PLOT: 9 EXTENT: 10SQ.Yds", "(R) 1-1-2022", "0101 Sale Deed", "1.(EX)X 2.(CL)Y", None),
-        (4, "f", 5, "0001", "4/2022", "PLOT: 7", "(R) 1-1-2022", "0101 Sale Deed", "1.(EX)C 2.(CL)D", None),
+        (1, "1/2020", "PLOT: 9 EXTENT: 10SQ.Yds", "1-1-2020", "0101 Sale Deed", "1.(EX)A 2.(CL)B"),
+        (2, "2/2020", "PLOT: 9 EXTENT: 10SQ.Yds", "1-6-2020", "0202 Mortgage Without Possession", "1.(EX)B 2.(CL)BANK"),
+        (3, "3/2021", "plot :9  Boundires: [N]: ROAD 4", "1-1-2021", "0101 Sale Deed", "1.(EX)B 2.(CL)C 3.(CL)E"),
+        (4, "4/2022", "PLOT: 9", "1-1-2022", "0101 SALE DEED", "1.(EX)C 2.(CL)D"),
+        (5, "5/2023", "PLOT: 9", "1-1-2023", "0301 Gift Settlement", "1.(EX)E 2.(CL)F"),
+        (6, "6/2023", "PLOT: 9", "1-1-2023", "0101 Sale Deed", "1.(EX)X 2.(CL)Y"),
+        (7, "7/2023", "PLOT: 7", "1-1-2023", "0101 Sale Deed", "1.(EX)D 2.(CL)Z"),
+        (8, "3/2021", "PLOT: 9", "1-1-2021", "0101 Sale Deed", "1.(EX)B 2.(CL)C 3.(CL)E"),  # a later extract of 3/2021
+        (9, None, None, None, None, None),
     ]
     df = spark.createDataFrame(
-        rows,
-        "record_id long, source_file string, source_row int, office_code string, doc_no string, "
-        "property_description string, deed_dates string, nature_value string, parties string, document_type string",
-    ).withColumn("extracted_at", F.current_timestamp())
+        rows + rows[:3],
+        "record_id long, doc_no string, property_description string, day string, nature_value string, parties string",
+    )
+    df = df.withColumns(
+        {
+            "office_code": F.lit("0001"),
+            "deed_dates": F.concat(F.lit("(R) "), "day"),
+            "extracted_at": F.timestamp_seconds(F.col("record_id")),
+        }
+    )
     df.write.parquet(str(tmp_path / "deed_rows.parquet"))
-    got = [(r["chain"], r["step"], r["record_id"]) for r in parties.property_resale_chains(spark, str(tmp_path)).orderBy("record_id").collect()]
-    assert got == [(1, 1, 1), (1, 2, 2)]
+    rows = parties.property_resale_chains(spark, str(tmp_path)).collect()
+    got = sorted((r.chain, r.bought_record_id, r.party_key, r.sold_record_id) for r in rows)
+    assert got == [(1, 1, "B", 8), (1, 8, "C", 4), (1, 8, "E", 5)]
 
 
 def test_registrations_per_party_matches_exploded_rows(spark, data_dir):

@@ -1,8 +1,10 @@
 """Every job with a fixed result equals its DuckDB reference SQL at sf0.01."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from deedframe.plans import audits, documents, extraction, loads, parties, reports
+from deedframe.sources.tables import read_deeds
 from tests.compare import assert_same
 
 CASES = {
@@ -54,11 +56,15 @@ def test_job_matches_reference_sql(spark, data_dir, name, folder_name):
 
 
 def test_each_buyer_in_a_resale_chain_sells_next(spark, data_dir):
-    """The smaller tables hold no resale chains, so the larger one is read."""
-    rows = parties.property_resale_chains(spark, f"{data_dir}/sf0.1").collect()
-    steps = {(r.office_code, r.property_key, r.chain, r.step): r for r in rows}
-    assert rows and len(steps) == len(rows)
-    for (office, prop, chain, step), row in steps.items():
-        before = steps.get((office, prop, chain, step - 1))
-        assert (before is None) == (step == 1)
-        assert before is None or set(before.buyers) & set(row.sellers)
+    """The smaller tables hold few resale chains, so the larger one is read."""
+    folder = f"{data_dir}/sf0.1"
+    rows = parties.property_resale_chains(spark, folder).collect()
+    ids = {r.bought_record_id for r in rows} | {r.sold_record_id for r in rows}
+    deeds = parties.tagged_parties(read_deeds(spark, folder).where(F.col("record_id").isin(*ids)))
+    sides = {(r.record_id, r.side, r.party_key) for r in deeds.collect()}
+    assert rows and len({(r.bought_record_id, r.party_key) for r in rows}) == len(rows)
+    for r in rows:
+        assert (r.bought_record_id, "buyer", r.party_key) in sides
+        assert (r.sold_record_id, "seller", r.party_key) in sides
+        assert (r.bought_on, r.bought_record_id) < (r.sold_on, r.sold_record_id)
+        assert r.chain <= min(r.bought_record_id, r.sold_record_id)
