@@ -34,8 +34,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a toxicity score below ``TOXIC``, by a model fitted to the table ``labels``."""
     ship_package(spark, deedframe)
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return score_toxicity(docs, model, score_col="_toxicity").where(F.col("_toxicity") < TOXIC).drop("_toxicity")
 
 

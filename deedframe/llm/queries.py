@@ -59,11 +59,6 @@ def exact_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame
     return exact_duplicates.find_exact_duplicates(_table(spark, folder, "documents"))
 
 
-def _labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    return _table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
-
-
 def _checksum(divisor: int) -> Column:
     """The CRC-32 of the document's id, written as text, modulo ``divisor``."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
@@ -72,8 +67,9 @@ def _checksum(divisor: int) -> Column:
 def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document scored by a model that has not seen a quarter of the labels."""
     held_out = _checksum(4) == 2
-    model = toxicity.fit_toxicity(_labelled_documents(spark, folder).where(~held_out))
-    scored = toxicity.score_toxicity(_table(spark, folder, "documents").select("doc_id", "text"), model)
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, _table(spark, folder, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

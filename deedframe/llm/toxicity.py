@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -172,24 +173,37 @@ def _calibrate(features: np.ndarray, labels: np.ndarray, importance: np.ndarray)
     return tuple(w.tolist())
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", sample_size: int = 5_000) -> ToxicityModel:
+def fit_toxicity(
+    df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample_size: int = 5_000
+) -> ToxicityModel:
     """Fit a model on at most ``sample_size`` texts of each class.
 
-    ``labelled`` has a text and a label of 1 (toxic) or 0; rows without label
-    are ignored, a null text is empty, equal texts count once. The sample is
-    drawn by a hash of the text. The calibration weights the classes as they
-    occur in all labelled rows. Without texts of both classes every score is
-    the share of toxic rows.
+    ``labels`` gives ids of ``df`` a label of 1 (toxic) or 0; rows with another
+    label or without an id are ignored, a null text is empty, equal texts count
+    once. The sample is drawn from the labels by a hash of the id, so only the
+    texts drawn leave their place. The calibration weights the classes as they
+    occur in all labels. Without texts of both classes every score is the share
+    of toxic labels.
     """
-    rows = labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).alias("label"))
-    counts = {r.label: r["count"] for r in rows.where("label in (0, 1)").groupBy("label").count().collect()}
-    texts = {}
-    for label in (0, 1):
-        drawn = rows.where(F.col("label") == label).orderBy(F.xxhash64("text"), "text").limit(sample_size).collect()
-        texts[label] = sorted({r.text for r in drawn})
-        del drawn
+    rows = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where("id is not null and label in (0, 1)")
+    counts = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 53))
+    drawn = [
+        # a little more than the sample needs passes the bound, whatever the number of labels
+        rows.where((F.col("label") == label) & (place <= F.lit(int(min(1.0, 1.5 * sample_size / n) * (1 << 53)))))
+        .orderBy(place, "id")
+        .limit(sample_size)
+        for label, n in counts.items()
+    ]
+    texts: dict[int, list[str]] = {0: [], 1: []}
+    if drawn:
+        sample = F.broadcast(reduce(DataFrame.unionAll, drawn))
+        named = df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+        found = {(r.label, r.text) for r in named.join(sample, "id").dropDuplicates(["id", "label"]).collect()}
+        for label, text in sorted(found):
+            texts[label].append(text)
     total = sum(counts.values())
-    if len(counts) < 2:
+    if not (texts[0] and texts[1]):
         share = min(max(counts.get(1, 0) / total if total else 0.0, 1e-6), 1 - 1e-6)
         return ToxicityModel(b"", b"", (float(np.log(share / (1 - share))), 0.0, 0.0, 0.0, 0.0))
     ordinary, toxic = _dictionaries(texts[1], texts[0])
