@@ -16,8 +16,9 @@ shingles, and the ``SKETCH`` smallest hashes of a set are its sketch. The steps:
 Groups are never expanded into all pairs. A search starts at one document,
 compares it with all others not yet reached, and goes on from those it reaches:
 it finds every connection and emits one link per document. A list or group of
-more than ``BLOCK`` members is dealt over several tasks; a second pass compares
-what is still apart with every block.
+more than ``BLOCK`` members is dealt over several tasks. Some members of each part
+found there link the parts, and only what is still apart is compared with every
+block. No step holds more than two blocks at once.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedframe.operators.network import connected_components
@@ -34,6 +35,8 @@ from deedframe.session import ensure_checkpoint_dir, new_output_dir
 
 SKETCH = 32
 BLOCK = 4096
+#: Members, at most, through which a part of a large group meets the other parts.
+ENVOYS = 16
 #: Sketches estimate similarity to about 0.07, so this far below the threshold no link is lost.
 SLACK = 0.3
 
@@ -172,38 +175,61 @@ def _link_groups(batches: Iterable[pa.RecordBatch], link) -> Iterator[pa.RecordB
     yield made(link(rows))
 
 
-def _find_links(members: DataFrame, columns: list[str], link_rows) -> DataFrame:
-    """Links within each group of ``members`` (``key, id`` and ``columns``), as a saved table.
+def _find_links(groups: DataFrame, values: DataFrame, link_rows) -> DataFrame:
+    """Links within each group of ``groups`` (``key, id``), as a saved table.
 
-    Groups of more than ``BLOCK`` rows are dealt to blocks. Whatever a group's
-    blocks leave apart from its largest part is then compared with every block.
+    ``values`` has by ``id`` what is compared. Groups of more than ``BLOCK`` rows
+    are dealt to blocks. The parts found in the blocks then meet through some
+    members of each, named by their part. Whatever is still apart from a group's
+    largest part is compared with all others, two blocks at a time.
     """
-    spark = members.sparkSession
+    spark = groups.sparkSession
     folder = new_output_dir(spark, "near-duplicate-links")
 
-    def run(rows: DataFrame, name: str) -> DataFrame:
-        ordered = rows.repartition("key", "block").sortWithinPartitions("key", "block", F.desc("fresh"), "id")
-        found = ordered.select("key", "block", "fresh", "id", *columns).mapInArrow(
-            lambda batches: _link_groups(batches, link_rows), "a long, b long"
-        )
-        found.write.parquet(f"{folder}/{name}")
+    def saved(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    sizes = members.groupBy("key").agg(F.count("*").alias("_size")).where("_size > 1")
-    sized = members.join(sizes, "key")
-    blocks = F.ceil(F.col("_size") / BLOCK)
-    dealt = sized.withColumn("block", F.pmod(F.xxhash64("id"), blocks)).withColumn("fresh", F.lit(False))
-    links = run(dealt, "within-blocks")
-    large = sizes.where(F.col("_size") > BLOCK)
-    if large.isEmpty():
+    def run(rows: DataFrame, name: str) -> DataFrame:
+        members = values.join(rows, "id").select("key", "block", "fresh", "part", *(c for c in values.columns if c != "id"))
+        ordered = members.repartition("key", "block").sortWithinPartitions("key", "block", F.desc("fresh"), "part")
+        return saved(ordered.mapInArrow(lambda batches: _link_groups(batches, link_rows), "a long, b long"), name)
+
+    def place(blocks: Column, seed: int) -> Column:
+        return F.pmod(F.xxhash64("id", F.lit(seed)), blocks)
+
+    sizes = groups.groupBy("key").agg(F.count("*").alias("_size")).where("_size > 1")
+    sized = groups.join(sizes, "key")
+    blocks, old = F.ceil(F.col("_size") / BLOCK), F.lit(False).alias("fresh")
+    links = run(sized.select("key", "id", place(blocks, 0).alias("block"), old, F.col("id").alias("part")), "within-blocks")
+    if sizes.where(F.col("_size") > BLOCK).isEmpty():
         return links
-    parts = _components(links).withColumnRenamed("component", "_part")
-    split = dealt.where(F.col("_size") > BLOCK).join(parts, "id", "left").withColumn("_part", F.coalesce("_part", "id"))
-    largest = split.groupBy("key", "_part").count().groupBy("key").agg(F.max_by("_part", "count").alias("_largest"))
-    apart = split.join(largest, "key").where("_part != _largest")
-    copies = apart.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))).withColumn("fresh", F.lit(True))
-    met = split.join(apart.select("key").distinct(), "key", "left_semi").select(dealt.columns)
-    return links.unionByName(run(met.unionByName(copies.select(dealt.columns)), "between-blocks"))
+
+    parts = _components(links).withColumnRenamed("component", "part")
+    large = sized.where(F.col("_size") > BLOCK).select("key", "id").join(parts, "id", "left")
+    split = saved(large.select("key", "id", F.coalesce("part", "id").alias("part")), "parts")
+    some = split.groupBy("key", "part", place(F.lit(ENVOYS), 1)).agg(F.min("id").alias("id"))
+    met = F.broadcast(some.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("_blocks")))
+    envoys = saved(some.join(met, "key").select("key", "id", place(F.col("_blocks"), 2).alias("block"), old, "part"), "envoys")
+    between = run(envoys, "between-parts")
+
+    joined = _components(between).withColumnRenamed("id", "part")
+    split = split.join(joined, "part", "left").select("key", "id", F.coalesce("component", "part").alias("part"))
+    largest = split.groupBy("key", "part").count().groupBy("key").agg(
+        F.max_by("part", "count").alias("_largest"),
+        F.ceil(F.max("count") / BLOCK).alias("_old"),
+        F.ceil((F.sum("count") - F.max("count")) / BLOCK).alias("_new"),
+    )
+    apart = split.join(F.broadcast(largest.where("_new > 0")), "key").withColumn("fresh", F.col("part") != F.col("_largest"))
+    # Blocks of what is apart come first; each of them meets every other block.
+    own, count = F.col("_own"), F.col("_new") + F.col("_old")
+    others = F.filter(F.sequence(F.lit(0).cast("long"), count - 1), lambda o: (o != own) & (F.least(o, own) < F.col("_new")))
+    pairs = (
+        apart.withColumn("_own", F.when(F.col("fresh"), place(F.col("_new"), 3)).otherwise(F.col("_new") + place(F.col("_old"), 3)))
+        .withColumn("_other", F.explode(others))
+        .select("key", "id", (F.least("_own", "_other") * count + F.greatest("_own", "_other")).alias("block"), "fresh", "part")
+    )
+    return links.unionByName(between).unionByName(run(saved(pairs, "pairs"), "between-blocks"))
 
 
 def _link_rows(alike) -> Callable[[list[list]], Iterator[tuple[int, int]]]:
@@ -259,14 +285,13 @@ def find_near_duplicates(
     classes = sets.where("n > 0").groupBy(*same).agg(F.min("id").alias("first"))
     firsts = sets.join(classes.select(F.col("first").alias("id")), "id", "left_semi").select("id", "n", "sketch")
     lists = _lists(firsts, percent)
-    members = lists.join(firsts, "id").select("key", "id", "sketch")
     least = percent / 100 - SLACK
-    rough = _find_links(members, ["sketch"], _link_rows(lambda rows: _sketches_alike([r[2] for r in rows], least)))
+    rough = _find_links(lists, firsts.select("id", "sketch"), _link_rows(lambda rows: _sketches_alike([r[2] for r in rows], least)))
 
     groups = _components(rough).select("id", F.col("component").alias("key"))
     exact = _find_links(
-        texts.join(groups, "id").select("key", "id", "text"),
-        ["text"],
+        groups,
+        texts,
         _link_rows(lambda rows: _sets_alike(list(map(Shingles(words), (r[2] for r in rows))), percent)),
     )
     joined = _components(exact).withColumnRenamed("id", "first")

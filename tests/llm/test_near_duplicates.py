@@ -48,5 +48,25 @@ def test_matches_all_pairs(spark, monkeypatch, words, block):
     assert {tuple(r) for r in rows} == expected(texts, words)
 
 
+def test_no_step_holds_a_large_group(spark, monkeypatch):
+    link_rows = near_duplicates._link_rows
+
+    def limited(alike):
+        link = link_rows(alike)
+
+        def checked(rows):
+            assert len(rows) <= 100, f"{len(rows)} members at once"
+            return link(rows)
+
+        return checked
+
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    monkeypatch.setattr(near_duplicates, "_link_rows", limited)
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join([*words, f"e{i}"]) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.component_id for r in find_near_duplicates(docs).collect()} == {0}
+
+
 def test_no_documents(spark):
     assert find_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
