@@ -37,8 +37,8 @@ SKETCH = 32
 BLOCK = 4096
 #: Members, at most, through which a part of a large group meets the other parts.
 ENVOYS = 16
-#: Sketches estimate similarity to about 0.07, so this far below the threshold no link is lost.
-SLACK = 0.3
+#: Sketches estimate similarity to about 0.07. This far below a threshold of 0.8, less than one link in a million is lost.
+SLACK = 0.4
 
 SETS = "id long, n long, low long, high long, sketch array<long>"
 _LINK = pa.schema([("a", pa.int64()), ("b", pa.int64())])

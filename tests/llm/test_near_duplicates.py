@@ -1,4 +1,5 @@
 import itertools
+import math
 import random
 
 import pytest
@@ -68,5 +69,11 @@ def test_no_step_holds_a_large_group(spark, monkeypatch):
     assert {r.component_id for r in find_near_duplicates(docs).collect()} == {0}
 
 
+def test_the_sketch_filter_loses_less_than_one_link_in_a_million():
+    size = near_duplicates.SKETCH
+    least = math.ceil((0.8 - near_duplicates.SLACK) * size)
+    assert sum(math.comb(size, k) * 0.8**k * 0.2 ** (size - k) for k in range(least)) < 1e-6
+
+
 def test_no_documents(spark):
     assert find_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
