@@ -5,9 +5,11 @@ chunk number, written as WARC segments: a first record and ``continuation``
 records. Every chunk carries its own digest, and the digest of a whole payload
 grows chunk by chunk, so no step has to hold a long payload in one piece.
 
-Records are separated by ``RECORD_START``. The writer cuts a payload that holds
-that text inside it, into two segments, so the reader can split large files at
-record starts and read them in parallel through Spark's own text source.
+Records are separated by ``RECORD_START``. The writer cuts a payload wherever it
+holds the version that stands in that text, so that no segment can be taken for a
+record start, not even together with the line ends around it. The reader can then
+split large files at record starts and read them in parallel through Spark's own
+text source.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORD_END = "\r\n\r\n"
-RECORD_START = RECORD_END + "WARC/1.1\r\n"
+VERSION = "WARC/1.1"
+RECORD_START = f"{RECORD_END}{VERSION}\r\n"
 HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -56,10 +59,8 @@ def mark_revisits(payloads: DataFrame, id_col: str, digest_col: str, bytes_col:
 
 def _chunks(payload: Column, chunk_bytes: int) -> Column:
     """Array of the payload's chunks, as binary values; one empty chunk for an empty payload."""
-    # The cut falls inside RECORD_START, so no chunk contains it.
-    cut = F.when(
-        F.contains(payload, F.lit(RECORD_START)), F.split(payload, "(?<=\r\n\r\nWARC)(?=/1\\.1\r\n)", -1)
-    ).otherwise(F.array(payload))
+    # The cut falls inside the version, so no chunk contains it, wherever a chunk starts or ends.
+    cut = F.when(F.contains(payload, F.lit(VERSION)), F.split(payload, r"(?<=WARC)(?=/1\.1)", -1)).otherwise(F.array(payload))
 
     def in_bytes(text: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.octet_length(text) - 1, F.lit(0)), F.lit(chunk_bytes))
@@ -219,11 +220,15 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row per page of the archives, with the size and digest of its full payload.
 
     Columns ``page_id, url, payload_bytes, payload_digest, record_type,
-    refers_to``; a revisit has the payload of the response it refers to.
+    refers_to``; a revisit has the payload of the response it refers to. Fails if
+    a block does not fit its own digest.
     """
     chunks = read_warc(spark, path)
     digests = record_digests(chunks)
-    heads = chunks.where("record_type != 'continuation'").select("record_id", "url", "record_type", "refers_to")
+    damaged = F.raise_error(F.concat(F.lit("damaged WARC record of page "), F.coalesce(F.col("record_id").cast("string"), F.lit("?"))))
+    # The filter below reads the type of every record, so each block is checked once.
+    checked = chunks.withColumn("record_type", F.when(F.coalesce("intact", F.lit(False)), F.col("record_type")).otherwise(damaged))
+    heads = checked.where("record_type != 'continuation'").select("record_id", "url", "record_type", "refers_to")
     source = F.coalesce("refers_to", "record_id").alias("source_id")
     return (
         heads.select(F.col("record_id").alias("page_id"), F.coalesce("url", F.lit("")).alias("url"), "record_type", "refers_to", source)

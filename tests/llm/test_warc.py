@@ -15,6 +15,11 @@ PAGES = [
     (7, "http://c/", "\u00e9t\u00e9 " * 40),
     # Made up to imitate a record start and record ends inside a payload.
     (8, "http://d/", f"x\r\n\r\ny{RECORD_START}WARC-Type: response\r\n\r\n{RECORD_START}\r\n\r\n"),
+    # Made up to give a record start together with the line ends before or after the payload.
+    (10, "http://e/", "WARC/1.1\r\nbegins"),
+    (11, "http://e/", "\r\nWARC/1.1\r\nbegins"),
+    (12, "http://e/", "ends\r\n\r\nWARC/1.1"),
+    (13, "http://e/", "WARC/1.1"),
 ]
 
 
@@ -41,6 +46,17 @@ def test_archives_read_back(spark, chunk_bytes, smallest):
     assert got == expected(smallest)
 
 
+def test_damaged_archives_fail(spark, tmp_path):
+    write_warc(spark.createDataFrame([(1, "http://a/", "<p>one</p>")], "page_id long, url string, html string"), str(tmp_path / "whole"))
+    (tmp_path / "damaged").mkdir()
+    for part in (tmp_path / "whole").glob("part-*"):
+        # Damaged on purpose for this test.
+        (tmp_path / "damaged" / part.name).write_bytes(part.read_bytes().replace(b"<p>one", b"<p>two"))
+    assert read_records(spark, str(tmp_path / "whole")).count() == 1
+    with pytest.raises(Exception, match="damaged WARC record of page 1"):
+        read_records(spark, str(tmp_path / "damaged")).collect()
+
+
 def test_no_pages(spark):
     path = new_output_dir(spark, "warc-test")
     write_warc(spark.createDataFrame([], "page_id long, url string, html string"), path)
