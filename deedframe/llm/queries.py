@@ -12,9 +12,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import deedframe
-from deedframe.llm import byte_bpe, exact_duplicates, html_text, language_model, near_duplicates, packing, toxicity, warc
+from deedframe.llm import (
+    byte_bpe,
+    exact_duplicates,
+    html_text,
+    language_model,
+    near_duplicates,
+    packing,
+    token_alignment,
+    toxicity,
+    url_rules,
+    warc,
+)
 from deedframe.session import ensure_checkpoint_dir, new_output_dir, ship_package
 
+#: Sites by the end of their host and the beginning of the path.
+SITE_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     ship_package(spark, deedframe)
@@ -89,3 +109,21 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _checksum(10) == 0
     scores = language_model.score_texts(_table(spark, folder, "documents"), ~held_out)
     return scores.withColumn("held_out", held_out)
+
+
+def aligned_tokens_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens by two tokenizers, aligned, with how usual their links are in all documents."""
+    ensure_checkpoint_dir(spark)
+    path = new_output_dir(spark, "aligned")
+    aligned = token_alignment.align_documents(
+        _table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    )
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256").write.parquet(path)
+    return token_alignment.score_links(spark.read.parquet(path))
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's address judged by ``SITE_RULES`` and by the pages it is another address of."""
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    return url_rules.judge_pages(_table(spark, folder, "pages"), rules)
