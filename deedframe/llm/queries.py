@@ -120,7 +120,8 @@ def aligned_tokens_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     aligned.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256").write.parquet(path)
-    return token_alignment.score_links(spark.read.parquet(path))
+    scored = token_alignment.score_links(spark.read.parquet(path))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
