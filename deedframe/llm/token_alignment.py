@@ -16,9 +16,10 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -106,12 +107,14 @@ class Windows:
 
     def __init__(self, tokens: list[dict[int, bytes]], sizes: list[np.ndarray]) -> None:
         self.tokens, self.sizes = tokens, sizes
-        # Ids in decimal, padded with zero bytes, with room for a separator.
-        self.digits = [np.arange(len(s)).astype("S7").view(np.uint8).reshape(len(s), 7) for s in sizes]
+        # Ids in decimal, padded with zero bytes, the last of which leaves room for a separator.
+        self.digits = [np.arange(len(s)).astype("S8").view(np.uint64) for s in sizes]
+        self.written = [np.char.str_len(np.arange(len(s)).astype("S8")) + 1 for s in sizes]
         self.clear()
 
     def clear(self) -> None:
-        self.numbers: dict[bytes, int] = {}
+        # A new window gets the next number when it is looked up.
+        self.numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
         self.texts: list[bytes] = []
         self.unequal: set[int] = set()
         self.groups, self.pairs, self.ends = array("q"), array("q"), array("q", [0])
@@ -120,12 +123,9 @@ class Windows:
         """The numbers of windows, new ones being aligned together; None if the text of a window differs between the sides."""
         if len(self.texts) > KEPT or len(self.pairs) > 8 * KEPT:
             self.clear()
-        found = list(map(self.numbers.get, keys))
-        if None in found:
-            new = list(dict.fromkeys(key for key, number in zip(keys, found, strict=True) if number is None))
-            self.numbers.update(zip(new, range(len(self.texts), len(self.texts) + len(new)), strict=True))
-            self._add(new)
-            found = list(map(self.numbers.__getitem__, keys))
+        found = list(map(self.numbers.__getitem__, keys))
+        if new := len(self.numbers) - len(self.texts):
+            self._add(list(islice(reversed(self.numbers), new))[::-1])
         return None if self.unequal and not self.unequal.isdisjoint(found) else found
 
     def _add(self, keys: list[bytes]) -> None:
@@ -143,23 +143,25 @@ class Windows:
             self.unequal.update(len(self.texts) + n for n, (i, j) in enumerate(bounds) if a[i:j] != b[i:j])
 
         # Between two neighbouring ends lies one token of each side: a link.
-        places = np.union1d(*ends)
+        end = np.zeros((2, closed[-1] + 1), bool)
+        end[0, ends[0]] = end[1, ends[1]] = True
+        places, shared = np.flatnonzero(end[0] | end[1]), np.flatnonzero(end[0] & end[1])
         first, second = (side[np.searchsorted(e, places)].astype(np.int64) for side, e in zip(ids, ends, strict=True))
         self.pairs.frombytes((first << 32 | second).tobytes())
         self.ends.frombytes((self.ends[-1] + 1 + np.searchsorted(places, closed)).tobytes())
 
-        shared = np.intersect1d(*ends, assume_unique=True)
         self.groups.frombytes(np.diff(np.searchsorted(shared, closed) + 1, prepend=0).tobytes())
 
         # Written out, the tokens of a group on side A stand before those on side B.
         group = [np.searchsorted(shared, e) for e in ends]
         order = _interleaved(*group)
-        written = np.zeros((len(every), 8), np.uint8)
-        for side, digits, place, g, e, mark in zip(ids, self.digits, order, group, ends, b"|;", strict=True):
-            written[place, :7] = digits[side]
-            written[place, 7] = np.where(e == shared[g], mark, ord(","))
+        written, lengths = np.empty(len(every), np.uint64), np.empty(len(every), np.int64)
+        for n, (side, place, mark) in enumerate(zip(ids, order, (b"|", b";"), strict=True)):
+            separators = np.array([b"\0" * 7 + b",", b"\0" * 7 + mark], "S8").view(np.uint64)
+            written[place] = self.digits[n][side] | separators[(ends[n] == shared[group[n]]).view(np.int8)]
+            lengths[place] = self.written[n][side]
         text = written.tobytes().translate(None, b"\0")
-        lengths = np.cumsum(np.count_nonzero(written, axis=1))[stops - 1].tolist()
+        lengths = np.cumsum(lengths)[stops - 1].tolist()
         self.texts += [text[i : j - 1] for i, j in pairwise([0, *lengths])]
 
     def links(self, numbers: list[int]) -> tuple[np.ndarray, np.ndarray, int]:
