@@ -7,8 +7,8 @@ window with the least room that still holds it. A segment tree over the
 possible amounts of room finds that window in ``log2(capacity)`` steps.
 
 Every task packs its own documents, so nothing is shuffled. Full windows leave
-the task at once and the short pieces are packed in blocks of ``block`` pieces,
-which bounds memory whatever the partition holds.
+the task every few megabytes and the short pieces are packed in blocks, bounded in
+number and in bytes, which bounds memory whatever the partition holds.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
+#: Bytes of ids that a task holds as full windows, and as short pieces waiting to be packed.
+FULL_BYTES, SHORT_BYTES = 4 << 20, 24 << 20
 _ARROW = pa.schema(
     [("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()),
      ("sequence_id", pa.int64()), ("offset", pa.int64())]
@@ -85,14 +87,14 @@ class WordIds:
 
     Such a tokenizer never joins characters across a space or line feed, so
     the ids of a text are those of its words in turn. Words recur, hence the
-    cache, which stops growing at ``limit`` words. Plain Latin words go
+    cache of at most ``limit`` words, which then starts anew. Plain Latin words go
     straight to the vocabulary's merges, past the slower normalising and
     splitting steps, if that gives the same ids for ``PROBES``.
     """
 
     PROBES = ("Word", "the", "\u00c9t\u00e9", "\u00fcber", "unbelievably", "\u00f1", "ZZxQ")
 
-    def __init__(self, tokenizer_file: str, limit: int = 400_000):
+    def __init__(self, tokenizer_file: str, limit: int = 150_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -123,15 +125,16 @@ class WordIds:
             ids = self._merged(letters) + mark
         else:
             ids = self._whole(word)
-        if len(self.known) < self.limit and len(word) < 100:
+        if len(word) < 100:
+            if len(self.known) > self.limit:
+                self.known = {"": b""}
             self.known[word] = ids
         return ids
 
     def __call__(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        known = self.known.get
         words = text.replace("\n", " ").split(" ")
-        return b"".join([self._encode(w) if (ids := known(w)) is None else ids for w in words])
+        return b"".join([self._encode(w) if (ids := self.known.get(w)) is None else ids for w in words])
 
 
 _ENCODERS: dict[str, WordIds] = {}
@@ -169,18 +172,24 @@ def pack_documents(
         next_sequence = TaskContext.get().partitionId() << 33
         size, full, short = 4 * capacity, [], []
 
-        def flush() -> Iterator[pa.RecordBatch]:
-            nonlocal next_sequence, full, short
-            placed, opened = best_fit_decreasing([len(p[2]) // 4 for p in short], capacity)
-            rows = full + [(*p, next_sequence + w, at) for p, (w, at) in zip(short, placed, strict=True)]
-            next_sequence += opened
-            full, short = [], []
+        waiting = 0
+
+        def table(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _ARROW, strict=True)], schema=_ARROW
                 )
+            rows.clear()
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            nonlocal next_sequence, waiting
+            placed, opened = best_fit_decreasing([len(p[2]) // 4 for p in short], capacity)
+            rows = [(*p, next_sequence + w, at) for p, (w, at) in zip(short, placed, strict=True)]
+            next_sequence += opened
+            short.clear()
+            waiting = 0
+            yield from table(rows)
 
-        held = 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = encode(text.as_py() or "") + end
@@ -190,11 +199,14 @@ def pack_documents(
                     if len(piece[2]) == size:
                         full.append((*piece, next_sequence, 0))
                         next_sequence += 1
+                        if len(full) * size >= FULL_BYTES:
+                            yield from table(full)
                     else:
                         short.append(piece)
-                held += len(ids)
-                if len(short) >= block or len(full) >= block:
+                        waiting += len(piece[2])
+                if len(short) >= block or waiting >= SHORT_BYTES:
                     yield from flush()
+        yield from table(full)
         yield from flush()
 
     return docs.select(id_col, text_col).mapInArrow(pack, PIECES)

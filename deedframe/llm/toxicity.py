@@ -22,7 +22,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import zstandard as zstd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -174,9 +174,9 @@ def _calibrate(features: np.ndarray, labels: np.ndarray, importance: np.ndarray)
 
 
 def fit_toxicity(
-    df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample_size: int = 5_000
+    df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample_size: int = 5_000, sample_bytes: int = 64 << 20
 ) -> ToxicityModel:
-    """Fit a model on at most ``sample_size`` texts of each class.
+    """Fit a model on at most ``sample_size`` texts and ``sample_bytes`` of each class.
 
     ``labels`` gives ids of ``df`` a label of 1 (toxic) or 0; rows with another
     label or without an id are ignored, a null text is empty, equal texts count
@@ -199,7 +199,9 @@ def fit_toxicity(
     if drawn:
         sample = F.broadcast(reduce(DataFrame.unionAll, drawn))
         named = df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-        found = {(r.label, r.text) for r in named.join(sample, "id").dropDuplicates(["id", "label"]).collect()}
+        so_far = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
+        drawn_texts = named.join(sample, "id").dropDuplicates(["id", "label"]).withColumn("bytes", F.sum(F.octet_length("text")).over(so_far))
+        found = {(r.label, r.text) for r in drawn_texts.where(F.col("bytes") <= sample_bytes).select("label", "text").collect()}
         for label, text in sorted(found):
             texts[label].append(text)
     total = sum(counts.values())

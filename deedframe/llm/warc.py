@@ -22,10 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedframe.session import ensure_checkpoint_dir
+
 RECORD_END = "\r\n\r\n"
 VERSION = "WARC/1.1"
 RECORD_START = f"{RECORD_END}{VERSION}\r\n"
 HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+#: Revisits are broadcast to the payloads up to this many (about 100 bytes each) and joined by shuffle beyond it.
+BROADCAST_REVISITS = 1_000_000
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -90,17 +94,20 @@ def write_warc(
     keys = pages.select(
         F.col(id_col).alias("id"), base32_sha1(payload.cast("binary")).alias("digest"), F.octet_length(payload).alias("size")
     )
+    ensure_checkpoint_dir(pages.sparkSession)
     revisits = mark_revisits(keys, "id", "digest", "size", smallest_revisit).where("refers_to is not null")
+    revisits = revisits.select("id", "digest", "refers_to").checkpoint()
+    revisits = F.broadcast(revisits) if revisits.count() <= BROADCAST_REVISITS else revisits
     records = pages.select(
         F.col(id_col).alias("id"), F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), r"\s", "%20").alias("url"), payload.alias("payload")
-    ).join(revisits.select("id", "digest", "refers_to"), "id", "left")
+    ).join(revisits, "id", "left")
     is_revisit = F.col("refers_to").isNotNull()
-    chunks = records.select(
+    parts = F.when(is_revisit, F.array(F.lit("").cast("binary"))).otherwise(_chunks(F.col("payload"), chunk_bytes))
+    chunks = records.withColumn("parts", parts).select(
         "id", "url", "digest", "refers_to",
         F.octet_length("payload").alias("size"),
-        F.posexplode(
-            F.when(is_revisit, F.array(F.lit("").cast("binary"))).otherwise(_chunks(F.col("payload"), chunk_bytes))
-        ).alias("chunk_no", "chunk"),
+        (F.size("parts") > 1).alias("segmented"),
+        F.posexplode("parts").alias("chunk_no", "chunk"),
         F.when(~is_revisit, base32_sha1(F.col("payload").cast("binary"))).alias("own_digest"),
     )
     first = F.col("chunk_no") == 0
@@ -114,7 +121,7 @@ def write_warc(
         line("WARC-Type", F.when(~first, "continuation").when(is_revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", "<urn:page:", F.col("id").cast("string"), ":", F.col("chunk_no").cast("string"), ">"),
         line("WARC-Date", "1970-01-01T00:00:00Z"),
-        line("WARC-Segment-Number", (F.col("chunk_no") + 1).cast("string")),
+        F.when(F.col("segmented"), line("WARC-Segment-Number", (F.col("chunk_no") + 1).cast("string"))).otherwise(F.lit("")),
         line("WARC-Block-Digest", "sha1:", base32_sha1(F.col("block"))),
         F.when(
             first,
@@ -142,7 +149,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     One row per segment: ``record_id`` and ``refers_to`` (page ids),
     ``chunk_no``, ``record_type``, ``url``, ``payload`` (binary), ``digest``
-    (as its header states it) and ``intact`` (the block fits its own digest).
+    (as its header states it), ``segmented`` (the payload has further chunks) and
+    ``intact`` (the block fits its own digest).
     """
     lines = spark.read.option("lineSep", RECORD_START).text(path)
     at = F.instr("value", RECORD_END)
@@ -156,7 +164,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     block = F.substring(F.col("raw"), F.octet_length("head") + 5, size)
     rows = split.select("head", size.alias("size"), block.alias("block"))
     origin = F.length(F.lit(HTTP_HEADER)) + 1
-    number = field(r"WARC-Segment-Number: (\d+)").cast("int") - 1
+    segment = field(r"WARC-Segment-Number: (\d+)").cast("int")
+    number = F.coalesce(segment, F.lit(1)) - 1
     return rows.select(
         field(r"WARC-Record-ID: <urn:page:(-?\d+):").cast("long").alias("record_id"),
         number.alias("chunk_no"),
@@ -165,6 +174,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         F.when(number > 0, F.col("block")).otherwise(F.substring(F.col("block"), origin, F.col("size"))).alias("payload"),
         field(r"WARC-Payload-Digest: sha1:(\w+)").alias("digest"),
         field(r"WARC-Refers-To: <urn:page:(-?\d+):").cast("long").alias("refers_to"),
+        segment.isNotNull().alias("segmented"),
         (base32_sha1(F.col("block")) == field(r"WARC-Block-Digest: sha1:(\w+)")).alias("intact"),
     )
 
@@ -202,18 +212,17 @@ def record_digests(chunks: DataFrame) -> DataFrame:
     A payload in one chunk is digested where it was read. Only longer ones are
     brought together by record, in chunk order, and digested as they stream by.
     """
-    first = F.col("record_type") == "response"
-    several = chunks.where("record_type = 'continuation'").select("record_id").distinct()
-    one = chunks.where(first).select(
+    one = chunks.where("record_type = 'response' and not segmented").select(
         "record_id", F.octet_length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest")
     )
-    parts = chunks.where("record_type != 'revisit'").select("record_id", "chunk_no", "payload").join(several, "record_id")
     long = (
-        parts.repartition("record_id")
+        chunks.where("segmented")
+        .select("record_id", "chunk_no", "payload")
+        .repartition("record_id")
         .sortWithinPartitions("record_id", "chunk_no")
         .mapInArrow(_running_digests, "record_id long, payload_bytes long, payload_digest string")
     )
-    return one.join(several, "record_id", "left_anti").unionByName(long)
+    return one.unionByName(long)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

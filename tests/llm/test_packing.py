@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -33,6 +34,16 @@ def test_best_fit_matches_a_plain_search():
     assert used.max() == 1
 
 
+def test_memory_follows_bytes_not_the_partition(spark):
+    """Long texts leave in tables of a few megabytes; small limits change no ids."""
+    docs = spark.createDataFrame([(i, "word " * 9000) for i in range(40)], "doc_id long, text string").coalesce(1)
+    pieces = pack_documents(docs, FILE)
+    batches = pieces.mapInArrow(lambda bs: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in bs), "n long")
+    assert max(r.n for r in batches.collect()) < 8 << 20
+    total = pieces.selectExpr("sum(octet_length(ids) / 4)", "count(distinct doc_id)").first()
+    assert tuple(total) == (40 * 9001, 40)
+
+
 def test_word_ids_equal_whole_text_ids():
     tokenizer = Tokenizer.from_file(FILE)
     tokenizer.encode_special_tokens = True

@@ -2,6 +2,7 @@ import base64
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from deedframe.llm.warc import RECORD_START, read_records, read_warc, write_warc
 from deedframe.session import new_output_dir
@@ -44,6 +45,9 @@ def test_archives_read_back(spark, chunk_bytes, smallest):
         r.page_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in read_records(spark, path).collect()
     }
     assert got == expected(smallest)
+    # Only payloads in several chunks are written as segments; here some are in either case.
+    chunks = read_warc(spark, path).groupBy("record_id").agg(F.count("*").alias("n"), F.max("segmented").alias("segmented"))
+    assert chunks.where("segmented <> (n > 1)").isEmpty() and chunks.select("segmented").distinct().count() == 2
 
 
 def test_damaged_archives_fail(spark, tmp_path):
