@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MARK = re.compile(r"(\\*)(</?turn)")
-ESCAPED_MARK = re.compile(r"(\\+)(</?turn)")
+# A run of backslashes is only looked at from its start, so a long one is read once.
+MARK = re.compile(r"(?<!\\)(\\*)(</?turn)")
+ESCAPED_MARK = re.compile(r"(?<!\\)(\\+)(</?turn)")
 TURN = re.compile(r"<turn ([^>\n]*)>\n(.*)\n</turn>\n", re.DOTALL)
 
 RENDERED = "conversation long, turn long, role string, formatted string, loss_start long, loss_length long"

@@ -46,8 +46,9 @@ def fingerprint(text: Column) -> Column:
     and empty ones do not count.
     """
 
+    # The number of a hash comes first, so paragraphs that collide in one hash differ in the others.
     def hashed(paragraphs: Column) -> Column:
-        sums = [_total(paragraphs, lambda p, i=i: F.xxhash64(p, F.lit(i)).bitwiseAND(F.lit(HALF))) for i in range(8)]
+        sums = [_total(paragraphs, lambda p, i=i: F.xxhash64(F.lit(i), p).bitwiseAND(F.lit(HALF))) for i in range(8)]
         return F.array(*(total.bitwiseAND(F.lit(HALF)) for total in sums))
 
     def counted(hashes: Column) -> Column:

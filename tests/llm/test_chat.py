@@ -1,5 +1,7 @@
 import hashlib
+import time
 
+from deedframe.llm import chat
 from deedframe.llm.chat import conversation_digests, message_events, read_turn, render_conversations, render_turn
 
 EVENTS = "conversation long, message long, sequence long, event string, role string, text string"
@@ -44,3 +46,10 @@ def test_digests_cover_all_rows(spark):
     assert (got[1].n_turns, got[1].turns_sha256) == (4, digest("\nx\nuser\n\nuser\n\nassistant\nB\n"))
     assert (got[2].loss_chars, got[2].loss_sha256) == (8, digest("\u00e9</turn>"))
     assert conversation_digests(render_conversations(message_events(table.limit(0)))).count() == 0
+
+
+def test_long_runs_of_backslashes_take_linear_time():
+    started = time.time()
+    for text in ("\\" * 500_000, "\\" * 500_000 + "<turn", "\\x</turn>" * 50_000):
+        assert chat.unescape(chat.escape(text)) == text
+    assert time.time() - started < 10

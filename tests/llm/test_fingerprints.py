@@ -30,3 +30,10 @@ def test_insertion_and_deletion(spark):
     old, par, new = (fingerprint(F.col(c)) for c in ("old", "par", "new"))
     assert df.select(inserted(old, par) == new, deleted(new, par) == old).first() == (True, True)
     assert len(df.select(as_text(old)).first()[0]) == 41 * 16
+
+
+def test_hashes_of_a_paragraph_are_independent(spark):
+    """A hash that took the paragraph first would carry a collision on to all hashes."""
+    hashes = fingerprint(F.lit("one"))
+    row = spark.range(1).select(*(F.get(hashes, F.lit(i)) == F.xxhash64(F.lit(i), F.lit("one")).bitwiseAND(F.lit(0xFFFFFFFF)) for i in range(8)))
+    assert all(row.first())
