@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deedframe.functions.text import NOT_WORD_AHEAD, NOT_WORD_BEHIND, WS, strip_ws
+from deedframe.functions.description import field_value
+from deedframe.functions.text import NOT_WORD_AHEAD, NOT_WORD_BEHIND, strip_ws
 from deedframe.functions.vocab import LEASE_DEEDS, SALES_DEEDS
 
 
@@ -21,27 +22,26 @@ def transaction_class(deed_name: Column) -> Column:
     )
 
 
-def _word(text: Column, word: str) -> Column:
-    return text.rlike(f"{NOT_WORD_BEHIND}{word}{NOT_WORD_AHEAD}")
+def property_class(pieces: Column) -> Column:
+    """Flat, Shop, Apartment, House, Land or Others, from the fields that a description fills.
 
+    ``pieces`` are the labelled pieces of the text around the boundary clause. A
+    flat number makes a flat, and an apartment name without one an apartment
+    building. Land is known by its plot or survey number, and a house number on
+    surveyed land is a house. Without a survey number, premises described as a shop
+    are a shop, and otherwise a house number makes a house. A description without
+    any of these is ``Others``.
+    """
 
-def property_class(outside: Column) -> Column:
-    """Flat, Shop, Apartment, House, Land or Others.
+    def given(label: str) -> Column:
+        return field_value(pieces, label) != ""
 
-    ``outside`` is the description without its boundary clause, whose words
-    speak of the neighbours. The first whole word found decides: ``flat``,
-    ``shop``, ``apartment``, ``house`` (unless ``house site`` appears), then
-    ``land`` or ``site``. NULL is ``Others``.
-    """
-    searched = F.lower(outside)
+    shop = F.exists(pieces, lambda p: p.rlike(f"(?i){NOT_WORD_BEHIND}shops?{NOT_WORD_AHEAD}"))
     return (
-        F.when(outside.isNull(), F.lit("Others"))
-        .when(_word(searched, "flat"), F.lit("Flat"))
-        .when(_word(searched, "shop"), F.lit("Shop"))
-        .when(_word(searched, "apartment"), F.lit("Apartment"))
-        .when(
-            _word(searched, "house") & ~searched.rlike(f"house{WS}+site"), F.lit("House")
-        )
-        .when(_word(searched, "land") | _word(searched, "site"), F.lit("Land"))
-        .otherwise(F.lit("Others"))
+        F.when(given("FLAT"), "Flat")
+        .when(given("APARTMENT"), "Apartment")
+        .when(shop & ~given("SURVEY") & ~given("PLOT"), "Shop")
+        .when(given("HOUSE"), "House")
+        .when(given("PLOT") | given("SURVEY"), "Land")
+        .otherwise("Others")
     )

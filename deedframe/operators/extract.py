@@ -209,6 +209,7 @@ def classify_transaction(df: DataFrame, col: str = "Document Type", out: str = "
 
 
 def classify_property(df: DataFrame, col: str, out: str = "Property Type") -> DataFrame:
-    """Property class from the description, ignoring its boundary clause."""
+    """Property class from the description's fields, ignoring its boundary clause."""
     check_free(df, [out])
-    return drop_helpers(boundary_stages(df, col).withColumn(out, property_class(F.col("_df_main"))))
+    staged = boundary_stages(df, col).withColumn("_df_pieces", D.field_pieces(F.col("_df_main")))
+    return drop_helpers(staged.withColumn(out, property_class(F.col("_df_pieces"))))

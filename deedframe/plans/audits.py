@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedframe.functions.classify import property_class
+from deedframe.functions.description import field_pieces
 from deedframe.functions.text import normalize_one_line
 from deedframe.functions.vocab import PROPERTY_CLASSES
 from deedframe.operators import audits as A
@@ -45,7 +46,7 @@ def description_features(records: DataFrame) -> DataFrame:
     rule-based class. A NULL description gives only the rule token.
     """
     staged = boundary_stages(records.select("record_id", "property_description"), "property_description")
-    rule = property_class(F.col("_df_main"))
+    rule = property_class(field_pieces(F.col("_df_main")))
     text = F.lower(F.coalesce(F.col("_df_main"), F.lit("")))
     words = F.regexp_extract_all(text, F.lit("[\\p{L}\\p{N}]+"), F.lit(0))
     rule_token = F.concat(F.lit("rule_"), F.lower(rule))

@@ -21,20 +21,20 @@ DESCRIPTIONS = [
      {"VILL/COL": "HILLTOP-1", "W-B": "8-3", "HOUSE": "8-3-1", "EXTENT": "190.5SQ.Yd", "Boundires": "[N]: SHOP"}, "1714.50", "", "House"),
     ("D3", "vill / col: LAKEVIEW/HOUSE SITE PLOT 12 EXTENT: 200SQ.YdsBoundires: [E]: ROAD",
      {"VILL/COL": "LAKEVIEW/HOUSE SITE", "PLOT": "12", "EXTENT": "200SQ.Yds", "Boundires": "[E]: ROAD"}, "1800.00", "", "Land"),
-    ("D4", "PLOT: 5 EXTENT: 190 SQ.Yd", {"PLOT": "5", "EXTENT": "190 SQ.Yd"}, "1710.00", "", "Others"),
+    ("D4", "PLOT: 5 EXTENT: 190 SQ.Yd", {"PLOT": "5", "EXTENT": "190 SQ.Yd"}, "1710.00", "", "Land"),
     ("D5", "PLOT: HOUSE: 1-2 EXTENT: 10SQ.Yds", {"HOUSE": "1-2", "EXTENT": "10SQ.Yds"}, "90.00", "", "House"),
-    ("D6", "PLOT : 5", {"PLOT": "5"}, "", "", "Others"),
-    ("D7", "PLOT: 5 Boundires: [N]: ROAD EXTENT: 100SQ.Yds", {"PLOT": "5", "EXTENT": "100SQ.Yds", "Boundires": "[N]: ROAD"}, "900.00", "", "Others"),
-    ("D8", "PLOT: 5 EXTENT: 100SQ.Yds [N] ROAD [S] LANE", {"PLOT": "5", "EXTENT": "100SQ.Yds", "Boundires": "[N] ROAD [S] LANE"}, "900.00", "", "Others"),
+    ("D6", "PLOT : 5", {"PLOT": "5"}, "", "", "Land"),
+    ("D7", "PLOT: 5 Boundires: [N]: ROAD EXTENT: 100SQ.Yds", {"PLOT": "5", "EXTENT": "100SQ.Yds", "Boundires": "[N]: ROAD"}, "900.00", "", "Land"),
+    ("D8", "PLOT: 5 EXTENT: 100SQ.Yds [N] ROAD [S] LANE", {"PLOT": "5", "EXTENT": "100SQ.Yds", "Boundires": "[N] ROAD [S] LANE"}, "900.00", "", "Land"),
     ("D9", "HOUSE: 4 Boundires: [N]:  FLAT 2", {"HOUSE": "4", "Boundires": "[N]: FLAT 2"}, "", "", "House"),
     ("D10", "EXTENT: 1,200SQ.Yds BUILT: 1,250 SQ.FT", {"EXTENT": "1,200SQ.Yds", "BUILT": "1,250 SQ.FT"}, "10800.00", "1250.00", "Others"),
-    ("D11", "PLOT: 9Boundires : OPEN [N] ROAD", {"PLOT": "9", "Boundires": "OPEN [N] ROAD"}, "", "", "Others"),
+    ("D11", "PLOT: 9Boundires : OPEN [N] ROAD", {"PLOT": "9", "Boundires": "OPEN [N] ROAD"}, "", "", "Land"),
     ("D12", "APARTMENT: SAI APARTMENT FLAT: 101", {"APARTMENT": "SAI APARTMENT", "FLAT": "101"}, "", "", "Flat"),
-    ("D13", "VILL/COL: X/OPEN PLOT W-B: 0-0 PLOT: 7", {"VILL/COL": "X/OPEN PLOT", "W-B": "0-0", "PLOT": "7"}, "", "", "Others"),
+    ("D13", "VILL/COL: X/OPEN PLOT W-B: 0-0 PLOT: 7", {"VILL/COL": "X/OPEN PLOT", "W-B": "0-0", "PLOT": "7"}, "", "", "Land"),
     ("D14", "LAKEVIEW Boundires: [N]: ROAD", {"Boundires": "[N]: ROAD"}, "", "", "Others"),
-    ("D15", "PLOT: 1 Boundires: EXTENT: 5SQ.Yds BUILT: 9SQ.FT", {"PLOT": "1", "EXTENT": "5SQ.Yds", "BUILT": "9SQ.FT"}, "45.00", "9.00", "Others"),
+    ("D15", "PLOT: 1 Boundires: EXTENT: 5SQ.Yds BUILT: 9SQ.FT", {"PLOT": "1", "EXTENT": "5SQ.Yds", "BUILT": "9SQ.FT"}, "45.00", "9.00", "Land"),
     ("D18", "PLOT 12 EXTENT 140 SQ.Yds ACBOUNDARIES : [N]: GOVT LAND [S]: PLOT NO 4 BUILT: 900Sq.Ft",
-     {"PLOT": "12", "EXTENT": "140 SQ.Yds AC", "Boundires": "[N]: GOVT LAND [S]: PLOT NO 4", "BUILT": "900Sq.Ft"}, "1260.00", "900.00", "Others"),
+     {"PLOT": "12", "EXTENT": "140 SQ.Yds AC", "Boundires": "[N]: GOVT LAND [S]: PLOT NO 4", "BUILT": "900Sq.Ft"}, "1260.00", "900.00", "Land"),
     ("D16", "FLATS NEAR SHOPPING CENTRE", {}, "", "", "Others"),
     ("D17", None, {}, "", "", "Others"),
 ]
