@@ -35,9 +35,9 @@ ALIGNED = (
 #: Characters tokenised at once; neither tokenizer merges across a single space, so longer texts are cut there.
 SLICE = 1 << 20
 #: Windows that a worker keeps before it starts anew.
-KEPT = 400_000
+KEPT = 100_000
 #: Bytes of results that a worker gathers before it hands them on.
-FLUSH = 4 << 20
+FLUSH = 2 << 20
 #: Pair counts are broadcast up to this many (about 50 bytes each) and joined by shuffle beyond it.
 BROADCAST_PAIRS = 4_000_000
 
