@@ -10,7 +10,7 @@ with very many versions never has to be sorted or held in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedframe.functions.text import normalize_one_line
@@ -18,6 +18,9 @@ from deedframe.operators.records import barrier, derive, doc_key
 
 TEXT_COLUMNS = ["property_description", "deed_dates", "nature_value", "parties"]
 
+#: Document numbers are searched for gaps in blocks of this many, so that a busy office is spread over tasks.
+NUMBER_BLOCK = 1 << 16
+
 
 def with_doc_key(deeds: DataFrame) -> DataFrame:
     """Rows that have a document identity, with ``doc_key`` added."""
@@ -121,3 +124,63 @@ def repeated_property_descriptions(deeds: DataFrame) -> DataFrame:
         )
         .where(F.col("documents") >= 2)
     )
+
+
+def counted_extracts(rows: DataFrame, document: list[str]) -> DataFrame:
+    """One row per document and ``extracted_at``: the one with the largest ``record_id``."""
+    order = Window.partitionBy(*document).orderBy("extracted_at", "record_id")
+    following = rows.withColumn("_next", F.lead("extracted_at").over(order))
+    return following.where("_next is null or _next <> extracted_at").drop("_next")
+
+
+def periods(extracts: DataFrame, document: list[str]) -> DataFrame:
+    """The periods in which the texts of each document stayed the same.
+
+    ``extracts`` comes from :func:`counted_extracts`. Its successive rows with equal
+    texts (NULLs being equal) form a period, which is given by its first row and gets
+    ``version`` (from 1), ``valid_from``, ``valid_to`` (NULL for the last) and
+    ``changed``: the text columns that differ from the period before, none for the
+    first. All windows share one sort by document and time.
+    """
+    order = Window.partitionBy(*document).orderBy("extracted_at", "record_id")
+    names = [F.when(~F.col(t).eqNullSafe(F.lag(t).over(order)), F.lit(t)) for t in TEXT_COLUMNS]
+    states = extracts.withColumns({"_first": F.lag("record_id").over(order).isNull(), "changed": F.array_compact(F.array(*names))})
+    begun = states.where("_first or size(changed) > 0")
+    return begun.select(
+        *document,
+        F.row_number().over(order).alias("version"),
+        "record_id",
+        *TEXT_COLUMNS,
+        F.col("extracted_at").alias("valid_from"),
+        F.lead("extracted_at").over(order).alias("valid_to"),
+        F.when(F.col("_first"), F.array().cast("array<string>")).otherwise(F.col("changed")).alias("changed"),
+    )
+
+
+def missing_document_numbers(deeds: DataFrame) -> DataFrame:
+    """Ranges of document numbers that were skipped, per office and year.
+
+    Counts documents numbered ``<digits>/<four-digit year>``; other forms and
+    numbers beyond 64 bits are ignored. A number is missing when it lies between two
+    delivered ones. Columns: ``office_code, year, first_missing, last_missing``.
+    """
+    form = r"^([0-9]+)/([0-9]{4})\z"
+    key = doc_key(F.col("doc_no"))
+    numbers = barrier(
+        deeds.select(
+            "office_code",
+            F.regexp_extract(key, form, 2).try_cast("int").alias("year"),
+            F.regexp_extract(key, form, 1).try_cast("bigint").alias("number"),
+        )
+    ).where("number is not null")
+    numbers = numbers.withColumn("block", F.expr(f"number div {NUMBER_BLOCK}")).distinct()
+    year = ["office_code", "year"]
+    inside = Window.partitionBy(*year, "block").orderBy("number")
+    blocks = numbers.groupBy(*year, "block").agg(F.min("number").alias("first"), F.max("number").alias("number"))
+    between = Window.partitionBy(*year).orderBy("number")
+    steps = numbers.select(*year, "number", F.lead("number").over(inside).alias("next")).unionByName(
+        blocks.select(*year, "number", F.lead("first").over(between).alias("next"))
+    )
+    return steps.where("next - number > 1").select(
+        *year, (F.col("number") + 1).alias("first_missing"), (F.col("next") - 1).alias("last_missing")
+    )

@@ -43,7 +43,8 @@ def documents_of_properties(index: DataFrame) -> DataFrame:
     return with_doc_key(index.where("property_id is not null")).select(*DOCUMENT, "property_id").distinct()
 
 
-def _dated(deeds: DataFrame, columns: dict[str, Column], texts: list[str]) -> DataFrame:
+def dated_documents(deeds: DataFrame, columns: dict[str, Column], texts: list[str]) -> DataFrame:
+    """One row per document: its registration date and ``columns``, which read the ``texts`` of its newest version."""
     parsed = newest_versions(deeds, ["deed_dates", *texts]).select(
         *DOCUMENT, Doc.registration_date(F.col("deed_dates")).alias("registration_date"), *(c.alias(n) for n, c in columns.items())
     )
@@ -59,7 +60,7 @@ def encumbrance_statements(deeds: DataFrame, index: DataFrame) -> DataFrame:
     documents without an index entry are left out.
     """
     nature, parties = F.col("nature_value"), party_entries(F.col("parties"))
-    documents = _dated(
+    documents = dated_documents(
         deeds,
         {
             "doc_code": Doc.document_code(nature),
@@ -72,7 +73,7 @@ def encumbrance_statements(deeds: DataFrame, index: DataFrame) -> DataFrame:
         ["nature_value", "parties"],
     )
     # Numbered on narrow rows, so that a property with very many documents gathers no texts.
-    dates = _dated(deeds, {}, []).join(documents_of_properties(index), DOCUMENT)
+    dates = dated_documents(deeds, {}, []).join(documents_of_properties(index), DOCUMENT)
     order = Window.partitionBy(*PROPERTY).orderBy(F.asc_nulls_last("registration_date"), "doc_key")
     numbered = dates.select(*DOCUMENT, "property_id", F.row_number().over(order).alias("entry_no"))
     return numbered.join(documents, DOCUMENT).select(
@@ -93,7 +94,7 @@ def _people(deeds: DataFrame, index: DataFrame) -> DataFrame:
     """One row per property, dated document and person, with the sides the person is on."""
     name = Doc.document_name(F.col("nature_value"))
     documents = barrier(
-        _dated(
+        dated_documents(
             deeds,
             {
                 "kind": transaction_class(name),

@@ -18,7 +18,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from deedframe.operators import documents as Dc
 from deedframe.plans import sql_fragments as S
-from deedframe.session import ensure_checkpoint_dir, list_dirs, make_dir, new_output_dir, path_exists
+from deedframe.session import ensure_checkpoint_dir, kept_output_dir, list_dirs, make_dir, path_exists
 from deedframe.sources.tables import read_deeds
 
 # A new table gets about this many rows per office bucket (from its first
@@ -38,6 +38,24 @@ SEEN_SCHEMA = StructType(
 )
 
 
+EXTRACTS_SCHEMA = StructType(
+    [
+        StructField("doc_key", StringType()),
+        StructField("record_id", LongType()),
+        StructField("extracted_at", TimestampType()),
+        *[StructField(t, StringType()) for t in Dc.TEXT_COLUMNS],
+        StructField("office_code", StringType()),
+        StructField("bucket", IntegerType()),
+    ]
+)
+
+HISTORY_SCHEMA = (
+    "doc_key string, version int, record_id long, property_description string, deed_dates string, nature_value string, "
+    "parties string, valid_from timestamp, valid_to timestamp, changed array<string>, office_code string, bucket int"
+)
+HISTORY_COLUMNS = ["doc_key", "version", "record_id", *Dc.TEXT_COLUMNS, "valid_from", "valid_to", "changed"]
+
+
 def _current_schema(texts: list[str]) -> StructType:
     return StructType(
         [
@@ -89,6 +107,23 @@ def table_buckets(spark: SparkSession, base: str, rows: DataFrame, buckets: int
     return buckets
 
 
+def _with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("doc_key"), F.lit(buckets)).cast("int"))
+
+
+def _stored(spark: SparkSession, path: str, schema: StructType, rows: DataFrame) -> DataFrame | None:
+    """The (office, bucket) partitions of the table at ``path`` that ``rows`` touch; None if there is no table.
+
+    The touched pairs, at most offices x buckets, select the folders to read.
+    """
+    if not path_exists(spark, path):
+        return None
+    touched = rows.select("office_code", "bucket").distinct()
+    pairs = touched.collect()
+    chosen = F.col("office_code").isin({r["office_code"] for r in pairs}) & F.col("bucket").isin({r["bucket"] for r in pairs})
+    return spark.read.schema(schema).parquet(path).where(chosen).join(touched, ["office_code", "bucket"], "left_semi")
+
+
 def merge_into_current(
     updates: DataFrame, base: str, texts: list[str] = Dc.TEXT_COLUMNS, buckets: int | None = None
 ) -> DataFrame:
@@ -100,59 +135,43 @@ def merge_into_current(
     distinct record ids ever merged, so merging the same rows again leaves
     the table unchanged. Returns the whole table read back from storage.
 
-    Winners are ``max(struct(...))`` aggregates, which combine map-side. The
-    touched (office, bucket) pairs, at most offices x buckets of
-    them, select the stored partitions to read; the merged partitions are
-    checkpointed before they replace the stored ones. ``buckets`` applies
-    only when the table is created (see :func:`table_buckets`); an existing
-    table keeps its own count.
+    Rows whose ``record_id`` was merged before are left out first, so a repeated
+    load rewrites nothing. Winners are ``max(struct(...))`` aggregates, which combine
+    map-side. The merged partitions are checkpointed before they replace the stored
+    ones; the record ids are stored last, so a merge that stops midway is made good
+    by the next run. ``buckets`` applies only when the table is created (see
+    :func:`table_buckets`); an existing table keeps its own count.
     """
     spark = updates.sparkSession
     ensure_checkpoint_dir(spark)
     rows = Dc.with_doc_key(updates.select("record_id", "office_code", "doc_no", "extracted_at", *texts)).persist()
-    n_buckets = table_buckets(spark, base, rows, buckets)
-    keyed = rows.withColumn("bucket", F.pmod(F.xxhash64("doc_key"), F.lit(n_buckets)).cast("int"))
     try:
-        touched = keyed.select("office_code", "bucket").distinct()
-        newest = F.max(F.struct("extracted_at", "record_id", *texts)).alias("_w")
-        fresh = keyed.groupBy(*KEYS).agg(newest)
-        fresh_seen = keyed.select(*KEYS, "record_id").distinct()
-        has_current, has_seen = path_exists(spark, f"{base}/current"), path_exists(spark, f"{base}/seen")
-        if has_current or has_seen:
-            pairs = touched.collect()
-            offices = sorted({r["office_code"] for r in pairs})
-            bucket_ids = sorted({r["bucket"] for r in pairs})
-            prune = F.col("office_code").isin(offices) & F.col("bucket").isin(bucket_ids)
-        if has_current:
-            stored = spark.read.schema(_current_schema(texts)).parquet(f"{base}/current").where(prune)
-            stored = stored.join(touched, ["office_code", "bucket"], "left_semi")
-            old = stored.select(*KEYS, F.struct("extracted_at", "record_id", *texts).alias("_w"))
-            fresh = fresh.unionByName(old).groupBy(*KEYS).agg(F.max("_w").alias("_w"))
-        if has_seen:
-            old_seen = spark.read.schema(SEEN_SCHEMA).parquet(f"{base}/seen").where(prune)
-            old_seen = old_seen.join(touched, ["office_code", "bucket"], "left_semi").select(*KEYS, "record_id")
-            fresh_seen = fresh_seen.unionByName(old_seen).distinct()
-        # Partitions read from the stored tables are materialised before the
-        # same partitions are overwritten; a first merge reads nothing stored.
-        reads_stored = has_current or has_seen
-        seen = fresh_seen.checkpoint() if reads_stored else fresh_seen
-        versions = seen.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("versions"))
-        merged = (
-            fresh.join(versions, KEYS)
-            .select(
-                "doc_key",
-                F.col("_w.record_id").alias("record_id"),
-                F.col("_w.extracted_at").alias("extracted_at"),
-                *[F.col(f"_w.{t}").alias(t) for t in texts],
-                "versions",
-                "office_code",
-                "bucket",
-            )
+        keyed = _with_bucket(rows, table_buckets(spark, base, rows, buckets))
+        seen = _stored(spark, f"{base}/seen", SEEN_SCHEMA, keyed)
+        if seen is not None:
+            keyed = keyed.join(seen.select("record_id"), "record_id", "left_anti")
+            if keyed.isEmpty():
+                return read_current(spark, base, texts)
+            seen = _stored(spark, f"{base}/seen", SEEN_SCHEMA, keyed)
+        current = _stored(spark, f"{base}/current", _current_schema(texts), keyed)
+        ids = keyed.select(*KEYS, "record_id").distinct()
+        newest = F.struct("extracted_at", "record_id", *texts)
+        winners = keyed.groupBy(*KEYS).agg(F.max(newest).alias("_w"))
+        if seen is not None:
+            ids = ids.unionByName(seen.select(*KEYS, "record_id")).distinct().checkpoint()
+        if current is not None:
+            winners = winners.unionByName(current.select(*KEYS, newest.alias("_w"))).groupBy(*KEYS).agg(F.max("_w").alias("_w"))
+        merged = winners.join(ids.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("versions")), KEYS).select(
+            "doc_key",
+            F.col("_w.record_id").alias("record_id"),
+            F.col("_w.extracted_at").alias("extracted_at"),
+            *[F.col(f"_w.{t}").alias(t) for t in texts],
+            "versions",
+            "office_code",
+            "bucket",
         )
-        if reads_stored:
-            merged = merged.checkpoint()
-        _write_partitions(seen.select("doc_key", "record_id", "office_code", "bucket"), f"{base}/seen")
-        _write_partitions(merged, f"{base}/current")
+        _write_partitions(merged if current is None else merged.checkpoint(), f"{base}/current")
+        _write_partitions(ids.select("doc_key", "record_id", "office_code", "bucket"), f"{base}/seen")
     finally:
         rows.unpersist()
     return read_current(spark, base, texts)
@@ -161,13 +180,56 @@ def merge_into_current(
 def current_registrations(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One current row per registration document, merged into ``output``.
 
+    Without ``output``, the table of each input folder has a fixed place of its own.
     Columns: ``office_code, doc_key, record_id, extracted_at``, the four raw
     texts of the kept row, and ``versions``.
     """
-    base = output or new_output_dir(spark, "current")
+    base = output or kept_output_dir(spark, "current", folder)
     return merge_into_current(read_deeds(spark, folder), base)
 
 
+def merge_into_history(updates: DataFrame, base: str, buckets: int | None = None) -> DataFrame:
+    """Merge raw deed rows into the history of documents at ``base`` and return it.
+
+    ``<base>/extracts`` keeps every extract that counts, since a late one can split a
+    period between two others; ``<base>/history`` has the periods. Only partitions
+    with new extracts are rewritten, so the order in which extracts arrive doesn't
+    matter and merging the same rows again changes nothing. See
+    :func:`deedframe.operators.documents.periods` for the columns.
+    """
+    spark = updates.sparkSession
+    ensure_checkpoint_dir(spark)
+    rows = Dc.with_doc_key(updates.select("record_id", "office_code", "doc_no", "extracted_at", *Dc.TEXT_COLUMNS)).drop("doc_no").persist()
+    try:
+        keyed = _with_bucket(rows, table_buckets(spark, base, rows, buckets))
+        stored = _stored(spark, f"{base}/extracts", EXTRACTS_SCHEMA, keyed)
+        if stored is not None:
+            keyed = keyed.join(stored.select("record_id"), "record_id", "left_anti")
+            stored = _stored(spark, f"{base}/extracts", EXTRACTS_SCHEMA, keyed)
+            keyed = keyed.unionByName(stored)
+        extracts = Dc.counted_extracts(keyed, KEYS).checkpoint()
+        if stored is None or not extracts.isEmpty():
+            # The extracts are stored last: until then, a run that stopped is made good by the next.
+            _write_partitions(Dc.periods(extracts, KEYS), f"{base}/history")
+            _write_partitions(extracts, f"{base}/extracts")
+    finally:
+        rows.unpersist()
+    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{base}/history").select("office_code", *HISTORY_COLUMNS)
+
+
+def registration_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every state of each registered document with the time it was valid, kept in ``output`` between runs.
+
+    Without ``output``, the history of each input folder has a fixed place of its own.
+    """
+    return merge_into_history(read_deeds(spark, folder), output or kept_output_dir(spark, "history", folder))
+
+
+def missing_document_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Document numbers that no extract delivered, as ranges per office and year."""
+    return Dc.missing_document_numbers(read_deeds(spark, folder))
+
+
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with two or more versions and whether their texts differ."""
     return Dc.duplicate_documents(read_deeds(spark, folder))
@@ -226,3 +288,31 @@ SELECT description_key, count(DISTINCT doc) AS documents, count(*) AS records, c
 FROM d WHERE description_key IS NOT NULL AND description_key <> ''
 GROUP BY description_key HAVING count(DISTINCT doc) >= 2
 """
+
+_CHANGES = ", ".join(f"CASE WHEN {t} IS DISTINCT FROM lag({t}) OVER w THEN '{t}' END" for t in Dc.TEXT_COLUMNS)
+
+DOCUMENT_HISTORY_SQL = f"""
+WITH {_KEYED}, counted AS (
+  SELECT * FROM keyed
+  QUALIFY row_number() OVER (PARTITION BY office_code, doc_key, extracted_at ORDER BY record_id DESC) = 1),
+compared AS (
+  SELECT *, lag(record_id) OVER w IS NULL AS first, list_filter([{_CHANGES}], lambda c: c IS NOT NULL) AS changes
+  FROM counted WINDOW w AS (PARTITION BY office_code, doc_key ORDER BY extracted_at))
+SELECT office_code, doc_key, CAST(row_number() OVER w AS INTEGER) AS version, record_id,
+       property_description, deed_dates, nature_value, parties,
+       extracted_at AS valid_from, lead(extracted_at) OVER w AS valid_to,
+       CASE WHEN first THEN [] ELSE changes END AS changed
+FROM compared WHERE first OR len(changes) > 0
+WINDOW w AS (PARTITION BY office_code, doc_key ORDER BY extracted_at)
+"""
+
+MISSING_DOCUMENT_NUMBERS_SQL = f"""
+WITH {_KEYED}, numbers AS (
+  SELECT DISTINCT office_code, CAST(right(doc_key, 4) AS INTEGER) AS year,
+         TRY_CAST(left(doc_key, length(doc_key) - 5) AS BIGINT) AS number
+  FROM keyed WHERE regexp_full_match(doc_key, '[0-9]+/[0-9]{{4}}')),
+steps AS (
+  SELECT *, lead(number) OVER (PARTITION BY office_code, year ORDER BY number) AS next
+  FROM numbers WHERE number IS NOT NULL)
+SELECT office_code, year, number + 1 AS first_missing, next - 1 AS last_missing FROM steps WHERE next > number + 1
+"""

@@ -21,7 +21,7 @@ from deedframe.operators import reports as R
 from deedframe.operators.pipeline import DEED_ROW_COLUMNS, enrich
 from deedframe.operators.records import barrier
 from deedframe.plans import sql_fragments as S
-from deedframe.session import new_output_dir
+from deedframe.session import kept_output_dir
 from deedframe.sources.tables import first_records, read_deeds, unique_records, write_table
 
 # Snake-case names for the eleven description outputs and the two areas.
@@ -198,11 +198,11 @@ def enrich_registrations(spark: SparkSession, folder: str, output: str | None =
     rows are neither added nor removed, so on a table that scans as many
     tasks the job is one scan-to-write stage with no shuffle. Copies from a repeated load get equal derived values;
     enrich the output of :func:`deedframe.plans.loads.ingest_deed_rows` for
-    one row per record. The table goes to ``output``, or to a fresh folder
-    under the session's shared folder, replacing earlier output.
+    one row per record. The table goes to ``output``, or to a fixed place
+    of the input folder under the session's shared folder, replacing earlier output.
     """
     enriched = enrich(read_deeds(spark, folder), columns=DEED_ROW_COLUMNS)
-    path = output or new_output_dir(spark, "enriched")
+    path = output or kept_output_dir(spark, "enriched", folder)
     write_table(enriched, path)
     return spark.read.parquet(path)
 

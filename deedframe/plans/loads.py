@@ -1,9 +1,9 @@
 """Load checks and the validated, deduplicated registration tables.
 
-Jobs that must leave a table behind write it under the session's shared
-folder (``spark.checkpoint.dir``), or under an ``output`` folder given by
-the caller, replacing earlier output, and return what they wrote read back
-from storage.
+Jobs that must leave a table behind write it to an ``output`` folder given by
+the caller, or to a fixed place under the session's shared folder
+(``spark.checkpoint.dir``) that belongs to their input folder. They replace
+earlier output and return what they wrote read back from storage.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from deedframe.functions.document import registration_date
 from deedframe.operators import loads as L
 from deedframe.plans import sql_fragments as S
-from deedframe.session import new_output_dir
+from deedframe.session import kept_output_dir
 from deedframe.sources.tables import (
     read_batches,
     read_deeds,
@@ -74,14 +74,14 @@ def ingest_deed_rows(spark: SparkSession, folder: str, output: str | None = None
     The clean table is written to ``<output>/clean`` and the quarantine, with
     a reason per record, to ``<output>/quarantine``.
     """
-    base = output or new_output_dir(spark, "ingest")
+    base = output or kept_output_dir(spark, "ingest", folder)
     clean, _ = ingest(read_deeds(spark, folder), f"{base}/clean", f"{base}/quarantine")
     return clean
 
 
 _MANIFEST_SCHEMA = StructType(
     [
-        StructField("office_code", StringType()),
+        StructField("office", StringType()),
         StructField("year", IntegerType()),
     ]
 )
@@ -90,8 +90,9 @@ _MANIFEST_SCHEMA = StructType(
 def write_by_office_year(deeds: DataFrame, path: str) -> DataFrame:
     """Write distinct records partitioned by office and registration year.
 
-    Every record keeps its eleven columns; the partition columns are the
-    office and the year of the registration date (NULL when it has none).
+    Every record keeps its eleven columns in the files, so that any reader gets
+    ``office_code`` as text; the partition columns are ``office`` and ``year``, the
+    year of the registration date (NULL when it has none).
     Earlier output is replaced. Returns the manifest
     ``office_code, year, rows`` read back from the written table.
 
@@ -101,11 +102,11 @@ def write_by_office_year(deeds: DataFrame, path: str) -> DataFrame:
     of leaving it to one writer.
     """
     records = unique_records(deeds)
-    keyed = records.withColumn("year", F.year(registration_date(F.col("deed_dates"))))
-    clustered = keyed.hint("rebalance", "office_code", "year")
+    keyed = records.withColumns({"office": F.col("office_code"), "year": F.year(registration_date(F.col("deed_dates")))})
+    clustered = keyed.hint("rebalance", "office", "year")
     (
         clustered.write.mode("overwrite")
-        .partitionBy("office_code", "year")
+        .partitionBy("office", "year")
         .parquet(path)
     )
     # The schema keeps partition values typed: office ``0012`` stays a string.
@@ -113,12 +114,12 @@ def write_by_office_year(deeds: DataFrame, path: str) -> DataFrame:
         [StructField("record_id", records.schema["record_id"].dataType)] + list(_MANIFEST_SCHEMA.fields)
     )
     written = deeds.sparkSession.read.schema(read_schema).parquet(path)
-    return written.groupBy("office_code", "year").agg(F.count(F.lit(1)).alias("rows"))
+    return written.groupBy(F.col("office").alias("office_code"), "year").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def write_registrations_by_office_year(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Distinct records written partitioned by office and year; the manifest."""
-    path = output or new_output_dir(spark, "by_office_year")
+    path = output or kept_output_dir(spark, "by_office_year", folder)
     return write_by_office_year(read_deeds(spark, folder), path)
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedframe.operators import linkage
+import deedframe
+from deedframe.operators import linkage, prices
 from deedframe.operators import properties as P
-from deedframe.session import ensure_checkpoint_dir
-from deedframe.sources.tables import read_deeds, read_table
+from deedframe.session import ensure_checkpoint_dir, ship_package
+from deedframe.sources.tables import read_deeds, read_offices, read_table
 
 
 def encumbrance_statements(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,3 +30,9 @@ def match_unindexed_registrations(spark: SparkSession, folder: str) -> DataFrame
     """The property of each document that the property index misses, found by its description."""
     ensure_checkpoint_dir(spark)
     return linkage.match_unindexed(read_deeds(spark, folder), read_table(spark, folder, "property_index"))
+
+
+def sale_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Price index per district and year from repeated sales of the same properties."""
+    ship_package(spark, deedframe)
+    return prices.sale_price_index(read_deeds(spark, folder), read_table(spark, folder, "property_index"), read_offices(spark, folder))

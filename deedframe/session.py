@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -43,6 +44,11 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/deedframe/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def kept_output_dir(spark: SparkSession, name: str, source: str) -> str:
+    """Where the job ``name`` keeps its table of the input folder ``source``: the same path in every run."""
+    return f"{shared_dir(spark)}/deedframe/{name}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

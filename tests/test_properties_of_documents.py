@@ -1,9 +1,12 @@
 """Statements, title and ownership equal plain Python ledgers; linkage and values keep their error bounds."""
 
 import datetime as dt
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,6 +116,48 @@ def test_current_owners_match_a_ledger(spark, register):
     assert expected and len(rows) == len(expected) and set(map(tuple, rows)) == expected
 
 
+def test_price_index_fits_the_resales(spark, register):
+    """The levels of years explain single pairs of sales best, by a general solver."""
+    folder, order = register
+    properties_of = Counter((office, d["doc_key"]) for (office, _), documents in order.items() for d in documents)
+    districts = {r.office_code: r.district for r in read_table(spark, folder, "offices").collect()}
+    pairs = defaultdict(list)
+    for (office, _), documents in order.items():
+        sales = [(d["day"].year, int(d["consideration_value"])) for d in documents
+                 if d["type"] == "Sales" and d["day"] and 0 < int(d["consideration_value"] or 0) < 1 << 63 and properties_of[office, d["doc_key"]] == 1]
+        if office in districts:
+            pairs[districts[office]] += [(y, z, math.log(q / p)) for (y, p), (z, q) in pairwise(sales) if y < z]
+    expected = {}
+    for district, found in pairs.items():
+        years = sorted({y for pair in found for y in pair[:2]})
+        reached = set(years[:1])
+        while more := {y for a, b, _ in found for y in (a, b) if {a, b} & reached} - reached:
+            reached |= more
+        design = np.zeros((len(found), len(years)))
+        for row, (a, b, _) in zip(design, found, strict=True):
+            row[years.index(a)], row[years.index(b)] = -1, 1
+        levels = np.linalg.lstsq(design, np.array([g for *_, g in found]), rcond=None)[0] if found else []
+        for year, level in zip(years, levels, strict=True):
+            index = 100 * math.exp(level - levels[0]) if year in reached else None
+            expected[district, year] = (sum(year in pair[:2] for pair in found), index and pytest.approx(index))
+    rows = properties.sale_price_index(spark, folder).collect()
+    assert len(rows) == len(expected) and {(r.district, r.year): (r.pairs, r.price_index) for r in rows} == expected
+
+
+# Made-up resales; none connects 2018 and 2019 with 2015.
+def test_unconnected_years_have_no_index(spark):
+    sold = [(1, 2015, 100), (1, 2016, 200), (2, 2018, 100), (2, 2019, 300), (3, 2016, 50), (3, 2016, 90), (3, 2017, 45)]
+    deeds = spark.createDataFrame(
+        [(n, "1", f"{n}/1", dt.datetime(2024, 1, 1), f"(R) 1-{n}-{y}", f"0101 Sale Deed Mkt.Value:Rs. 5 Cons.Value:Rs. {p}") for n, (_, y, p) in enumerate(sold, 1)],
+        "record_id long, office_code string, doc_no string, extracted_at timestamp, deed_dates string, nature_value string",
+    )
+    index = spark.createDataFrame([("1", f"{n}/1", h) for n, (h, *_) in enumerate(sold, 1)], "office_code string, doc_no string, property_id long")
+    offices = spark.createDataFrame([("1", "D")], "office_code string, district string")
+    rows = {r.year: (r.pairs, r.price_index and round(r.price_index, 6)) for r in properties.prices.sale_price_index(deeds, index, offices).collect()}
+    assert rows == {2015: (1, 100), 2016: (2, 200), 2017: (1, 100), 2018: (1, None), 2019: (1, None)}
+    assert properties.prices.sale_price_index(deeds.limit(0), index, offices).isEmpty()
+
+
 # Made-up documents on one property.
 def test_each_person_is_followed_through_a_property(spark):
     def deed(n, name, parties, day="1-1-2020"):

@@ -39,6 +39,8 @@ CASES = {
     "ingest_deed_rows": (loads.ingest_deed_rows, loads.VALID_ROWS_SQL),
     "write_registrations_by_office_year": (loads.write_registrations_by_office_year, loads.ROWS_BY_OFFICE_YEAR_SQL),
     "current_registrations": (documents.current_registrations, documents.CURRENT_DOCUMENTS_SQL),
+    "registration_history": (documents.registration_history, documents.DOCUMENT_HISTORY_SQL),
+    "missing_document_numbers": (documents.missing_document_numbers, documents.MISSING_DOCUMENT_NUMBERS_SQL),
     "duplicate_documents": (documents.duplicate_documents, documents.DUPLICATE_DOCUMENTS_SQL),
     "value_changes_between_extracts": (documents.value_changes_between_extracts, documents.VALUE_CHANGES_SQL),
     "repeated_property_descriptions": (documents.repeated_property_descriptions, documents.REPEATED_DESCRIPTIONS_SQL),

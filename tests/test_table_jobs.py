@@ -1,5 +1,6 @@
 """Jobs that leave tables behind: merges, ingest and partitioned writes."""
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -31,6 +32,56 @@ def test_current_merge_is_idempotent_and_order_free(spark, data_dir):
     assert _table(documents.merge_into_current(older, split)) == first
 
 
+def test_a_table_keeps_its_place_between_runs(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    first = documents.current_registrations(spark, folder)
+    rows, files = _table(first), sorted(first.inputFiles())
+    again = documents.current_registrations(spark, folder)
+    assert files and sorted(again.inputFiles()) == files  # not even rewritten
+    assert _table(again) == rows
+
+
+# Made-up extracts of one document.
+def test_late_extracts_enter_the_history_where_they_belong(spark):
+    def extract(n, day, text):
+        return (n, "0012", "7 /2020", dt.datetime(2024, 1, day), text, None, "x", "y")
+
+    columns = "record_id long, office_code string, doc_no string, extracted_at timestamp, property_description string, deed_dates string, nature_value string, parties string"
+    out = tempfile.mkdtemp(prefix="hist-")
+
+    def merged(*rows):
+        table = documents.merge_into_history(spark.createDataFrame(list(rows), columns), out).orderBy("version").collect()
+        ends = [r.valid_to for r in table]
+        assert ends == [r.valid_from for r in table[1:]] + [None]
+        assert all(r.changed == (["property_description"] if r.version > 1 else []) for r in table)
+        return [(r.version, r.record_id, r.property_description, r.valid_from.day) for r in table]
+
+    assert merged(extract(1, 1, "a"), extract(2, 9, "a"), extract(2, 9, "a")) == [(1, 1, "a", 1)]
+    split = [(1, 1, "a", 1), (2, 3, "b", 5), (3, 2, "a", 9)]
+    assert merged(extract(3, 5, "b")) == split
+    assert merged(extract(1, 1, "a"), extract(3, 5, "b")) == split
+    assert merged(extract(4, 5, None)) == [(1, 1, "a", 1), (2, 4, None, 5), (3, 2, "a", 9)]  # of two at one time, the larger id counts
+    assert merged(extract(3, 5, "b")) == [(1, 1, "a", 1), (2, 4, None, 5), (3, 2, "a", 9)]
+
+
+def test_history_is_the_same_in_any_order(spark, data_dir):
+    deeds = read_deeds(spark, f"{data_dir}/odd")
+    once, split = tempfile.mkdtemp(prefix="hist-"), tempfile.mkdtemp(prefix="hist-")
+    whole = _table(documents.merge_into_history(deeds, once))
+    for part in (1, 0):
+        table = documents.merge_into_history(deeds.where(F.col("record_id") % 2 == part), split)
+    assert _table(table) == whole
+
+
+# Made-up document numbers.
+def test_ranges_of_missing_numbers(spark):
+    numbers = ["1/2020", " 0002/2020", "2/2020", "5/2020", "70000/2020", "200000/2020", "9/2021", "99999999999999999999/2020", "8/20", "x/2020", None]
+    deeds = spark.createDataFrame([("1", n) for n in numbers] + [("2", "3/2020")], "office_code string, doc_no string")
+    found = documents.Dc.missing_document_numbers(deeds)
+    assert sorted(map(tuple, found.collect())) == [("1", 2020, 3, 4), ("1", 2020, 6, 69999), ("1", 2020, 70001, 199999)]
+    assert documents.Dc.missing_document_numbers(deeds.limit(0)).isEmpty()
+
+
 def test_ingest_writes_clean_and_quarantine(spark, data_dir):
     folder = f"{data_dir}/odd"
     out = tempfile.mkdtemp(prefix="ing-")
@@ -62,6 +113,7 @@ def test_partitioned_write_replaces_and_reads_back_once(spark, data_dir):
     loads.write_registrations_by_office_year(spark, folder, output=out)
     back = spark.read.parquet(out)
     assert back.count() == ids == back.select("record_id").distinct().count()
+    assert dict(back.dtypes)["office_code"] == "string"
 
 
 def test_one_shot_versions_equal_the_merge(spark, data_dir):
