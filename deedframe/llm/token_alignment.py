@@ -33,7 +33,7 @@ ALIGNED = (
     "a_ids array<int>, b_ids array<int>, times array<int>"
 )
 #: Characters tokenised at once; neither tokenizer merges across a single space, so longer texts are cut there.
-SLICE = 1 << 20
+SLICE = 1 << 17
 #: Windows that a worker keeps before it starts anew.
 KEPT = 100_000
 #: Bytes of results that a worker gathers before it hands them on.
