@@ -80,29 +80,33 @@ def top_parties_by_deeds(spark: SparkSession, folder: str, top: int = 5) -> Data
     )
 
 
-def _skeleton(word) -> F.Column:
-    """A word with doubled letters collapsed and each vowel run replaced by ``*``.
-
-    Vowel changes and doubled letters (``RAMAA``/``RAMA``,
-    ``SREENIVAS``/``SRINIVAS``, ``KUMARR``/``KUMAR``, ``BOVEESH``/``BOVIESH``)
-    give one skeleton, while the consonants and their order must agree.
-    """
-    single = F.regexp_replace(word, "(.)\\1+", "$1")
-    return F.regexp_replace(single, "[AEIOU]+", "*")
+#: Spellings of one sound in names written in Latin letters, as patterns over upper-case
+#: text with what they become: LAKSHMI/LAXMI, an added H, V/W, long and short vowels
+#: (SREENIVAS/SRINIVAS, SOORYA/SURYA), MURTY/MURTI, doubled letters. Initials stay.
+NAME_SOUNDS = [
+    ("KSH?", "X"),
+    (r"(?<=\p{L})H", ""),
+    ("W", "V"),
+    (r"(?<=\p{L})Y(?![AEIOU])", "I"),
+    ("[EI]{2,}", "I"),
+    ("[OU]{2,}", "U"),
+    (r"(\p{L})\1+", "$1"),
+]
 
 
 def fuzzy_name_key(name) -> F.Column:
     """A spelling-tolerant key for a person's name.
 
-    The name is upper-cased and split into letter runs. Initials (runs of one
-    letter) are kept as they are, longer words are reduced to their
-    skeleton (:func:`_skeleton`), and all parts are sorted, so ``K. RAMA RAO``,
-    ``RAO K RAMAA`` and ``K.RAMA RAO`` share a key while ``P.RAMA RAO`` does
-    not. A name without letters gives NULL.
+    The name is upper-cased, spellings of one sound are made alike
+    (:data:`NAME_SOUNDS`) and its words are sorted, so ``K. RAMA RAO``,
+    ``RAO K RAMAA`` and ``K.RAMA RAO`` share a key while ``P.RAMA RAO`` and
+    ``K.ROMA RAO`` do not. A name without letters gives NULL.
     """
-    words = F.regexp_extract_all(F.upper(name), F.lit("\\p{L}+"), F.lit(0))
-    parts = F.array_sort(F.transform(words, lambda w: F.when(F.length(w) == 1, w).otherwise(_skeleton(w))))
-    return F.when(F.size(parts) > 0, F.array_join(parts, " "))
+    plain = F.upper(name)
+    for spelling, sound in NAME_SOUNDS:
+        plain = F.regexp_replace(plain, spelling, sound)
+    words = F.array_sort(F.regexp_extract_all(plain, F.lit("\\p{L}+"), F.lit(0)))
+    return F.when(F.size(words) > 0, F.array_join(words, " "))
 
 
 def fuzzy_party_matching(spark: SparkSession, folder: str) -> DataFrame:

@@ -201,6 +201,31 @@ def test_fuzzy_name_key_groups_spelling_variants(spark):
     assert k[10] is None and k[11] is None
 
 
+def test_fuzzy_name_key_keeps_other_names_apart(spark):
+    # Made-up names.
+    pairs = [("V.LAKSHMI", "LAXMI W", True), ("MURTHY", "Murti", True), ("RAJA RAO", "ROJA RAO", False),
+             ("S.KUPAANNA", "S.KUPAINI", False), ("Y.RAMA", "I.RAMA", False), ("H.RAMA", "RAMA", False)]
+    df = spark.createDataFrame(pairs, "a string, b string, same boolean")
+    for a, b, same, equal in df.withColumn("equal", parties.fuzzy_name_key(F.col("a")) == parties.fuzzy_name_key(F.col("b"))).collect():
+        assert equal == same, (a, b)
+
+
+def test_fuzzy_name_key_agrees_with_verified_people(spark, data_dir):
+    """Of two spellings in one office, those of one verified person should share a key, and no others."""
+    checks = spark.read.parquet(f"{data_dir}/sf0.1/identity_checks.parquet").where("holder_id is not null and paper_name is not null")
+    exact = F.regexp_replace(F.upper("paper_name"), r"[^\p{L}\p{N}_]", "")
+    names = checks.groupBy("office_code", "holder_id", exact.alias("exact")).agg(F.min("paper_name").alias("name"))
+    names = names.withColumn("key", parties.fuzzy_name_key(F.col("name"))).cache()
+
+    def pairs(*columns):
+        sizes = names.groupBy("office_code", *columns).count()
+        return sizes.agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0]
+
+    right = pairs("holder_id", "key")
+    assert right / pairs("key") >= 0.99
+    assert right / pairs("holder_id") >= 0.85
+
+
 def test_missing_boundaries_matches_brute_force(spark, data_dir):
     from deedframe.operators import extract as X
     from deedframe.plans import extraction
