@@ -133,8 +133,10 @@ def party_network_components(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per party key: ``party_key, name, component`` (the smallest
     party key of its group), ``component_parties`` and ``component_deeds``.
+    The parsed parties are stored, as both the links and the names are read from them.
     """
-    parties = tagged_parties(read_deeds(spark, folder))
+    ensure_checkpoint_dir(spark)
+    parties = tagged_parties(read_deeds(spark, folder)).select("record_id", "party_key", "name").distinct().checkpoint()
     edges = parties.select("record_id", "party_key").distinct()
     labels = N.connected_components(edges, "record_id", "party_key")
     names = parties.groupBy("party_key").agg(F.min("name").alias("name"))
