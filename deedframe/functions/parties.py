@@ -6,10 +6,12 @@ missing, at its role tag. A tag may also follow the name. Registry exports
 sometimes write the whole list twice; a party is listed once per side.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deedframe.functions.text import collapse_ws
+from deedframe.functions.text import collapse_ws, once
 from deedframe.functions.vocab import PARTY_TAGS, SELLER_TAGS
 
 # These characters never occur in cleaned text.
@@ -59,8 +61,20 @@ def tagged_parties(entries: Column) -> Column:
             F.regexp_replace(F.upper(p["name"]), "[^\\p{L}\\p{N}_]", "").alias("key"),
         ),
     )
-    keys = F.transform(named, lambda p: F.concat_ws(" ", p["side"], F.when(p["key"] != "", p["key"]).otherwise(p["name"])))
-    return F.filter(named, lambda p, i: F.array_position(keys, F.get(keys, i)) == i + 1)
+    return once(
+        named,
+        lambda parties: _first_of_each(
+            parties, lambda p: F.concat_ws(" ", p["side"], F.when(p["key"] != "", p["key"]).otherwise(p["name"]))
+        ),
+    )
+
+
+def _first_of_each(parties: Column, key: Callable[[Column], Column]) -> Column:
+    """The first party of each ``key``, in order."""
+    return once(
+        F.transform(parties, key),
+        lambda keys: F.filter(parties, lambda p, i: F.array_position(keys, F.get(keys, i)) == i + 1),
+    )
 
 
 def party_entries(text: Column) -> Column:
@@ -75,6 +89,4 @@ def distinct_names(entries: Column, side: str) -> Column:
     can appear as both seller and buyer.
     """
     own = F.filter(entries, lambda p: (p["side"] == side) & (p["key"] != ""))
-    keys = F.transform(own, lambda p: p["key"])
-    first = F.filter(own, lambda p, i: F.array_position(keys, p["key"]) == i + 1)
-    return F.transform(first, lambda p: p["name"])
+    return F.transform(once(own, lambda parties: _first_of_each(parties, lambda p: p["key"])), lambda p: p["name"])
