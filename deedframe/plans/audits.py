@@ -10,6 +10,9 @@ tree-aggregated gradient; no data passes through the driver.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer
@@ -26,6 +29,8 @@ from deedframe.sources.tables import read_audits, read_deeds, unique_records
 
 FOLDS = 5
 SEED = 17
+#: Training rows that one task reads in each pass of the fit.
+ROWS_PER_TASK = 10_000
 
 
 def latest_audit_label(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +51,8 @@ def description_features(records: DataFrame) -> DataFrame:
     rule-based class. A NULL description gives only the rule token.
     """
     staged = boundary_stages(records.select("record_id", "property_description"), "property_description")
-    rule = property_class(field_pieces(F.col("_df_main")))
+    staged = staged.withColumn("_df_pieces", field_pieces(F.col("_df_main")))
+    rule = property_class(F.col("_df_pieces"))
     text = F.lower(F.coalesce(F.col("_df_main"), F.lit("")))
     words = F.regexp_extract_all(text, F.lit("[\\p{L}\\p{N}]+"), F.lit(0))
     rule_token = F.concat(F.lit("rule_"), F.lower(rule))
@@ -74,12 +80,19 @@ def _predict(model, features: DataFrame) -> DataFrame:
 
 
 def labelled_features(deeds: DataFrame, audits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Features of every distinct record, and of the labelled ones with labels."""
+    """Features of every distinct record, and of the labelled ones with labels.
+
+    In each pass of a fit every task sends a gradient as wide as the features, so the
+    labelled records are dealt over few tasks. Keep them (``cache``) while fitting.
+    """
     texts = deeds.select("record_id", "property_description")
     labels = A.latest_audit_label(audits).select("record_id", F.col("property_class").alias("label_text"))
     # Only audited descriptions are parsed for fitting.
     audited = description_features(unique_records(texts.join(labels, "record_id", "left_semi")))
-    return description_features(unique_records(texts)), audited.join(labels, "record_id")
+    slots = deeds.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(slots, -(-labels.count() // ROWS_PER_TASK)))
+    train = audited.join(labels, "record_id").repartition(tasks, "record_id").sortWithinPartitions("record_id")
+    return description_features(unique_records(texts)), train
 
 
 def fold_of(record_id) -> F.Column:
@@ -91,8 +104,9 @@ def cross_validate(deeds: DataFrame, audits: DataFrame) -> DataFrame:
     """Five-fold agreement of the learned class with the audited label.
 
     Labelled records are split into folds by ``record_id``; each fold is
-    predicted by a model trained on the other four. Returns one row per fold
-    (``fold``, ``records``, ``agreement``) and an ``all`` row.
+    predicted by a model trained on the other four; the five models are fitted
+    side by side. Returns one row per fold (``fold``, ``records``,
+    ``agreement``) and an ``all`` row.
     """
     _, train = labelled_features(deeds, audits)
     train = train.withColumn("fold", fold_of(F.col("record_id"))).cache()
@@ -103,7 +117,9 @@ def cross_validate(deeds: DataFrame, audits: DataFrame) -> DataFrame:
         pred = _predict(model, held.drop("label_text")).join(held.select("record_id", "label_text"), "record_id")
         return pred.select(F.lit(str(k)).alias("fold"), (F.col("predicted_class") == F.col("label_text")).alias("hit"))
 
-    parts = [fold_hits(k) for k in range(FOLDS)]
+    train.count()
+    with ThreadPool(FOLDS) as pool:
+        parts = pool.map(inheritable_thread_target(deeds.sparkSession)(fold_hits), range(FOLDS))
     hits = parts[0]
     for p in parts[1:]:
         hits = hits.unionByName(p)
@@ -119,7 +135,9 @@ def cross_validate(deeds: DataFrame, audits: DataFrame) -> DataFrame:
 def train_and_score(deeds: DataFrame, audits: DataFrame) -> DataFrame:
     """Fit on all labelled records and predict a class for every record."""
     features, train = labelled_features(deeds, audits)
+    train = train.cache()
     model = _pipeline().fit(train)
+    train.unpersist()
     return _predict(model, features)
 
 

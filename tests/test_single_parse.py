@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from deedframe.functions import parties
+from deedframe.functions import description, parties
+from deedframe.plans.audits import description_features
 
 
 def parses(df, pattern):
@@ -31,3 +32,9 @@ def test_names_of_a_side_read_the_party_text_once(records):
     read = records.select(names.alias("sellers"))
     assert parses(read, parties._NUMBER) == 1
     assert sorted(r.sellers for r in read.collect()) == [[], ["RAMA RAO", "SITA"]]
+
+
+def test_description_is_cut_into_fields_once_for_its_class(records):
+    features = description_features(records)
+    assert parses(features, description._FIELD_START) == 1
+    assert {r.record_id: r.words[-1] for r in features.collect()} == {1: "rule_flat", 2: "rule_others"}
