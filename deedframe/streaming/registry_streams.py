@@ -112,11 +112,12 @@ def daily_counts_stream(
             if name.startswith("batch=") and int(name[6:]) < batch_id
             and path_exists(spark, f"{counts}/{name}/_SUCCESS")
         ]
-        merged = changed
+        merged = changed.persist()
         if previous:
             old = spark.read.parquet(f"{counts}/{previous[-1]}")
             merged = old.join(changed.select("office_code", "day"), ["office_code", "day"], "left_anti").unionByName(changed)
         merged.write.mode("overwrite").parquet(_batch_path(counts, batch_id))
+        changed.unpersist()
 
     writer = totals.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
