@@ -28,7 +28,6 @@ from deedframe.operators.extract import (
     PROPERTY_FIELDS,
     VALUE_FIELDS,
     check_free,
-    classify_property,
     classify_transaction,
     extract_dates,
     extract_document_type,
@@ -113,7 +112,7 @@ def enrich(df: DataFrame, columns: dict[str, str] | None = None, typed: bool = F
     clash_check = [n for n in derived_names if not (supplied_type and n.lower() == deed_name.lower())]
     check_free(df, clash_check)
 
-    out = extract_property_fields(df, desc)
+    out = extract_property_fields(df, desc, class_out=CLASS_FIELDS[1] if deed_name is not None else None)
     after = {}
     if "dates" in present:
         out = extract_dates(out, present["dates"])
@@ -124,7 +123,6 @@ def enrich(df: DataFrame, columns: dict[str, str] | None = None, typed: bool = F
         after[present["nature"]] = list(DOCUMENT_FIELDS)
     if deed_name is not None:
         out = classify_transaction(out, deed_name)
-        out = classify_property(out, desc)
         anchor = present["nature"] if "nature" in present else deed_name
         after.setdefault(anchor, []).extend(CLASS_FIELDS)
     else:
