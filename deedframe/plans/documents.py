@@ -12,7 +12,10 @@ midway is repaired by running it again on the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -111,17 +114,23 @@ def _with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
     return rows.withColumn("bucket", F.pmod(F.xxhash64("doc_key"), F.lit(buckets)).cast("int"))
 
 
-def _stored(spark: SparkSession, path: str, schema: StructType, rows: DataFrame) -> DataFrame | None:
-    """The (office, bucket) partitions of the table at ``path`` that ``rows`` touch; None if there is no table.
+def _touched(rows: DataFrame) -> list[Row]:
+    """The (office, bucket) pairs in ``rows``, at most offices x buckets."""
+    return rows.select("office_code", "bucket").distinct().collect()
 
-    The touched pairs, at most offices x buckets, select the folders to read.
-    """
+
+def _stored(spark: SparkSession, path: str, schema: StructType, pairs: list[Row]) -> DataFrame | None:
+    """The (office, bucket) partitions ``pairs`` of the table at ``path``; None if there is no table."""
     if not path_exists(spark, path):
         return None
-    touched = rows.select("office_code", "bucket").distinct()
-    pairs = touched.collect()
-    chosen = F.col("office_code").isin({r["office_code"] for r in pairs}) & F.col("bucket").isin({r["bucket"] for r in pairs})
-    return spark.read.schema(schema).parquet(path).where(chosen).join(touched, ["office_code", "bucket"], "left_semi")
+    return _partitions(spark.read.schema(schema).parquet(path), pairs)
+
+
+def _partitions(table: DataFrame, pairs: list[Row]) -> DataFrame:
+    buckets: dict[int, list[str]] = {}
+    for office, bucket in pairs:
+        buckets.setdefault(bucket, []).append(office)
+    return table.where(reduce(or_, ((F.col("bucket") == b) & F.col("office_code").isin(o) for b, o in buckets.items()), F.lit(False)))
 
 
 def merge_into_current(
@@ -135,32 +144,32 @@ def merge_into_current(
     distinct record ids ever merged, so merging the same rows again leaves
     the table unchanged. Returns the whole table read back from storage.
 
-    Rows whose ``record_id`` was merged before are left out first, so a repeated
-    load rewrites nothing. Winners are ``max(struct(...))`` aggregates, which combine
-    map-side. The merged partitions are checkpointed before they replace the stored
-    ones; the record ids are stored last, so a merge that stops midway is made good
-    by the next run. ``buckets`` applies only when the table is created (see
-    :func:`table_buckets`); an existing table keeps its own count.
+    Only the partitions of record ids that were not merged before are rewritten, so a
+    repeated load rewrites nothing. Winners are ``max(struct(...))`` aggregates, which
+    combine map-side. A dynamic overwrite replaces the stored partitions after all of its
+    tasks have ended, so they can be read by the job that replaces them. The record ids
+    are stored last, so a merge that stops midway is made good by the next run.
+    ``buckets`` applies only when the table is created (see :func:`table_buckets`); an
+    existing table keeps its own count.
     """
     spark = updates.sparkSession
-    ensure_checkpoint_dir(spark)
-    rows = Dc.with_doc_key(updates.select("record_id", "office_code", "doc_no", "extracted_at", *texts)).persist()
+    rows = Dc.with_doc_key(updates.select("record_id", "office_code", "doc_no", "extracted_at", *texts)).drop("doc_no").persist()
+    keyed = _with_bucket(rows, table_buckets(spark, base, rows, buckets))
+    ids = keyed.select(*KEYS, "record_id").distinct().persist()
     try:
-        keyed = _with_bucket(rows, table_buckets(spark, base, rows, buckets))
-        seen = _stored(spark, f"{base}/seen", SEEN_SCHEMA, keyed)
+        touched = _touched(ids)
+        seen = _stored(spark, f"{base}/seen", SEEN_SCHEMA, touched)
         if seen is not None:
-            keyed = keyed.join(seen.select("record_id"), "record_id", "left_anti")
-            if keyed.isEmpty():
+            touched = _touched(ids.join(seen.select("record_id"), "record_id", "left_anti"))
+            if not touched:
                 return read_current(spark, base, texts)
-            seen = _stored(spark, f"{base}/seen", SEEN_SCHEMA, keyed)
-        current = _stored(spark, f"{base}/current", _current_schema(texts), keyed)
-        ids = keyed.select(*KEYS, "record_id").distinct()
-        newest = F.struct("extracted_at", "record_id", *texts)
-        winners = keyed.groupBy(*KEYS).agg(F.max(newest).alias("_w"))
-        if seen is not None:
-            ids = ids.unionByName(seen.select(*KEYS, "record_id")).distinct().checkpoint()
+            ids = _partitions(ids.unionByName(seen.select(*KEYS, "record_id")), touched).distinct()
+        newest = F.struct("extracted_at", "record_id", *texts).alias("_w")
+        versions = _partitions(keyed, touched).select(*KEYS, newest)
+        current = _stored(spark, f"{base}/current", _current_schema(texts), touched)
         if current is not None:
-            winners = winners.unionByName(current.select(*KEYS, newest.alias("_w"))).groupBy(*KEYS).agg(F.max("_w").alias("_w"))
+            versions = versions.unionByName(current.select(*KEYS, newest))
+        winners = versions.groupBy(*KEYS).agg(F.max("_w").alias("_w"))
         merged = winners.join(ids.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("versions")), KEYS).select(
             "doc_key",
             F.col("_w.record_id").alias("record_id"),
@@ -170,9 +179,10 @@ def merge_into_current(
             "office_code",
             "bucket",
         )
-        _write_partitions(merged if current is None else merged.checkpoint(), f"{base}/current")
+        _write_partitions(merged, f"{base}/current")
         _write_partitions(ids.select("doc_key", "record_id", "office_code", "bucket"), f"{base}/seen")
     finally:
+        ids.unpersist()
         rows.unpersist()
     return read_current(spark, base, texts)
 
@@ -202,10 +212,10 @@ def merge_into_history(updates: DataFrame, base: str, buckets: int | None = None
     rows = Dc.with_doc_key(updates.select("record_id", "office_code", "doc_no", "extracted_at", *Dc.TEXT_COLUMNS)).drop("doc_no").persist()
     try:
         keyed = _with_bucket(rows, table_buckets(spark, base, rows, buckets))
-        stored = _stored(spark, f"{base}/extracts", EXTRACTS_SCHEMA, keyed)
+        stored = _stored(spark, f"{base}/extracts", EXTRACTS_SCHEMA, _touched(keyed))
         if stored is not None:
             keyed = keyed.join(stored.select("record_id"), "record_id", "left_anti")
-            stored = _stored(spark, f"{base}/extracts", EXTRACTS_SCHEMA, keyed)
+            stored = _partitions(stored, _touched(keyed))
             keyed = keyed.unionByName(stored)
         extracts = Dc.counted_extracts(keyed, KEYS).checkpoint()
         if stored is None or not extracts.isEmpty():

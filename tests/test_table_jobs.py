@@ -32,6 +32,25 @@ def test_current_merge_is_idempotent_and_order_free(spark, data_dir):
     assert _table(documents.merge_into_current(older, split)) == first
 
 
+def test_a_merge_writes_changed_partitions_without_an_extra_copy(spark, monkeypatch):
+    def deeds(ids):
+        # Made-up registrations, two versions of each document.
+        rows = spark.createDataFrame([(i,) for i in ids], "record_id long")
+        texts = [f"'text ' || record_id as {t}" for t in TEXTS]
+        return rows.selectExpr("*", "'A1' as office_code", "record_id div 2 || '/2020' as doc_no", "timestamp_seconds(record_id) as extracted_at", *texts)
+
+    def copied(*_):
+        raise AssertionError("the merged rows were copied")
+
+    table = tempfile.mkdtemp(prefix="cur-")
+    monkeypatch.setattr(type(deeds([0])), "checkpoint", copied)
+    documents.merge_into_current(deeds(range(0, 8, 2)), table)
+    merged = documents.merge_into_current(deeds(range(1, 10)), table)
+    assert sorted((r.doc_key, r.record_id, r.versions) for r in merged.collect()) == [
+        ("0/2020", 1, 2), ("1/2020", 3, 2), ("2/2020", 5, 2), ("3/2020", 7, 2), ("4/2020", 9, 2)
+    ]
+
+
 def test_a_table_keeps_its_place_between_runs(spark, data_dir):
     folder = f"{data_dir}/odd"
     first = documents.current_registrations(spark, folder)
