@@ -21,17 +21,27 @@ _KNOWN_TAG = f"\\(({'|'.join(PARTY_TAGS)})\\)"
 _NUMBER = r"(?:^| |(?<=\)))[0-9]{1,4}\.(?![0-9]) *|[0-9]{1,4}\. *(?=\([A-Za-z]{2}\))"
 
 
+# Everything of an entry up to its end, with its first known tag as the group, if it has one.
+_FIRST_TAG = f"(?i)[^(\u0001]*+(?:(?!{_KNOWN_TAG})\\([^(\u0001]*+)*+(?:{_KNOWN_TAG}[^\u0001]*+)?"
+
+
 def entries(text: Column) -> Column:
     """The list's entries in order, without their numbers."""
     numbered = F.regexp_replace(collapse_ws(F.coalesce(text, F.lit(""))), _NUMBER, _ENTRY)
-    # In an entry that starts with a tag, a further tag after a name starts an entry without number.
+    # Few lists have a tag after a name; only those are looked at entry by entry.
+    cut = once(numbered, lambda t: F.when(t.rlike(f"(?i)[^ )\u0001] ?{_KNOWN_TAG}"), _cut_at_tags(t)).otherwise(t))
+    return F.filter(F.split(cut, _ENTRY), lambda e: F.trim(e) != "")
+
+
+def _cut_at_tags(numbered: Column) -> Column:
+    """In an entry that starts with a tag, a further tag after a name starts an entry without number."""
     apart = F.transform(
         F.split(numbered, _ENTRY),
         lambda e: F.when(
             e.rlike(r"^ *\([A-Za-z]{2}\)"), F.regexp_replace(e, rf"(?i)(?<=[^ )]) *(?={_KNOWN_TAG} *[^ (])", _ENTRY)
         ).otherwise(e),
     )
-    return F.filter(F.split(F.array_join(apart, _ENTRY), _ENTRY), lambda e: F.trim(e) != "")
+    return F.array_join(apart, _ENTRY)
 
 
 def tagged_parties(entries: Column) -> Column:
@@ -43,24 +53,29 @@ def tagged_parties(entries: Column) -> Column:
     ``_`` only). Entries without a known tag or a name are left out, and so is a
     party that the same side already has.
     """
-    read = F.transform(
-        entries,
-        lambda e, i: F.struct(
+    # Each pattern passes over the whole list once rather than over every entry.
+    def read(text: Column) -> Column:
+        names = F.regexp_replace(text, f"(?i)(?: ?{_KNOWN_TAG})+ ?", " ")
+        return once(
+            names,
+            lambda n: F.arrays_zip(
+                F.split(F.upper(F.regexp_replace(text, _FIRST_TAG, "$1")), _ENTRY).alias("tag"),
+                F.split(n, _ENTRY).alias("name"),
+                F.split(F.regexp_replace(F.upper(n), f"[^\\p{{L}}\\p{{N}}_{_ENTRY}]+", ""), _ENTRY).alias("key"),
+            ),
+        )
+
+    placed = F.transform(
+        once(F.array_join(entries, _ENTRY), read),
+        lambda p, i: F.struct(
             (i + 1).alias("position"),
-            F.upper(F.regexp_extract(e, f"(?i){_KNOWN_TAG}", 1)).alias("tag"),
-            collapse_ws(F.regexp_replace(e, f"(?i){_KNOWN_TAG}", " ")).alias("name"),
-        ),
-    )
-    named = F.transform(
-        F.filter(read, lambda p: (p["tag"] != "") & (p["name"] != "")),
-        lambda p: F.struct(
-            p["position"].alias("position"),
             p["tag"].alias("tag"),
             F.when(p["tag"].isin(*SELLER_TAGS), F.lit("seller")).otherwise(F.lit("buyer")).alias("side"),
-            p["name"].alias("name"),
-            F.regexp_replace(F.upper(p["name"]), "[^\\p{L}\\p{N}_]", "").alias("key"),
+            F.trim(p["name"]).alias("name"),
+            p["key"].alias("key"),
         ),
     )
+    named = F.filter(placed, lambda p: (p["tag"] != "") & (p["name"] != ""))
     return once(
         named,
         lambda parties: _first_of_each(

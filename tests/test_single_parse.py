@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedframe.functions import description, parties
+from deedframe.operators.extract import explode_parties
 from deedframe.plans.audits import description_features
 
 
@@ -38,3 +39,9 @@ def test_description_is_cut_into_fields_once_for_its_class(records):
     features = description_features(records)
     assert parses(features, description._FIELD_START) == 1
     assert {r.record_id: r.words[-1] for r in features.collect()} == {1: "rule_flat", 2: "rule_others"}
+
+
+def test_rows_of_parties_read_the_party_text_once(records):
+    rows = explode_parties(records, "parties")
+    assert parses(rows, parties._NUMBER) == 1
+    assert sorted((r.record_id, r.position, r.name) for r in rows.collect()) == [(1, 1, "RAMA RAO"), (1, 2, "SITA"), (1, 4, "SITA")]
