@@ -24,14 +24,15 @@ def tagged_parties(deeds: DataFrame) -> DataFrame:
     """One row per tagged party of each distinct record, with its key.
 
     Columns: ``record_id, office_code, registration_date, position, tag,
-    side, name, party_key``. Entries whose key is empty are dropped.
+    side, name, party_key``. Entries whose key is empty are dropped, and so are
+    the nulls of records without parties: an inner explode would parse twice.
     """
     records = unique_records(deeds.select("record_id", "office_code", "deed_dates", "parties"))
     parsed = records.select(
         "record_id",
         "office_code",
         registration_date(F.col("deed_dates")).alias("registration_date"),
-        F.explode(party_entries(F.col("parties"))).alias("p"),
+        F.explode_outer(party_entries(F.col("parties"))).alias("p"),
     )
     out = parsed.select(
         "record_id",
@@ -187,7 +188,7 @@ def _ownership_changes(deeds: DataFrame) -> DataFrame:
         "office_code",
         property_key({f: F.col(names[f]) for f in PLACE_FIELDS + NUMBER_FIELDS}).alias("property_key"),
         registration_date(F.col("deed_dates")).alias("day"),
-        F.explode(party_entries(F.col("parties"))).alias("p"),
+        F.explode_outer(party_entries(F.col("parties"))).alias("p"),
     ).select("*", F.col("p.key").alias("party_key"), (F.col("p.side") == "seller").alias("sells")).drop("p")
     usable = narrow.where("property_key is not null and day is not null and party_key != ''")
     return usable.distinct().join(newest.select("record_id"), "record_id", "left_semi")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from deedframe.functions import description, parties
 from deedframe.operators.extract import explode_parties
 from deedframe.plans.audits import description_features
+from deedframe.plans.parties import tagged_parties
 
 
 def parses(df, pattern):
@@ -45,3 +46,10 @@ def test_rows_of_parties_read_the_party_text_once(records):
     rows = explode_parties(records, "parties")
     assert parses(rows, parties._NUMBER) == 1
     assert sorted((r.record_id, r.position, r.name) for r in rows.collect()) == [(1, 1, "RAMA RAO"), (1, 2, "SITA"), (1, 4, "SITA")]
+
+
+def test_keyed_parties_read_the_party_text_once(records):
+    deeds = records.selectExpr("*", "'A1' as office_code", "'(R) 01-02-2020' as deed_dates")
+    keyed = tagged_parties(deeds)
+    assert parses(keyed, parties._NUMBER) == 1
+    assert sorted((r.side, r.party_key) for r in keyed.collect()) == [("buyer", "SITA"), ("seller", "RAMARAO"), ("seller", "SITA")]
