@@ -53,3 +53,12 @@ def test_keyed_parties_read_the_party_text_once(records):
     keyed = tagged_parties(deeds)
     assert parses(keyed, parties._NUMBER) == 1
     assert sorted((r.side, r.party_key) for r in keyed.collect()) == [("buyer", "SITA"), ("seller", "RAMARAO"), ("seller", "SITA")]
+
+
+def test_text_before_the_boundary_clause_is_found_in_one_pass(records):
+    # Made up for the test.
+    texts = ["FLAT: 1 Boundaries: [N] road", "PLOT: 2 [S] lane [N] x", "no clause", "Bounds : ", ""]
+    rows = records.sparkSession.createDataFrame([(t,) for t in texts], "t string")
+    before = rows.select("t", description.text_before_clause(F.col("t")).alias("before"))
+    assert parses(before, "bound[a-z]") == 1
+    assert {r.t: r.before for r in before.collect()} == dict(zip(texts, ["FLAT: 1 ", "PLOT: 2 ", "no clause", "", ""], strict=True))
