@@ -8,7 +8,8 @@ folder, so a stopped job restarted on the same folders resumes after the
 last committed batch: nothing is skipped and nothing counted twice.
 
 Every sink write is idempotent per batch: a batch replayed after a failure
-overwrites exactly what its first attempt wrote. Repeated loads are removed
+overwrites exactly what its first attempt wrote. The ingest finds repeated loads
+by the record ids in the tables that it has written. The daily counts remove them
 with streaming deduplication on ``record_id``; that state lives in the state
 store (set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB
 provider on a cluster, so it is kept on local disk rather than in memory).
@@ -61,16 +62,27 @@ def ingest_stream(
 ):
     """Validate arriving rows into a clean table and a quarantine table.
 
-    Copies of a ``record_id`` already seen are dropped. A row is valid when
+    Copies of a ``record_id`` that this or an earlier batch holds are dropped. A row is valid when
     its description holds a non-whitespace character; valid rows keep their
     eleven columns unchanged, invalid ones are quarantined with
     ``record_id, source_file, source_row, reason``. Each batch writes its own
     folder under ``clean`` and ``quarantine``. Returns the streaming query
     (finished when ``available_now``).
     """
-    rows = read_landing(spark, landing, schema).select(*DEED_COLUMNS).dropDuplicates(["record_id"])
+    rows = read_landing(spark, landing, schema).select(*DEED_COLUMNS)
+    ids = StructType([schema["record_id"]])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # As many partitions as the batch's size calls for: a small load is not written as hundreds of files.
+        parts = max(batch.rdd.getNumPartitions(), batch.sparkSession.sparkContext.defaultParallelism)
+        batch = batch.repartition(parts, "record_id").dropDuplicates(["record_id"])
+        earlier = [
+            f"{table}/{name}" for table in (clean, quarantine) for name in list_dirs(spark, table)
+            if name.startswith("batch=") and int(name[6:]) < batch_id
+        ]
+        if earlier:
+            seen = batch.sparkSession.read.schema(ids).parquet(*earlier).repartition(parts, "record_id")
+            batch = batch.join(seen, "record_id", "left_anti").select(*DEED_COLUMNS)
         flagged = batch.withColumn("_valid", ~is_blank(F.col("property_description"))).persist()
         flagged.where("_valid").drop("_valid").write.mode("overwrite").parquet(_batch_path(clean, batch_id))
         flagged.where(~F.col("_valid")).select(
