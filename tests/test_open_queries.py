@@ -3,6 +3,7 @@
 import duckdb
 from pyspark.sql import functions as F
 
+from deedframe.operators import network
 from deedframe.operators.network import connected_components
 from deedframe.plans import audits, parties, reports
 from deedframe.plans import sql_fragments as S
@@ -80,6 +81,18 @@ def test_connected_components_match_union_find(spark):
     assert got == want
 
 
+def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
+    """A chain of 3,000 members, whose smallest is at one end, and a group of its own."""
+    rounds, contract = [], network._contract
+    monkeypatch.setattr(network, "_contract", lambda *args: rounds.extend(contract(*args)) or rounds)
+    links = spark.range(3000).selectExpr("id as item", "explode(array(id, id + 1)) as member")
+    links = links.unionByName(spark.createDataFrame([(-1, 9000), (-1, 9001), (-2, 9002)], links.schema))
+    got = {r.member: r.component for r in connected_components(links, "item", "member").collect()}
+    assert got == {**dict.fromkeys(range(3001), 0), 9000: 9000, 9001: 9000, 9002: 9002}
+    sizes = [r.count() for r in rounds]
+    assert sum(sizes) < 4 * sizes[0]
+
+
 def test_party_network_components_are_consistent(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     comp = parties.party_network_components(spark, folder)
