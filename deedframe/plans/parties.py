@@ -15,7 +15,7 @@ from deedframe.functions.document import document_name, registration_date
 from deedframe.functions.parties import party_entries
 from deedframe.operators import extract as X
 from deedframe.operators import network as N
-from deedframe.operators.records import doc_key
+from deedframe.operators.records import barrier, doc_key
 from deedframe.session import ensure_checkpoint_dir
 from deedframe.sources.tables import read_deeds, unique_records
 
@@ -183,15 +183,20 @@ def _ownership_changes(deeds: DataFrame) -> DataFrame:
     )
     names = {f: f"_{i}" for i, f in enumerate(X.PROPERTY_FIELDS)}
     parsed = X.extract_property_fields(transfers, "property_description", names=names, areas=False)
-    narrow = parsed.select(
-        "record_id",
-        "office_code",
-        property_key({f: F.col(names[f]) for f in PLACE_FIELDS + NUMBER_FIELDS}).alias("property_key"),
-        registration_date(F.col("deed_dates")).alias("day"),
-        F.explode_outer(party_entries(F.col("parties"))).alias("p"),
+    # Behind the barrier, so that choosing rows doesn't parse their descriptions again.
+    located = barrier(
+        parsed.select(
+            "record_id",
+            "office_code",
+            property_key({f: F.col(names[f]) for f in PLACE_FIELDS + NUMBER_FIELDS}).alias("property_key"),
+            registration_date(F.col("deed_dates")).alias("day"),
+            "parties",
+        )
+    ).where("property_key is not null and day is not null")
+    changes = located.select(
+        "record_id", "office_code", "property_key", "day", F.explode_outer(party_entries(F.col("parties"))).alias("p")
     ).select("*", F.col("p.key").alias("party_key"), (F.col("p.side") == "seller").alias("sells")).drop("p")
-    usable = narrow.where("property_key is not null and day is not null and party_key != ''")
-    return usable.distinct().join(newest.select("record_id"), "record_id", "left_semi")
+    return changes.where("party_key != ''").distinct().join(newest.select("record_id"), "record_id", "left_semi")
 
 
 def property_resale_chains(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,6 +93,13 @@ def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
     assert sum(sizes) < 4 * sizes[0]
 
 
+def test_resale_chains_choose_rows_after_parsing_descriptions(spark, data_dir):
+    changes = parties._ownership_changes(parties.read_deeds(spark, f"{data_dir}/sf0.001"))
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if line.strip(" :+-").startswith("Filter")]
+    assert filters and not any("property_description" in line for line in filters)
+
+
 def test_party_network_components_are_consistent(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     comp = parties.party_network_components(spark, folder)
