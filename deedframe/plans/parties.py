@@ -118,13 +118,15 @@ def fuzzy_party_matching(spark: SparkSession, folder: str) -> DataFrame:
     has no letters),
     ``variants`` (distinct exact keys sharing the match key) and ``deeds``.
     Only keys are grouped, never pairs of names, so a common name costs one
-    aggregate row per partition rather than a pairwise comparison.
+    aggregate row per partition rather than a pairwise comparison. The keys are
+    stored, as otherwise counting the variants would parse all deeds again.
     """
+    ensure_checkpoint_dir(spark)
     parties = tagged_parties(read_deeds(spark, folder))
     per_key = parties.groupBy("party_key").agg(
         F.min("name").alias("name"), F.count_distinct("record_id").alias("deeds")
     )
-    keyed = per_key.withColumn("match_key", F.coalesce(fuzzy_name_key(F.col("name")), F.col("party_key")))
+    keyed = per_key.withColumn("match_key", F.coalesce(fuzzy_name_key(F.col("name")), F.col("party_key"))).checkpoint()
     variants = keyed.groupBy("match_key").agg(F.count(F.lit(1)).alias("variants"))
     return keyed.join(variants, "match_key").select("party_key", "name", "match_key", "variants", "deeds")
 

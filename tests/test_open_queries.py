@@ -93,6 +93,15 @@ def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
     assert sum(sizes) < 4 * sizes[0]
 
 
+def _parses(df):
+    """How often a plan splits party texts into parties."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Generate explode")
+
+
+def test_name_variants_parse_the_deeds_once(spark, data_dir):
+    assert _parses(parties.fuzzy_party_matching(spark, f"{data_dir}/sf0.001")) == 0
+
+
 def test_resale_chains_choose_rows_after_parsing_descriptions(spark, data_dir):
     changes = parties._ownership_changes(parties.read_deeds(spark, f"{data_dir}/sf0.001"))
     plan = changes._jdf.queryExecution().optimizedPlan().toString()
