@@ -90,8 +90,12 @@ def encumbrance_statements(deeds: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def _people(deeds: DataFrame, index: DataFrame) -> DataFrame:
-    """One row per property, dated document and person, with the sides the person is on."""
+def _people(deeds: DataFrame, index: DataFrame, wanted: str) -> DataFrame:
+    """One row per property, dated document that is ``wanted``, and person, with the sides the person is on.
+
+    Documents are chosen by date and ``wanted``, a condition on ``kind`` and
+    ``transfers``, before their parties are parsed.
+    """
     name = Doc.document_name(F.col("nature_value"))
     documents = barrier(
         dated_documents(
@@ -99,13 +103,14 @@ def _people(deeds: DataFrame, index: DataFrame) -> DataFrame:
             {
                 "kind": transaction_class(name),
                 "transfers": (transaction_class(name) == "Sales") | strip_ws(name).isin(*OTHER_TRANSFERS),
-                "people": party_entries(F.col("parties")),
+                "parties": F.col("parties"),
             },
             ["nature_value", "parties"],
         )
-    ).where("registration_date is not null")
+    ).where(f"registration_date is not null and {wanted}")
+    # An inner explode would parse twice, first to find documents without parties.
     people = (
-        documents.select("*", F.explode("people").alias("p"))
+        documents.withColumn("p", F.explode_outer(party_entries(F.col("parties"))))
         .where("p.key <> ''")
         .groupBy(*DOCUMENT, "registration_date", "kind", "transfers", F.col("p.key").alias("party_key"))
         .agg(
@@ -131,7 +136,7 @@ def title_breaks(deeds: DataFrame, index: DataFrame) -> DataFrame:
     Each person's documents on a property are read in order by a window of their
     own, so the state of a busy property is spread over its people.
     """
-    people = _people(deeds, index).where("kind <> 'Lease'")
+    people = _people(deeds, index, "true").where("kind <> 'Lease'")
     sold = F.col("sells") & (F.col("kind") == "Sales")
     own = Window.partitionBy(*PROPERTY, "party_key").orderBy(*ORDER)
     earlier = own.rowsBetween(Window.unboundedPreceding, -1)
@@ -175,7 +180,7 @@ def current_owners(deeds: DataFrame, index: DataFrame) -> DataFrame:
     document), ``doc_key, registration_date``.
     """
     latest = F.max(F.struct(*ORDER, "buys", "buyer_name")).alias("last")
-    owners = _people(deeds, index).where("transfers").groupBy(*PROPERTY, "party_key").agg(latest)
+    owners = _people(deeds, index, "transfers").groupBy(*PROPERTY, "party_key").agg(latest)
     return owners.where("last.buys").select(
         *PROPERTY, "party_key", F.col("last.buyer_name").alias("owner_name"), "last.doc_key", "last.registration_date"
     )
