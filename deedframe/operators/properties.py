@@ -136,7 +136,7 @@ def title_breaks(deeds: DataFrame, index: DataFrame) -> DataFrame:
     Each person's documents on a property are read in order by a window of their
     own, so the state of a busy property is spread over its people.
     """
-    people = _people(deeds, index, "true").where("kind <> 'Lease'")
+    people = _people(deeds, index, "kind <> 'Lease'")
     sold = F.col("sells") & (F.col("kind") == "Sales")
     own = Window.partitionBy(*PROPERTY, "party_key").orderBy(*ORDER)
     earlier = own.rowsBetween(Window.unboundedPreceding, -1)

@@ -243,7 +243,7 @@ def test_a_document_never_sees_its_own_value(spark, data_dir):
 
 def test_parties_are_parsed_only_for_documents_that_count(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
-    for job in (properties.current_owners,):
+    for job in (properties.title_breaks, properties.current_owners):
         plan = job(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
         parsed, chosen = plan.split("Generate inline")
         assert "EX|MR" in parsed and "EX|MR" not in chosen
