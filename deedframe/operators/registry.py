@@ -139,6 +139,10 @@ def invalid_registration_dates(deeds: DataFrame) -> DataFrame:
     )
 
 
+#: Groups up to which their medians' brackets are broadcast.
+BROADCAST_GROUPS = 100_000
+
+
 def lower_median_by_group(df: DataFrame, keys: list[str], value: str, accuracy: int = 10_000) -> DataFrame:
     """Exact lower median (the ceil(n/2)-th smallest ``value``) per group.
 
@@ -155,6 +159,8 @@ def lower_median_by_group(df: DataFrame, keys: list[str], value: str, accuracy:
     3. A group whose bracket missed the median (possible only for tiny
        groups) is ranked whole; such groups are small by construction.
 
+    The groups' brackets are sent to the values if they are few enough, so that
+    no values move and a large group is not gathered to meet its own bracket.
     The values are read up to four times, so the narrow input (keys and
     value only) is checkpointed once rather than derived again each time.
     """
@@ -171,21 +177,23 @@ def lower_median_by_group(df: DataFrame, keys: list[str], value: str, accuracy:
         F.col("_b")[0].alias("_lo"),
         F.col("_b")[1].alias("_hi"),
     )
+    sizes = sizes.checkpoint()
+    sent = F.broadcast if sizes.count() <= BROADCAST_GROUPS else lambda groups: groups
     v = F.col(value)
-    counted = df.join(sizes, keys).groupBy(*keys, "records", "_k", "_lo", "_hi").agg(
+    counted = df.join(sent(sizes), keys).groupBy(*keys, "records", "_k", "_lo", "_hi").agg(
         F.count_if(v < F.col("_lo")).alias("_below"),
         F.count_if((v >= F.col("_lo")) & (v <= F.col("_hi"))).alias("_inside"),
     )
     fits = (F.col("_below") < F.col("_k")) & (F.col("_k") <= F.col("_below") + F.col("_inside"))
-    brackets = counted.withColumn("_fits", fits)
+    brackets = counted.withColumn("_fits", fits).checkpoint()
     inside = (
-        df.join(brackets.where("_fits"), keys)
+        df.join(sent(brackets.where("_fits")), keys)
         .where((v >= F.col("_lo")) & (v <= F.col("_hi")))
         .withColumn("_pos", F.row_number().over(Window.partitionBy(*keys).orderBy(value)) + F.col("_below"))
         .where(F.col("_pos") == F.col("_k"))
     )
     missed = (
-        df.join(brackets.where(~F.col("_fits")), keys)
+        df.join(sent(brackets.where(~F.col("_fits"))), keys)
         .withColumn("_pos", F.row_number().over(Window.partitionBy(*keys).orderBy(value)))
         .where(F.col("_pos") == F.col("_k"))
     )

@@ -1,6 +1,7 @@
 """The printed reports of the enrichment, with results stated by hand over made-up rows."""
 
 from deedframe.operators import reports as R
+from deedframe.operators.registry import lower_median_by_group
 
 
 def test_property_counts_are_ordered(spark):
@@ -25,3 +26,15 @@ def test_samples_show_the_first_records(spark):
     every = R.all_samples(rows).collect()
     assert len(every) == 10 * 2 + 10 * 2 + 20 * 3 + 20 * 3
     assert ("classes", 20, "Document Type", "Document Type 20") in {tuple(r) for r in every}
+
+
+def test_medians_of_few_groups_do_not_gather_their_values(spark):
+    values = spark.range(1000).selectExpr("id % 2 as side", "id as value")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        medians = lower_median_by_group(values, ["side"], "value")
+        assert "SortMergeJoin" not in medians._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.side, r.records, r.median) for r in medians.collect()) == [(0, 500, 498), (1, 500, 499)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
