@@ -112,7 +112,7 @@ def mean_errors(estimates: DataFrame) -> DataFrame:
     others = spread.where("fold <> for_fold").drop("fold").withColumnRenamed("for_fold", "fold")
     by_office = lower_median_by_group(others, ["fold", "office_code"], "market").select("fold", "office_code", F.col("median").alias("office"))
     overall = lower_median_by_group(others, ["fold"], "market").select("fold", F.col("median").alias("overall"))
-    guessed = stated.join(by_office, ["fold", "office_code"], "left").join(overall, "fold", "left")
+    guessed = stated.join(by_office, ["fold", "office_code"], "left").join(F.broadcast(overall), "fold", "left")
     plain = F.abs(F.log(F.coalesce("office", "overall") / F.col("market")))
     return guessed.rollup("fold").agg(
         F.count(F.lit(1)).alias("records"), F.avg(error).alias("model_error"), F.avg(plain).alias("office_median_error")
