@@ -1,31 +1,29 @@
-"""Score texts with a language model learned from the corpus itself.
-
-A speller predicts any token byte by byte and bit by bit by context mixing:
-several predictors, each knowing how often a bit was set after the last one,
-two, three, four or six bytes (hashed to a table), are combined in the logistic
-domain. The weights are chosen by a gate, learned online by gradient steps, and
+"""Score texts by context mixing, with a model learned from the corpus itself.
+
+A text is read token by token. Every frequent token (at most ``HEAD``) has a binary
+code, short for the most frequent ones, and each bit of the code is predicted from
+what stands before it: the kind of text (in practice a language or a genre) that the
+text has looked like so far, and the token before. Each such context knows how
+often the bit was set after it, hashed to a table of fixed size. Where nothing
+is known after a token, the kind of text speaks for it. The predictions are combined in
+the logistic domain, with weights learned over all texts. So the order of words counts.
+
+All other tokens share one code, and a speller tells them apart byte by byte and bit
+by bit. It mixes predictors of the same sort, which know the last one, two, three, four or
+six bytes. The weights are chosen by a gate, learned online by gradient steps, and
 the result is refined by an adaptive table of how often such a prediction came
-true.
-
-Above it stand ``EXPERTS`` predictors of whole tokens, each counted over the
-texts of one kind (in practice a language or a genre). An expert predicts tokens
-it has seen by their frequency and leaves the rest of its probability to the
-speller and to the other kinds' tokens. While a text is read, every expert's
-weight follows how well it predicted the text so far. The product of these
-adaptive predictions does not depend on the order of tokens: it is the sum, over
-experts, of first weight times product of predictions. So an expert's prediction
-is computed once per distinct token. Frequent tokens (at most ``HEAD``) go to
-every task; the rest are joined. The speller's tables have a fixed size.
+true. As a rare token is spelled alike wherever it stands, it is spelled once.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterable, Iterator
+from heapq import heapify, heappop, heapreplace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,12 +36,21 @@ SLOTS = 1 << 20
 GATES = 8 * (len(ORDERS) + 1)
 LEVELS = 24
 CHUNK_BYTES = 1 << 20
+#: Number of kinds of text.
 EXPERTS = 6
 #: Texts and frequent tokens from which the search for kinds of text starts; it goes on over all texts.
 START_TEXTS, START_TOKENS = 4_000, 2_000
 #: Tokens are hashed to this many slots to tell kinds apart.
 KIND_SLOTS = 1 << 16
 KIND_ROUNDS = 10
+#: What the bits of a token's code are predicted from: the kind of text so far, and the last token.
+READ = 2
+#: Longest code, and tokens read at once; in a longer text contexts start anew after that many.
+LONGEST, READ_TOKENS = 31, 1 << 16
+#: Predictions are kept in this many steps for each unit, so that a table takes a byte a slot.
+STEPS = np.float32(9)
+#: Bytes of texts that are cut into tokens at once.
+PART_BYTES = 8 << 20
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -51,6 +58,29 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), b""]
 
 
+def _tokens_of_all(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """The tokens of many texts, some texts at a time: the distinct tokens, the place of each token among them, and where texts start."""
+    texts = pc.fill_null(texts, "")
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + PART_BYTES)))
+        trimmed = pc.ascii_lower(pc.ascii_trim_whitespace(texts[first:last]))
+        # Split at white space, a text that ends with a blank has an empty last token: its end.
+        closed = pc.if_else(pc.equal(trimmed, ""), "", pc.binary_join_element_wise(trimmed, "", " "))
+        lists = pc.ascii_split_whitespace(closed)
+        words = lists.flatten().dictionary_encode()
+        starts = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
+        yield words.dictionary.cast(pa.binary()), words.indices.to_numpy(), starts
+        first = last
+
+
+def _pieces(content: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of ``content``, cut before each of ``starts``."""
+    offsets = (np.append(starts, len(content)) * content.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(content))])
+
+
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     columns = list(zip(*rows, strict=True)) or [[]] * len(schema)
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
@@ -134,7 +164,7 @@ def fit_kinds(texts: DataFrame, folder: str) -> Kinds:
                 sums[kind] = sums.get(kind, 0) + np.frombuffer(zlib.decompress(counts.as_py()), np.int64)
         yield _batch([(kind, zlib.compress(counts.tobytes(), 1)) for kind, counts in sums.items()], schema)
 
-    texts.distinct().mapInArrow(hashed, "slots binary").write.parquet(f"{folder}/slots")
+    texts.mapInArrow(hashed, "slots binary").distinct().write.parquet(f"{folder}/slots")
     saved = texts.sparkSession.read.parquet(f"{folder}/slots")
     start = saved.orderBy(F.xxhash64("slots"), "slots").limit(START_TEXTS).collect()
     counts = _first_kinds([np.frombuffer(r.slots, np.uint16) for r in start])
@@ -162,26 +192,12 @@ def fit_kinds(texts: DataFrame, folder: str) -> Kinds:
     return Kinds(counts)
 
 
-def _count(batches: Iterable[pa.RecordBatch], kinds: Kinds) -> Iterator[pa.RecordBatch]:
-    """Partial counts of training tokens by kind of text; tokens of other texts count zero."""
-    schema = pa.schema([("token", pa.binary()), ("kind", pa.int64()), ("n", pa.int64())])
-    seen, others = [Counter() for _ in range(EXPERTS)], set()
-
-    def emptied() -> Iterator[pa.RecordBatch]:
-        for kind, counter in enumerate(seen):
-            yield _batch([(token, kind, n) for token, n in counter.items()], schema)
-            others.difference_update(counter)
-            counter.clear()
-        yield _batch([(token, 0, 0) for token in others], schema)
-        others.clear()
-
+def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of training tokens; tokens of other texts count zero."""
     for batch in batches:
-        for text, learn in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-            tokens = tokens_of(text.as_py())
-            (seen[kinds(tokens)] if learn else others).update(tokens)
-        if sum(map(len, seen)) + len(others) > 1_000_000:
-            yield from emptied()
-    yield from emptied()
+        for learn in (True, False):
+            for tokens, places, _ in _tokens_of_all(batch.column(0).filter(pc.equal(batch.column(1), learn))):
+                yield pa.RecordBatch.from_arrays([tokens, pa.array(np.bincount(places) * learn)], names=["token", "n"])
 
 
 class Spelling:
@@ -225,13 +241,13 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[bytes]]:
 TABLE = pa.schema([("part", pa.int64()), ("counts", pa.binary())])
 
 
-def _count_bits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each slot was met with a clear and with a set bit, over a task's distinct tokens."""
-    counts = np.zeros((len(ORDERS), 2, SLOTS), np.uint32)
-    for chunk in _chunks(batches):
-        for _, bit, _, slots in Spelling(chunk).bits():
+def _count_bits(streams: Iterable[Spelling | Reading], contexts: int) -> Iterator[pa.RecordBatch]:
+    """How often each slot was met with a clear and with a set bit, over all that a task reads."""
+    counts = np.zeros((contexts, 2, SLOTS), np.uint32)
+    for stream in streams:
+        for _, bit, _, slots in stream.bits():
             for table, slot in zip(counts, slots, strict=True):
-                np.add.at(table.reshape(-1), slot + bit * np.uint32(SLOTS), np.uint32(1))
+                np.add.at(table.reshape(-1), (slot + bit * np.uint32(SLOTS)).astype(np.intp), np.uint32(1))
     if counts.any():
         yield _batch([(i, zlib.compress(table.tobytes(), 1)) for i, table in enumerate(counts)], TABLE)
 
@@ -255,20 +271,32 @@ def _add_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield result()
 
 
+def _sum_tables(partial: DataFrame, contexts: int) -> dict[int, bytes]:
+    """The tables of :func:`_count_bits`, added up."""
+    summed = partial.repartition(contexts, "part").sortWithinPartitions("part").mapInArrow(_add_counts, "part long, counts binary")
+    return {r.part: bytes(r.counts) for r in summed.collect()}
+
+
+def _stretched(tables: dict[int, bytes], contexts: int, without_own: bool) -> list[np.ndarray]:
+    """The prediction in each slot of each table, in the logistic domain; 0 if the slot was never met."""
+    stretched = []
+    for i in range(contexts):
+        zeros, ones = np.zeros((2, SLOTS), np.float32)
+        if i in tables:
+            zeros, ones = np.frombuffer(zlib.decompress(tables[i]), np.uint16).reshape(2, SLOTS).astype(np.float32)
+        if without_own:  # first for tokens whose own bit is clear, then for those where it is set
+            pairs = (np.maximum(zeros - 1, 0), ones), (zeros, np.maximum(ones - 1, 0))
+        else:
+            pairs = ((zeros, ones),)
+        stretched.append(np.concatenate([np.log((k + np.float32(0.1)) / (z + np.float32(0.1))) for z, k in pairs]))
+    return stretched
+
+
 class Mixer:
     """Predictors' counts, gated weights and the refining table."""
 
     def __init__(self, tables: dict[int, bytes], weights: np.ndarray | None = None, refined: np.ndarray | None = None, without_own: bool = False):
-        self.stretched = []
-        for i in range(len(ORDERS)):
-            zeros, ones = np.zeros((2, SLOTS), np.float32)
-            if i in tables:
-                zeros, ones = np.frombuffer(zlib.decompress(tables[i]), np.uint16).reshape(2, SLOTS).astype(np.float32)
-            if without_own:  # first for tokens whose own bit is clear, then for those where it is set
-                pairs = (np.maximum(zeros - 1, 0), ones), (zeros, np.maximum(ones - 1, 0))
-            else:
-                pairs = ((zeros, ones),)
-            self.stretched.append(np.concatenate([np.log((k + np.float32(0.1)) / (z + np.float32(0.1))) for z, k in pairs]))
+        self.stretched = _stretched(tables, len(ORDERS), without_own)
         self.weights = np.full((GATES, len(ORDERS) + 1), 0.3, np.float32) if weights is None else weights.astype(np.float32)
         self.refined = refined
 
@@ -330,9 +358,8 @@ def _learn_weights(batches: Iterable[pa.RecordBatch], tables: dict[int, bytes])
 def fit_speller(vocabulary: DataFrame) -> tuple[dict[int, bytes], np.ndarray, np.ndarray]:
     """Tables, weights and refining table, learned from all distinct tokens of ``vocabulary``."""
     tokens = vocabulary.select("token")
-    partial = tokens.mapInArrow(_count_bits, "part long, counts binary")
-    summed = partial.repartition(len(ORDERS), "part").sortWithinPartitions("part").mapInArrow(_add_counts, "part long, counts binary")
-    tables = {r.part: bytes(r.counts) for r in summed.collect()}
+    partial = tokens.mapInArrow(lambda batches: _count_bits(map(Spelling, _chunks(batches)), len(ORDERS)), "part long, counts binary")
+    tables = _sum_tables(partial, len(ORDERS))
     steps = tokens.mapInArrow(lambda batches: _learn_weights(batches, tables), "cell long, value double, n double")
     weights, refined = np.full((GATES, len(ORDERS) + 1), 0.3), np.full(256 * LEVELS, 0.5)
     middle = (np.arange(LEVELS) + 0.5) * 24 / LEVELS - 12
@@ -345,6 +372,155 @@ def fit_speller(vocabulary: DataFrame) -> tuple[dict[int, bytes], np.ndarray, np
     return tables, weights, refined
 
 
+def _codes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A Huffman code of the tokens with these counts: its bits, from the highest of 32 on, and its length."""
+    least = max(int(counts.sum()) >> 20, 1)  # keeps codes within LONGEST
+    heap = [(max(n, least), i) for i, n in enumerate(counts.tolist())]
+    heapify(heap)
+    above = [0] * (2 * len(heap) - 1)
+    for node in range(len(heap), len(above)):
+        (n, i), (m, j) = heappop(heap), heap[0]
+        above[i] = above[j] = node
+        heapreplace(heap, (n + m, node))
+    depth = [0] * len(above)
+    for node in range(len(above) - 2, -1, -1):
+        depth[node] = depth[above[node]] + 1
+    lengths = np.array(depth[: len(counts)])
+    order = np.argsort(lengths, kind="stable")
+    room = np.uint64(1) << (32 - lengths[order]).astype(np.uint64)
+    bits = np.empty(len(counts), np.uint32)
+    bits[order] = (np.cumsum(room) - room).astype(np.uint32)
+    return bits, lengths.astype(np.uint8)
+
+
+class Vocabulary:
+    """Codes of the frequent tokens, and what each says about the kind of text; number 0 stands for all other tokens."""
+
+    def __init__(self, tokens: list[bytes], counts: list[int], others: int, kinds: Kinds):
+        self.codes, self.lengths = _codes(np.array([others, *counts], np.int64))
+        # Whole numbers, so that sums don't depend on what else is read.
+        self.kinds = np.zeros((EXPERTS, len(tokens) + 1), np.int64)
+        self.kinds[:, 1:] = np.rint(1000 * kinds.logs[_slots(tokens)].T)
+
+
+class Reading:
+    """The codes of running texts, given as token numbers, and the contexts of each token.
+
+    Tokens are ordered by the length of their codes, longest first, so that those with a further bit come first.
+    """
+
+    def __init__(self, texts: list[np.ndarray], vocabulary: Vocabulary):
+        numbers, sizes = np.concatenate(texts), np.array([len(t) for t in texts])
+        self.starts = np.cumsum(sizes) - sizes
+        lengths = vocabulary.lengths[numbers]
+        self.order = np.argsort(LONGEST - lengths, kind="stable")
+        self.codes = vocabulary.codes[numbers[self.order]]
+        self.longer = len(numbers) - np.cumsum(np.bincount(lengths, minlength=LONGEST + 1))
+
+        best, kind = np.full(len(numbers), np.iinfo(np.int64).min), np.zeros(len(numbers), np.uint32)
+        for k, signs in enumerate(vocabulary.kinds):
+            own = signs[numbers]
+            before = np.cumsum(own) - own
+            before -= np.repeat(before[self.starts], sizes)
+            better = before > best
+            np.copyto(best, before, where=better)
+            kind[better] = k
+        last = np.append(0, numbers[:-1]).astype(np.uint32) + np.uint32(1)
+        last[self.starts] = 0
+        mixed = [(c[self.order] + np.uint32(1)) * np.uint32(0x9E3779B1) for c in (kind, last)]
+        self.contexts = [c ^ (c >> np.uint32(15)) for c in mixed]
+
+    def bits(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[np.ndarray]]]:
+        """For each place in the codes: its number, the bits there, those before, and their slots in each table."""
+        for i, n in enumerate(self.longer.tolist()):
+            if not n:
+                return
+            upto = self.codes[:n] >> np.uint32(31 - i)
+            node = (upto >> np.uint32(1)) | np.uint32(1 << i)
+            within = i % 4
+            if not within:  # four bits in a row have neighbouring slots, which are fast to reach
+                mixed = node * np.uint32(0x85EBCA6B)
+                near = [((c[:n] ^ mixed) * np.uint32(0xC2B2AE35)) >> np.uint32(16) << np.uint32(4) for c in self.contexts]
+            place = node & np.uint32((1 << within) - 1) | np.uint32(1 << within)
+            yield i, upto & np.uint32(1), node, [slot[:n] | place for slot in near]
+
+
+def _readings(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[Reading]:
+    """Texts (the last column), several at a time."""
+    texts, size = [], 0
+    for batch in batches:
+        for text in batch.column(batch.num_columns - 1):
+            numbers = np.frombuffer(text.as_buffer(), np.int32)
+            for at in range(0, len(numbers), READ_TOKENS):
+                texts.append(numbers[at : at + READ_TOKENS])
+                size += len(texts[-1])
+                if size >= READ_TOKENS:
+                    yield Reading(texts, vocabulary)
+                    texts, size = [], 0
+    if texts:
+        yield Reading(texts, vocabulary)
+
+
+class Reader:
+    """Mixes the predictions of a :class:`Reading`'s contexts, with weights for each place in the codes."""
+
+    def __init__(self, tables: dict[int, bytes], weights: np.ndarray | None = None, without_own: bool = False):
+        self.stretched = [np.rint(STEPS * table).astype(np.int8) for table in _stretched(tables, READ, without_own)]
+        self.weights = np.tile([0.7, 0.3, 0.0], (LONGEST, 1)) if weights is None else weights
+
+    def inputs(self, slots: list[np.ndarray], own: np.ndarray | None = None) -> np.ndarray:
+        x = np.ones((READ + 1, len(slots[0])), np.float32)
+        for i, (table, slot) in enumerate(zip(self.stretched, slots, strict=True)):
+            at = slot if own is None else slot + own * np.uint32(SLOTS)
+            np.divide(table.take(at.astype(np.intp), mode="clip"), STEPS, out=x[i])
+            if i:
+                np.copyto(x[i], x[i - 1], where=x[i] == 0)
+        return x
+
+    def mixed(self, number: int, x: np.ndarray) -> np.ndarray:
+        return np.clip(self.weights[number].astype(np.float32) @ x, -11.9, 11.9)
+
+    def log10_probability(self, reading: Reading) -> np.ndarray:
+        """Of each text."""
+        total = np.ones(len(reading.codes))
+        for number, bit, _, slots in reading.bits():
+            z = self.mixed(number, self.inputs(slots))
+            z *= np.float32(1) - np.float32(2) * bit.astype(np.float32)
+            total[: len(z)] /= np.float32(1) + np.exp(z)
+        ordered = np.empty(len(total))
+        ordered[reading.order] = np.log10(total)
+        return np.add.reduceat(ordered, reading.starts)
+
+
+def _learn_to_read(readings: Iterable[Reading], tables: dict[int, bytes]) -> Iterator[pa.RecordBatch]:
+    """Newton steps over a task's texts; each token's own bits are left out of the counts.
+
+    Returned are the curvatures at each place in the codes and their products with
+    the weights, whose sums over tasks give the weights of all texts.
+    """
+    reader = Reader(tables, without_own=True)
+    curves = np.tile(np.eye(READ + 1), (LONGEST, 1, 1))
+    for reading in readings:
+        for number, bit, _, slots in reading.bits():
+            x = reader.inputs(slots, bit)
+            p = np.float32(1) / (np.float32(1) + np.exp(-reader.mixed(number, x)))
+            curves[number] += (x * (p * (np.float32(1) - p))) @ x.T
+            reader.weights[number] += np.linalg.solve(curves[number], x @ (bit.astype(np.float32) - p))
+    found = np.concatenate([curves, (curves @ reader.weights[:, :, None])], axis=2).ravel()
+    yield _batch([(i, v, 1.0) for i, v in enumerate(found.tolist())], LEARNED)
+
+
+def fit_reader(texts: DataFrame, vocabulary: Vocabulary) -> tuple[dict[int, bytes], np.ndarray]:
+    """Tables and weights, learned from all ``texts`` (token numbers in one column)."""
+    partial = texts.mapInArrow(lambda batches: _count_bits(_readings(batches, vocabulary), READ), "part long, counts binary")
+    tables = _sum_tables(partial, READ)
+    steps = texts.mapInArrow(lambda batches: _learn_to_read(_readings(batches, vocabulary), tables), "cell long, value double, n double")
+    found = np.tile(np.eye(READ + 1, READ + 2), (LONGEST, 1, 1))
+    for r in steps.groupBy("cell").agg(F.sum("value").alias("value")).collect():
+        found.flat[r.cell] = r.value
+    return tables, np.linalg.solve(found[:, :, :-1], found[:, :, -1:])[:, :, 0]
+
+
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every whole text with a model learned from the rows where ``learn`` is true.
 
@@ -357,81 +533,90 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     """
     spark = docs.sparkSession
     folder = new_output_dir(spark, "language-model")
-    rows = docs.select(F.coalesce(text_col, F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+
+    def saved(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    learn = F.coalesce(learn, F.lit(False)).alias("learn")
+    rows = docs.select(F.coalesce(text_col, F.lit("")).alias("text"), learn)
     kinds = fit_kinds(rows.where("learn").select("text"), folder)
-    rows.mapInArrow(lambda batches: _count(batches, kinds), "token binary, kind long, n long").groupBy("token").agg(
-        F.array(*(F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)) for k in range(EXPERTS))).alias("by_kind"),
-        F.sum("n").alias("n"),
-    ).write.parquet(f"{folder}/counts")
-    counts = spark.read.parquet(f"{folder}/counts")
+    counts = saved(rows.mapInArrow(_count, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n")), "counts")
     known = counts.where("n > 0")
-    by_kind = [F.get("by_kind", F.lit(k)) for k in range(EXPERTS)]
-    found = known.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2),
-        F.array(*(F.coalesce(F.sum(n), F.lit(0)) for n in by_kind)), F.array(*(F.count_if(n > 0) for n in by_kind)),
-    ).first()
-    total, distinct, once, twice = found[:4]
-    sizes, kinds_of_token = np.array(found[4], np.float64), np.array(found[5], np.float64)
-    discount = min(max((once + 1) / (once + 2 * twice + 2), 0.1), 0.95)
-    # An expert without texts leaves everything to the speller.
-    new = np.where(sizes > 0, discount * kinds_of_token / np.maximum(sizes, 1), 1.0)
+    total, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    # Tokens met once stand for those not met yet.
+    head = known.where("n > 1").orderBy(F.desc("n"), "token").limit(HEAD).toArrow()
+    tokens, often = head["token"].to_pylist(), head["n"].to_pylist()
+    others = total - sum(often)
+    vocabulary = Vocabulary(tokens, often, others, kinds)
+    base = np.log10((np.array([0, *often]) + 0.1) / (total + 0.1 * (distinct + 1)))
+    base[0] = 0
+    shared = spark.sparkContext.broadcast(pa.array(tokens, pa.binary()))
+
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = shared.value
+        for batch in batches:
+            first = 0
+            for tokens, places, starts in _tokens_of_all(batch.column(1)):
+                numbers = pc.fill_null(pc.index_in(tokens, value_set=frequent), -1).to_numpy() + np.int32(1)
+                sizes = pc.binary_length(tokens).to_numpy().astype(np.int64) + 1
+                own = numbers[places]
+                at = np.flatnonzero(own == 0)
+                n_tokens = np.diff(starts, append=len(places))
+                rare = tokens.take(pa.array(places[at]))
+                before = np.searchsorted(at, np.append(starts, len(places))).astype(np.int32)
+                columns = [
+                    *(column.slice(first, len(starts)) for column in (batch.column(0), batch.column(2))),
+                    np.add.reduceat(sizes[places], starts),
+                    n_tokens.astype(np.int64),
+                    n_tokens - np.diff(before),
+                    np.add.reduceat(base[own], starts),
+                    pa.ListArray.from_arrays(pa.array(before), rare),
+                    _pieces(own, starts),
+                ]
+                names = ["doc_id", "learn", "n_bytes", "n_tokens", "n_known", "base", "rare", "numbers"]
+                yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=names)
+                first += len(starts)
+
+    columns = "doc_id long, learn boolean, n_bytes long, n_tokens long, n_known long, base double, rare array<binary>, numbers binary"
+    texts = saved(docs.select(F.col(id_col).cast("long"), text_col, learn).mapInArrow(number, columns), "texts")
+    reader = fit_reader(texts.where("learn").select("numbers"), vocabulary)
     speller = fit_speller(known)
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer = Mixer(*speller)
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mixer = Reader(*reader)
         for batch in batches:
-            tokens = batch.column("token").to_pylist()
-            if tokens:
-                n = np.array(batch.column("n").to_pylist(), np.float64)
-                own = np.array(batch.column("by_kind").to_pylist(), np.float64)
-                spelt = 10.0 ** np.maximum(mixer.log10_probability(tokens), -290)
-                rest = (spelt + n / total) / 2 if total else spelt
-                experts = np.log10(np.maximum(own - discount, 0) / np.maximum(sizes, 1) + new * rest[:, None])
-                base = np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
-                columns = [batch.column("token"), batch.column("n"), *(pa.array(c) for c in (base, *experts.T))]
-                yield pa.RecordBatch.from_arrays(columns, names=["token", "n", "base", *names])
-
-    names = [f"expert_{k}" for k in range(EXPERTS)]
-    doubles = ", ".join(f"{name} double" for name in ["base", *names])
-    counts.select("token", "n", "by_kind").mapInArrow(score, f"token binary, n long, {doubles}").write.parquet(f"{folder}/tokens")
-    scored = spark.read.parquet(f"{folder}/tokens")
-    head = scored.orderBy(F.desc("n"), "token").limit(HEAD).toArrow()
-    index = {token: i for i, token in enumerate(head["token"].to_pylist())}
-    values = np.column_stack([np.array(head["n"]) > 0, *(np.array(head[c]) for c in ("base", *names))])
-    shared = spark.sparkContext.broadcast((index, values))
-
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.int64()] * 3 + [pa.float64()] * (2 + EXPERTS) + [pa.list_(pa.binary())]
-        schema = pa.schema(list(zip(["doc_id", "n_bytes", "n_tokens", "n_known", "base", *names, "rare"], kinds, strict=True)))
-        index, values = shared.value
+            scores = np.zeros(batch.num_rows)
+            sizes = [-(-len(text.as_buffer()) // (4 * READ_TOKENS)) for text in batch["numbers"]]
+            parts = [mixer.log10_probability(reading) for reading in _readings([batch], vocabulary)]
+            if parts:
+                np.add.at(scores, np.repeat(np.arange(len(sizes)), sizes), np.concatenate(parts))
+            yield batch.drop_columns(["numbers"]).append_column("score", pa.array(scores))
+
+    def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mixer = Mixer(*speller)
         for batch in batches:
-            made = []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                tokens = tokens_of(text.as_py())
-                found = list(map(index.get, tokens))
-                rare = [t for t, i in zip(tokens, found, strict=True) if i is None]
-                sums = values[[i for i in found if i is not None]].sum(axis=0).tolist()
-                made.append((key, sum(map(len, tokens)) + len(tokens), len(tokens), *sums, rare))
-            yield _batch(made, schema)
-
-    sums = f"doc_id long, n_bytes long, n_tokens long, n_known double, {doubles}, rare array<binary>"
-    docs.select(id_col, text_col).mapInArrow(add_up, sums).write.parquet(f"{folder}/documents")
-    parts = spark.read.parquet(f"{folder}/documents")
+            if batch.num_rows:
+                n = np.array(batch["n"].to_pylist(), np.float64)
+                spelt = 10.0 ** np.maximum(mixer.log10_probability(batch["token"].to_pylist()), -290)
+                score = np.log10((spelt + n / others) / 2 if others else spelt)
+                plain = np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(plain), pa.array(score)], names=["token", "n", "base", "score"])
+
+    sums = ["n_bytes", "n_tokens", "n_known", "base", "score"]
+    columns = "doc_id long, n_bytes long, n_tokens long, n_known long, base double, rare array<binary>, score double"
+    parts = saved(texts.drop("learn").mapInArrow(read, columns), "read")
+    spelt = saved(counts.select("token", "n").mapInArrow(spell, "token binary, n long, base double, score double"), "spelt")
     rare = (
         parts.select("doc_id", F.explode("rare").alias("token"))
-        .join(scored, "token")
-        .select("doc_id", F.lit(0).alias("n_bytes"), F.lit(0).alias("n_tokens"), (F.col("n") > 0).cast("double").alias("n_known"), "base", *names)
-    )
-    whole = parts.drop("rare").unionByName(rare).groupBy("doc_id").agg(
-        *(F.sum(c).alias(c) for c in ("n_bytes", "n_tokens", "n_known", "base", *names))
+        .join(spelt, "token")
+        .select("doc_id", F.lit(0).alias("n_bytes"), F.lit(0).alias("n_tokens"), (F.col("n") > 0).cast("long").alias("n_known"), "base", "score")
     )
-    # log10 of the experts' mean, from the largest on, which keeps it in range.
-    best = F.greatest(*names)
-    mean = sum((F.pow(F.lit(10.0), F.col(name) - best) for name in names), F.lit(0.0)) / EXPERTS
-    return whole.withColumn("score", best + F.log10(mean)).select(
+    whole = parts.select("doc_id", *sums).unionByName(rare).groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in sums))
+    return whole.select(
         "doc_id",
         "n_tokens",
-        F.col("n_known").cast("long").alias("n_known"),
+        "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
         F.col("base").alias("base_score"),
         "score",

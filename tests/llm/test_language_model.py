@@ -59,3 +59,25 @@ def test_kinds_are_fitted_on_all_texts_and_copies_count_once(spark, monkeypatch)
     assert found[0].isdisjoint(found[1])
     # Words that the first twelve texts may lack are told apart as well.
     assert all(kinds([a.encode()] * 5) != kinds([b.encode()] * 5) for a, b in zip(*languages, strict=True))
+
+
+def test_the_order_of_words_counts(spark):
+    rng = np.random.default_rng(3)
+    words = [f"w{i}" for i in range(40)]
+    # Made-up texts in which each word is followed by one of two others.
+    texts = []
+    for _ in range(300):
+        at, text = int(rng.integers(40)), []
+        for _ in range(60):
+            text.append(words[at])
+            at = (3 * at + int(rng.integers(2))) % 40
+        texts.append(text)
+    held_out = texts[::10]
+    shuffled = [list(rng.permutation(t)) for t in held_out]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts + shuffled)]
+    learn = (F.col("doc_id") % 10 != 0) & (F.col("doc_id") < 300)
+    scores = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), learn).collect()}
+    for i in range(len(held_out)):
+        ordered, mixed = scores[10 * i], scores[300 + i]
+        assert ordered.base_score == pytest.approx(mixed.base_score)
+        assert ordered.score > mixed.score + 10
