@@ -6,8 +6,9 @@ elements in the same place of the template are known as such. Text that stands
 in the same place on nearly all different articles of the host is part of the
 template; places whose text varies are slots, and slots hold the content. Slots
 that are not the article (menus, adverts, comments and the like) are told by
-their elements' names and classes. Where a page marks its article, the mark
-decides, and text in it is kept however often it recurs.
+their elements' names and classes. Where a page marks its article, only text in
+it counts. There, recurring text that more of the article follows may be its heading
+or label and stays; what recurs after the end of the article's own text is template.
 
 Runs of equal elements count as one, so a template is small however long its
 articles are, and alignments are cached. Only places and text hashes are
@@ -62,6 +63,9 @@ BOILERPLATE_NAMES = frozenset(
 # Names of parts that belong to an article when they stand inside it.
 ARTICLE_NAMES = frozenset(["header"])
 
+#: Added to the places of text in a marked article.
+IN_ARTICLE = 1 << 32
+
 Tree = tuple  # (tag, (child, ...))
 
 
@@ -231,15 +235,22 @@ def align(tree: Tree, template: Tree) -> dict[int, int]:
 def content_blocks(page: str, template: str | None) -> list[tuple[int, str]]:
     """The article's blocks: place in the host's template (-1: none) and text.
 
-    If the page marks an article or main part, only that counts, and it has no
-    place in the template.
+    If the page marks an article or main part, only that counts, and its places
+    are those from ``IN_ARTICLE`` on.
     """
     root, blocks = parse(page)
     kept = [(e, text) for e, text in blocks if not e.dropped]
+    places, first = align(fold(root), _read_tree(template)) if template else {}, 0
     if any(e.main for e, _ in kept):
-        return [(-1, text) for e, text in kept if e.main]
-    places = align(fold(root), _read_tree(template)) if template else {}
-    return [(places.get(e.place, -1), text) for e, text in kept]
+        kept, first = [(e, text) for e, text in kept if e.main], IN_ARTICLE
+    return [(first + places[e.place] if e.place in places else -1, text) for e, text in kept]
+
+
+def without_template(blocks: list[tuple[int, str]], fixed: frozenset[tuple[int, int]]) -> list[str]:
+    """The texts of ``blocks`` but for those in ``fixed``; in a marked article only what follows its own text is left out."""
+    own = [(place, _hash(text)) not in fixed for place, text in blocks] if fixed else [True] * len(blocks)
+    end = len(own) - own[::-1].index(True) if True in own else len(own)
+    return [text for i, (place, text) in enumerate(blocks) if own[i] or place >= IN_ARTICLE and i < end]
 
 
 def _write_tree(tree: Tree) -> str:
@@ -359,9 +370,7 @@ def extract_main_text(
     wrappers = induce_wrappers(rows)
 
     def text_of(page_id, url, template, fixed, page):
-        drop = _fixed(fixed)
-        blocks = content_blocks(page, template)
-        return [(page_id, url, "\n\n".join(text for place, text in blocks if not drop or (place, _hash(text)) not in drop))]
+        return [(page_id, url, "\n\n".join(without_template(content_blocks(page, template), _fixed(fixed))))]
 
     joined = rows.join(_sent_to_pages(wrappers, "template", "fixed"), "host", "left").select("page_id", "url", "template", "fixed", "page")
     return _map(joined, "page_id long, url string, text string", text_of)

@@ -82,3 +82,10 @@ def test_deep_and_unclosed_html_takes_linear_time(spark):
     pages = ["<div>" * deep + "deep" + "</div>" * deep + "<p>after", "kept " + "<a " * deep, "kept " + "<! " * deep, "<li>" * deep + "x"]
     assert main_texts(spark, pages) == ["deep\n\nafter", "kept", "kept", "x"]
     assert time.time() - started < 60
+
+
+# Made-up pages whose articles all end with the same notice.
+def test_a_notice_after_every_article_is_template(spark):
+    own = [f"Rain fell on day {n} from morning to night, and the river rose by {n} feet." for n in range(6)]
+    pages = [f"<article><h2>Report</h2><p>{text}</p><p>Summary</p><p>Wet {text}</p><p>Write to our editors.</p></article>" for text in own]
+    assert main_texts(spark, pages) == [f"Report\n\n{text}\n\nSummary\n\nWet {text}" for text in own]
