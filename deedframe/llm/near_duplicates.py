@@ -39,6 +39,8 @@ BLOCK = 4096
 ENVOYS = 16
 #: Sketches estimate similarity to about 0.07. This far below a threshold of 0.8, less than one link in a million is lost.
 SLACK = 0.4
+#: Ids of grouped documents are sent to where the texts are read up to this many (about 20 bytes each).
+BROADCAST_IDS = 4_000_000
 
 SETS = "id long, n long, low long, high long, sketch array<long>"
 _LINK = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -289,9 +291,11 @@ def find_near_duplicates(
     rough = _find_links(lists, firsts.select("id", "sketch"), _link_rows(lambda rows: _sketches_alike([r[2] for r in rows], least)))
 
     groups = _components(rough).select("id", F.col("component").alias("key"))
+    # Most texts are in no group; they are left out before any text is shuffled.
+    grouped = F.broadcast(groups.select("id")) if groups.count() <= BROADCAST_IDS else groups.select("id")
     exact = _find_links(
         groups,
-        texts,
+        texts.join(grouped, "id", "left_semi"),
         _link_rows(lambda rows: _sets_alike(list(map(Shingles(words), (r[2] for r in rows))), percent)),
     )
     joined = _components(exact).withColumnRenamed("id", "first")

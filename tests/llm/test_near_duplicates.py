@@ -77,3 +77,20 @@ def test_the_sketch_filter_loses_less_than_one_link_in_a_million():
 
 def test_no_documents(spark):
     assert find_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_only_grouped_texts_are_moved(spark, monkeypatch):
+    moved = []
+    find_links = near_duplicates._find_links
+
+    def find(groups, values, link_rows):
+        moved.append(values)
+        return find_links(groups, values, link_rows)
+
+    monkeypatch.setattr(near_duplicates, "_find_links", find)
+    texts = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(30)]
+    texts += [texts[3] + " more", texts[7] + " words"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id for r in near_duplicates.find_near_duplicates(docs).collect() if r.kept}
+    assert kept == set(range(30))
+    assert {r.id for r in moved[-1].collect()} == {3, 7, 30, 31}
